@@ -7,7 +7,8 @@ table onto those roles so that every later operator works on fixed names:
 
 ``case_id``, ``algo``, ``x`` (size), ``y`` (metric, higher is better, NaN read
 as NULL), ``failed_run`` (boolean), ``run`` (an identifier used to order ties
-and pairs) and ``ord`` (source order, used to break ties between winners).
+and pairs; the source order itself when no identifier column is named) and
+``ord`` (source order, used to break ties between winners).
 """
 
 from __future__ import annotations
@@ -86,6 +87,8 @@ def bind(df: DataFrame, roles: Roles, keep: Iterable[str] = ()) -> DataFrame:
         cols.append(F.struct(*[quoted(o).alias(o) for o in roles.order]).alias("ord"))
     if roles.run is not None:
         cols.append(quoted(roles.run).alias("run"))
+    elif roles.order:
+        cols.append(F.struct(*[quoted(o).alias(o) for o in roles.order]).alias("run"))
     for k in keep:
         cols.append(quoted(k).alias(k))
     return df.select(*cols)
