@@ -94,6 +94,11 @@ def win_share(win: DataFrame, segs: DataFrame) -> DataFrame:
 def coverage(kept: DataFrame, segs: DataFrame, expected: int) -> DataFrame:
     """Per segment: cases with kept runs and those whose kept row count differs from ``expected``."""
     per_case = kept.groupBy("seg_id", "case_id").agg(F.count(F.lit(1)).alias("n"))
+    return coverage_from_counts(per_case, segs, expected)
+
+
+def coverage_from_counts(per_case: DataFrame, segs: DataFrame, expected: int) -> DataFrame:
+    """Coverage from kept row counts ``n`` per (segment, case); empty segments get zeros."""
     per_seg = per_case.groupBy("seg_id").agg(
         F.count(F.lit(1)).alias("case_count"),
         F.count_if(F.col("n") != expected).alias("incomplete_count"))

@@ -20,17 +20,23 @@ _LOW_BITS = 33
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session; fail clearly when none is set."""
+    """The shared checkpoint folder of the session.
+
+    The session's ``spark.checkpoint.dir`` setting (or a folder already set on
+    the SparkContext) wins; when neither is set, a ``_checkpoints`` folder
+    inside the session's warehouse folder is used, which on a cluster is
+    shared storage like the checkpoint folder itself.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if conf_dir:
-        sc.setCheckpointDir(conf_dir)
-        return sc.getCheckpointDir() or conf_dir
-    raise RuntimeError(
-        "set spark.checkpoint.dir (a folder every executor can reach) before running this job")
+    if not conf_dir:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        conf_dir = warehouse.rstrip("/") + "/_checkpoints"
+    sc.setCheckpointDir(conf_dir)
+    return sc.getCheckpointDir() or conf_dir
 
 
 def with_positions(df: DataFrame, order: Sequence[Column | str], pos: str = "_pos",

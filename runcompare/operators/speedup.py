@@ -14,9 +14,9 @@ Two kinds of output are built here:
   aggregates (counts by sign and class, sums, extremes), from which the pair
   counts, the sum of ratios and the extremes over all m x n pairs follow in
   closed form. The one quantity that needs an order, the number of pairs with
-  ``y_a >= y_b``, is a running count over the case's distinct values sorted
-  once. Work and shuffle volume are therefore linear in the runs, even for a
-  case with a very large number of runs on both sides.
+  ``y_a / y_b >= 1``, is a running count over the case's runs sorted once by
+  metric. Work and shuffle volume are therefore linear in the runs, even for
+  a case with a very large number of runs on both sides.
 """
 
 from __future__ import annotations
@@ -108,64 +108,89 @@ def _sum_if(cond: Column, w: Column) -> Column:
     return F.coalesce(F.sum(F.when(cond, w)), F.lit(0)).cast("long")
 
 
-def speedup_stats(a_side: DataFrame, b_side: DataFrame, keys: Sequence[str],
+def speedup_parts(a_side: DataFrame, b_side: DataFrame, keys: Sequence[str],
                   a_group: Sequence[str] = (), b_group: Sequence[str] = (),
                   exclude_equal: tuple[str, str] | None = None) -> DataFrame:
-    """Speedup statistics over all pairs, without building the pairs.
+    """Additive parts of the speedup statistics over all pairs, without building the pairs.
 
     ``a_side`` has columns ``keys + a_group + [y]`` and ``b_side`` has
-    ``keys + b_group + [y]``. An A row pairs with every B row whose ``keys`` are
-    equal (NULL equals NULL). Output: one row per ``a_group + b_group`` with at
-    least one pair: ``max_speedup, min_speedup, mean_speedup, beat_count,
-    total_count``. ``exclude_equal=(ca, cb)`` skips combinations where the two
-    group columns hold the same value (an algorithm against itself).
+    ``keys + b_group + [y]``; either may carry a ``_w`` column giving each row
+    a multiplicity. An A row pairs with every B row whose ``keys`` are equal
+    (NULL equals NULL). Output: one row per ``a_group + b_group`` with at least
+    one pair and the columns ``total, nonnull, posinf, neginf, fsum, hi, lo,
+    beats``; parts of disjoint pair sets combine by sum, max and min.
+    ``exclude_equal=(ca, cb)`` skips combinations where the two group columns
+    hold the same value (an algorithm against itself).
+
+    Plan: A and B rows of a case meet in one window partitioned by the case
+    (and the B group). Sorted by metric, running counts give for every A value
+    the number of positive B values at or below it and of negative B values
+    below it, which is the number of pairs it beats; whole-partition
+    aggregates give the B side's counts, sums and extremes. The per-case
+    aggregation that follows reuses the window's partitioning, so the only
+    shuffles are the window's and the final, small one per group.
     """
     ga, gb = list(a_group), list(b_group)
     k = F.struct(*[F.col(c) for c in keys]).alias("_k")
-    av = (a_side.select(k, *ga, "y").groupBy("_k", *ga, "y")
-          .agg(F.count(F.lit(1)).alias("_wa")))
-    bv = (b_side.select(k, *gb, "y").groupBy("_k", *gb, "y")
-          .agg(F.count(F.lit(1)).alias("_wb")))
-    a_groups = av.select("_k", *ga).distinct()
-    b_groups = bv.select("_k", *gb).distinct()
-    ax = av.join(b_groups, "_k")
-    bx = bv.join(a_groups, "_k")
-    if exclude_equal is not None:
-        ca, cb = exclude_equal
-        ax = ax.where(~F.col(ca).eqNullSafe(F.col(cb)))
-        bx = bx.where(~F.col(ca).eqNullSafe(F.col(cb)))
-    part = ["_k", *ga, *gb]
-    merged = (ax.select(*part, "y", "_wa", F.lit(0).cast("long").alias("_wb"))
-              .unionByName(bx.select(*part, "y", F.lit(0).cast("long").alias("_wa"), "_wb"))
-              .groupBy(*part, "y").agg(F.sum("_wa").alias("_wa"), F.sum("_wb").alias("_wb")))
-
-    y, wa, wb = F.col("y"), F.col("_wa"), F.col("_wb")
-    # A values at or above each value of the case: one sort per case of its distinct values.
-    w = (Window.partitionBy(*part).orderBy(y.desc_nulls_last())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    merged = merged.withColumn(
-        "_ge", F.sum(F.when(y.isNotNull(), wa).otherwise(F.lit(0))).over(w))
 
+    def weight(df: DataFrame) -> Column:
+        return (F.col("_w") if "_w" in df.columns else F.lit(1)).cast("long")
+
+    a = a_side.select(k, *ga, "y", weight(a_side).alias("_wa"))
+    b = b_side.select(k, *gb, "y", weight(b_side).alias("_wb"))
+    if gb:
+        a = a.join(b.select("_k", *gb).distinct(), "_k")
+        if exclude_equal is not None:
+            ca, cb = exclude_equal
+            a = a.where(~F.col(ca).eqNullSafe(F.col(cb)))
+    part = ["_k", *gb]
+    a_types = {f.name: f.dataType for f in a_side.schema.fields}
+    rows = (a.select(*part, *ga, F.col("y").cast("double").alias("y"), "_wa",
+                     F.lit(0).cast("long").alias("_wb"), F.lit(True).alias("_is_a"))
+            .unionByName(b.select(*part, *[F.lit(None).cast(a_types[g]).alias(g) for g in ga],
+                                  F.col("y").cast("double").alias("y"),
+                                  F.lit(0).cast("long").alias("_wa"), "_wb",
+                                  F.lit(False).alias("_is_a"))))
+
+    y, wa, wb, is_a = F.col("y"), F.col("_wa"), F.col("_wb"), F.col("_is_a")
     inf, ninf = F.lit(POS_INF), F.lit(NEG_INF)
     fin = y.isNotNull() & (y != inf) & (y != ninf)
-    has_a, has_b = wa > 0, wb > 0
-    per_case = merged.groupBy(*part).agg(
-        F.sum(wa).alias("nA"), F.sum(wb).alias("nB"),
+    is_b = ~is_a
+    zero_l = F.lit(0).cast("long")
+    b_pos = F.when(is_b & fin & (y > 0), wb).otherwise(zero_l)
+    b_neg = F.when(is_b & fin & (y < 0), wb).otherwise(zero_l)
+    upto = Window.unboundedPreceding, Window.currentRow
+    # B rows sort before A rows of equal metric: B values at or below each A value.
+    b_first = Window.partitionBy(*part).orderBy(y.asc_nulls_first(), is_a.asc()).rowsBetween(*upto)
+    # A rows sort before B rows of equal metric: B values strictly below each A value.
+    a_first = Window.partitionBy(*part).orderBy(y.asc_nulls_first(), is_a.desc()).rowsBetween(*upto)
+    whole = Window.partitionBy(*part)
+    with_b = rows.select(
+        *part, *ga, "y", "_wa", "_is_a",
+        F.sum(b_pos).over(b_first).alias("_bpos_le"),
+        F.sum(b_neg).over(a_first).alias("_bneg_lt"),
+        F.sum(wb).over(whole).alias("nB"),
+        F.sum(b_pos).over(whole).alias("bPF"), F.sum(b_neg).over(whole).alias("bNF"),
+        F.sum(F.when(is_b & (y == 0), wb).otherwise(zero_l)).over(whole).alias("bZ"),
+        F.sum(F.when(is_b & y.isNotNull() & ~fin, wb).otherwise(zero_l)).over(whole).alias("bInf"),
+        F.sum(F.when(is_b & fin & (y != 0), wb / y)).over(whole).alias("bInv"),
+        F.min(F.when(is_b & fin & (y > 0), y)).over(whole).alias("bMinPos"),
+        F.max(F.when(is_b & fin & (y > 0), y)).over(whole).alias("bMaxPos"),
+        F.max(F.when(is_b & fin & (y < 0), y)).over(whole).alias("bMaxNeg"),
+        F.min(F.when(is_b & fin & (y < 0), y)).over(whole).alias("bMinNeg"))
+
+    a_rows = with_b.where(F.col("_is_a"))
+    beats_row = F.when(y.isNotNull(), wa * (F.col("_bpos_le") + F.col("bNF") - F.col("_bneg_lt")))
+    b_cols = ["nB", "bPF", "bNF", "bZ", "bInf", "bInv", "bMinPos", "bMaxPos", "bMaxNeg", "bMinNeg"]
+    per_case = a_rows.groupBy(*part, *ga).agg(
+        F.sum(wa).alias("nA"),
         _sum_if(fin, wa).alias("aFin"), _sum_if(y == inf, wa).alias("aPI"),
         _sum_if(y == ninf, wa).alias("aNI"), _sum_if(y > 0, wa).alias("aPos"),
         _sum_if(y < 0, wa).alias("aNeg"),
-        F.sum(F.when(fin & has_a, y * wa)).alias("aSum"),
-        F.max(F.when(has_a, y)).alias("aMax"), F.min(F.when(has_a, y)).alias("aMin"),
-        _sum_if(fin & (y > 0), wb).alias("bPF"), _sum_if(fin & (y < 0), wb).alias("bNF"),
-        _sum_if(y == 0, wb).alias("bZ"), _sum_if(y.isNotNull() & ~fin, wb).alias("bInf"),
-        F.sum(F.when(fin & (y != 0) & has_b, wb / y)).alias("bInv"),
-        F.min(F.when(fin & (y > 0) & has_b, y)).alias("bMinPos"),
-        F.max(F.when(fin & (y > 0) & has_b, y)).alias("bMaxPos"),
-        F.max(F.when(fin & (y < 0) & has_b, y)).alias("bMaxNeg"),
-        F.min(F.when(fin & (y < 0) & has_b, y)).alias("bMinNeg"),
-        F.sum(F.when(fin & (y > 0) & has_b, wb * F.col("_ge"))).alias("beatPos"),
-        F.sum(F.when(fin & (y < 0) & has_b, wb * (F.col("_ge") - wa))).alias("beatNegGt"),
-    )
+        F.sum(F.when(fin, y * wa)).alias("aSum"),
+        F.max("y").alias("aMax"), F.min("y").alias("aMin"),
+        F.coalesce(F.sum(beats_row), zero_l).alias("beatsAB"),
+        *[F.first(c).alias(c) for c in b_cols])
 
     c = F.col
     a_nn = c("aFin") + c("aPI") + c("aNI")
@@ -191,7 +216,7 @@ def speedup_stats(a_side: DataFrame, b_side: DataFrame, keys: Sequence[str],
     zero_b_lo = F.when(c("bZ") > 0, F.when(c("aNeg") > 0, ninf).when(c("aPos") > 0, inf))
     inf_b = F.when((c("bInf") > 0) & (c("aFin") > 0), zero)
 
-    parts = per_case.select(
+    parts = per_case.where(c("nB") > 0).select(
         *ga, *gb,
         (c("nA") * c("nB")).alias("total"),
         (a_nn * (c("bPF") + c("bNF")) + (c("aPos") + c("aNeg")) * c("bZ")
@@ -201,21 +226,48 @@ def speedup_stats(a_side: DataFrame, b_side: DataFrame, keys: Sequence[str],
         (F.coalesce(c("aSum"), zero) * F.coalesce(c("bInv"), zero)).alias("fsum"),
         F.greatest(max_pos_b, max_neg_b, zero_b_hi, inf_b).alias("hi"),
         F.least(min_pos_b, min_neg_b, zero_b_lo, inf_b).alias("lo"),
-        (F.coalesce(c("beatPos"), F.lit(0)) + a_nn * c("bNF")
-         - F.coalesce(c("beatNegGt"), F.lit(0)) + c("aPos") * c("bZ")).alias("beats"),
+        (c("beatsAB") + c("aPos") * c("bZ")).alias("beats"),
     )
-    g = parts.groupBy(*ga, *gb).agg(
-        F.sum("total").alias("total"), F.sum("nonnull").alias("nonnull"),
-        F.sum("posinf").alias("posinf"), F.sum("neginf").alias("neginf"),
+    return combine_parts(parts, [*ga, *gb])
+
+
+def combine_parts(parts: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Merge additive parts of disjoint pair sets that share a group."""
+    return parts.groupBy(*group).agg(
+        F.sum("total").cast("long").alias("total"), F.sum("nonnull").cast("long").alias("nonnull"),
+        F.sum("posinf").cast("long").alias("posinf"), F.sum("neginf").cast("long").alias("neginf"),
         F.sum("fsum").alias("fsum"), F.max("hi").alias("hi"), F.min("lo").alias("lo"),
-        F.sum("beats").alias("beats"))
+        F.sum("beats").cast("long").alias("beats"))
+
+
+def stats_from_parts(parts: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Max, min and mean speedup, beat and pair counts from additive parts.
+
+    The mean is NULL without a non-NULL speedup and when both infinities occur
+    (their sum is NaN); otherwise an infinity present makes it that infinity.
+    """
+    c = F.col
+    inf, ninf = F.lit(POS_INF), F.lit(NEG_INF)
     mean = (F.when(c("nonnull") == 0, F.lit(None).cast("double"))
             .when((c("posinf") > 0) & (c("neginf") > 0), F.lit(None).cast("double"))
             .when(c("posinf") > 0, inf).when(c("neginf") > 0, ninf)
             .otherwise(c("fsum") / c("nonnull")))
-    return g.select(*ga, *gb, c("hi").alias("max_speedup"), c("lo").alias("min_speedup"),
-                    mean.alias("mean_speedup"), c("beats").cast("long").alias("beat_count"),
-                    c("total").cast("long").alias("total_count"))
+    return parts.select(*group, c("hi").alias("max_speedup"), c("lo").alias("min_speedup"),
+                        mean.alias("mean_speedup"), c("beats").cast("long").alias("beat_count"),
+                        c("total").cast("long").alias("total_count"))
+
+
+def speedup_stats(a_side: DataFrame, b_side: DataFrame, keys: Sequence[str],
+                  a_group: Sequence[str] = (), b_group: Sequence[str] = (),
+                  exclude_equal: tuple[str, str] | None = None) -> DataFrame:
+    """Speedup statistics over all pairs, without building the pairs.
+
+    Output: one row per ``a_group + b_group`` with at least one pair:
+    ``max_speedup, min_speedup, mean_speedup, beat_count, total_count``.
+    See :func:`speedup_parts` for the inputs.
+    """
+    parts = speedup_parts(a_side, b_side, keys, a_group, b_group, exclude_equal)
+    return stats_from_parts(parts, [*a_group, *b_group])
 
 
 def finish_stats(df: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A report delivers more than one table (for example the band outline and the
 segment statistics). They are written as Parquet under the folder named by
-the session setting ``runcompare.report.dir``, or else under a ``reports``
+the session setting ``spark.runcompare.report.dir``, or else under a ``reports``
 folder inside the cluster's checkpoint folder. Each run gets a fresh
 sub-folder, so runs never overwrite each other.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runcompare.operators.ranking import ensure_checkpoint_dir
 
-REPORT_DIR_KEY = "runcompare.report.dir"
+REPORT_DIR_KEY = "spark.runcompare.report.dir"
 
 
 def report_dir(spark: SparkSession, name: str) -> str:

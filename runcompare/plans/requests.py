@@ -3,11 +3,11 @@
 A saved request names the columns it uses for case, algorithm, size, metric and
 failure flag, its plot type ('speedup' for head to head, 'perf' for best of
 N), its algorithms and its cut text. Requests are data: the per-request
-parameters (algorithms, cuts) are joined to the runs, so all requests that
-share a column binding are answered by one distributed plan. Only the column
-names themselves must be known when the plan is built, so the job reads the
-distinct bindings of the valid requests (a handful of short strings) and
-unions one plan per binding.
+parameters (algorithms, cuts) are joined to the runs. Only the column names
+must be known when the plan is built, so the job reads the distinct bindings
+of the valid requests (a handful of short strings), binds the runs table once
+per binding, stacks those projections and answers every request through one
+pairing plan and one winner plan.
 """
 
 from __future__ import annotations
@@ -102,15 +102,17 @@ def request_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return request_segments_of(checked, runs)
 
 
-def _speedup_answers(runs: DataFrame, reqs: DataFrame, segs: DataFrame, use_flag: bool) -> DataFrame:
-    r = reqs.select("request_id", "alg_1", "alg_2")
-    ok = drop_failed(runs) if use_flag else runs
-    a = ok.join(r, ok.algo == r.alg_1).select("request_id", "case_id", "x", "y")
+def _speedup_answers(runs: DataFrame, reqs: DataFrame, segs: DataFrame) -> DataFrame:
+    r = reqs.select("request_id", F.col("binding").alias("_bind"), "alg_1", "alg_2")
+    ok = drop_failed(runs)
+    a = ok.join(r, (ok.binding == r._bind) & (ok.algo == r.alg_1)).select(
+        "request_id", "case_id", "x", "y")
     s = segs.select(F.col("request_id").alias("_r"), "seg_id", F.col("xstart").alias("_xs"),
                     F.col("xend").alias("_xe"))
     a = a.join(s, (F.col("request_id") == F.col("_r")) & (F.col("x") >= F.col("_xs"))
                & (F.col("x") < F.col("_xe"))).select("request_id", "case_id", "seg_id", "y")
-    b = ok.join(r, ok.algo == r.alg_2).select("request_id", "case_id", "y")
+    b = ok.join(r, (ok.binding == r._bind) & (ok.algo == r.alg_2)).select(
+        "request_id", "case_id", "y")
     st = speedup.speedup_stats(a, b, ["request_id", "case_id"], ["request_id", "seg_id"])
     out = (segs.join(r, "request_id").join(st, ["request_id", "seg_id"], "left")
            .select("request_id", F.lit("speedup").alias("plot_type"), "seg_id", "xstart", "xend",
@@ -119,11 +121,12 @@ def _speedup_answers(runs: DataFrame, reqs: DataFrame, segs: DataFrame, use_flag
     return speedup.finish_stats(out)
 
 
-def _best_answers(runs: DataFrame, reqs: DataFrame, segs: DataFrame, use_flag: bool) -> DataFrame:
-    sel = reqs.select("request_id", F.explode(F.array_distinct("algs_select")).alias("_algo"))
-    ok = drop_failed(runs) if use_flag else runs
-    ok = ok.where(F.col("case_id").isNotNull())
-    kept = ok.join(sel, ok.algo == sel._algo).drop("_algo")
+def _best_answers(runs: DataFrame, reqs: DataFrame, segs: DataFrame) -> DataFrame:
+    sel = reqs.select("request_id", F.col("binding").alias("_bind"),
+                      F.explode(F.array_distinct("algs_select")).alias("_algo"))
+    ok = drop_failed(runs).where(F.col("case_id").isNotNull())
+    kept = ok.join(sel, (ok.binding == sel._bind) & (ok.algo == sel._algo)).drop(
+        "_algo", "_bind", "binding")
     s = segs.select(F.col("request_id").alias("_r"), "seg_id", F.col("xstart").alias("_xs"),
                     F.col("xend").alias("_xe"))
     kept = kept.join(s, (F.col("request_id") == F.col("_r")) & (F.col("x") >= F.col("_xs"))
@@ -147,38 +150,48 @@ def _conform(df: DataFrame) -> DataFrame:
                        for n, t in ANSWER_COLUMNS])
 
 
+def bound_for_bindings(table: DataFrame, bindings: list) -> DataFrame:
+    """The runs table bound once per distinct column binding, tagged with the binding id.
+
+    Case and algorithm become strings and size and metric doubles, so that
+    bindings naming columns of different types stack into one table.
+    """
+    out = None
+    for i, b in enumerate(bindings):
+        roles = Roles(case=b["mtx_key"], algo=b["strategy_key"], x=b["x_key"], y=b["y_key"],
+                      failed=flag_name(b["drop_key"]), order=("batch_id", "row_no"))
+        r = bind(table, roles).select(
+            F.lit(i).cast("int").alias("binding"), F.col("case_id").cast("string").alias("case_id"),
+            F.col("algo").cast("string").alias("algo"), F.col("x").cast("double").alias("x"),
+            F.col("y").cast("double").alias("y"), "failed_run", "ord")
+        out = r if out is None else out.unionByName(r)
+    return out
+
+
 def answer_saved_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Speedup statistics for valid head-to-head requests and win share for best-of-N ones.
 
     One row per (request, segment) for head-to-head requests, empty segments
     included; one row per (request, segment, winning algorithm) for best-of-N.
+    The runs are bound once per distinct column binding and stacked; every
+    request then joins its binding's runs, so all requests go through one
+    pairing plan and one winner plan.
     """
     checked, table = _requests(spark, tables_dir)
-    valid = checked.where(F.col("valid"))
+    valid = checked.where(F.col("valid")).withColumn(
+        "drop_key", F.coalesce("drop_key", F.lit("")))
     segs = request_segments_of(checked, table)
-    bindings = (valid.select("mtx_key", "strategy_key", "x_key", "y_key",
-                             F.coalesce("drop_key", F.lit("")).alias("drop_key"))
-                .distinct().collect())
-    parts = []
-    for b in bindings:
-        flag = flag_name(b["drop_key"])
-        roles = Roles(case=b["mtx_key"], algo=b["strategy_key"], x=b["x_key"], y=b["y_key"],
-                      failed=flag, order=("batch_id", "row_no"))
-        runs = bind(table, roles).withColumn("x", F.col("x").cast("double"))
-        mine = valid.where((F.col("mtx_key") == b["mtx_key"])
-                           & (F.col("strategy_key") == b["strategy_key"])
-                           & (F.col("x_key") == b["x_key"]) & (F.col("y_key") == b["y_key"])
-                           & (F.coalesce("drop_key", F.lit("")) == b["drop_key"]))
-        my_segs = segs.join(mine.select("request_id"), "request_id")
-        use_flag = flag is not None
-        parts.append(_conform(_speedup_answers(
-            runs, mine.where(F.col("plot_type") == "speedup"), my_segs, use_flag)))
-        parts.append(_conform(_best_answers(
-            runs, mine.where(F.col("plot_type") == "perf"), my_segs, use_flag)))
-    if not parts:
+    key_cols = ["mtx_key", "strategy_key", "x_key", "y_key", "drop_key"]
+    bindings = valid.select(*key_cols).distinct().orderBy(*key_cols).collect()
+    if not bindings:
         schema = ", ".join(f"{n} {t}" for n, t in ANSWER_COLUMNS)
         return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    ids = spark.createDataFrame(
+        [(i, *[b[c] for c in key_cols]) for i, b in enumerate(bindings)],
+        "binding int, " + ", ".join(f"{c} string" for c in key_cols))
+    # One row per distinct binding of the saved requests, a handful of names.
+    reqs = valid.join(F.broadcast(ids), key_cols)
+    runs = bound_for_bindings(table, bindings)
+    speed = _speedup_answers(runs, reqs.where(F.col("plot_type") == "speedup"), segs)
+    perf = _best_answers(runs, reqs.where(F.col("plot_type") == "perf"), segs)
+    return _conform(speed).unionByName(_conform(perf))

@@ -26,7 +26,7 @@ def spark():
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.driver.memory", "8g")
                .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-               .config("runcompare.report.dir", os.path.join(scratch, "reports"))
+               .config("spark.runcompare.report.dir", os.path.join(scratch, "reports"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
