@@ -108,9 +108,14 @@ def _sum_if(cond: Column, w: Column) -> Column:
     return F.coalesce(F.sum(F.when(cond, w)), F.lit(0)).cast("long")
 
 
+HOT_CASE_ROWS = 2_000_000
+HOT_CASE_SPLITS = 1024
+
+
 def speedup_parts(a_side: DataFrame, b_side: DataFrame, keys: Sequence[str],
                   a_group: Sequence[str] = (), b_group: Sequence[str] = (),
-                  exclude_equal: tuple[str, str] | None = None) -> DataFrame:
+                  exclude_equal: tuple[str, str] | None = None,
+                  hot_rows: int = HOT_CASE_ROWS) -> DataFrame:
     """Additive parts of the speedup statistics over all pairs, without building the pairs.
 
     ``a_side`` has columns ``keys + a_group + [y]`` and ``b_side`` has
@@ -122,13 +127,15 @@ def speedup_parts(a_side: DataFrame, b_side: DataFrame, keys: Sequence[str],
     ``exclude_equal=(ca, cb)`` skips combinations where the two group columns
     hold the same value (an algorithm against itself).
 
-    Plan: A and B rows of a case meet in one window partitioned by the case
-    (and the B group). Sorted by metric, running counts give for every A value
-    the number of positive B values at or below it and of negative B values
-    below it, which is the number of pairs it beats; whole-partition
-    aggregates give the B side's counts, sums and extremes. The per-case
-    aggregation that follows reuses the window's partitioning, so the only
-    shuffles are the window's and the final, small one per group.
+    Plan: each side reduces per case to counts by sign and class, sums and
+    extremes (partial aggregates, so a large case is reduced before the
+    shuffle). The number of pairs with ``y_a / y_b >= 1`` needs an order: A
+    and B rows of a case are sorted together by metric in one window, and
+    running counts give for every A value the positive B values at or below it
+    and the negative B values below it. A case with more than ``hot_rows`` rows
+    is cut into value sub-ranges at approximate quantiles of its metric; each
+    sub-range sorts in its own task and starts from the exact B counts of the
+    sub-ranges below it, so the answer does not depend on where the cuts fall.
     """
     ga, gb = list(a_group), list(b_group)
     k = F.struct(*[F.col(c) for c in keys]).alias("_k")
@@ -136,8 +143,8 @@ def speedup_parts(a_side: DataFrame, b_side: DataFrame, keys: Sequence[str],
     def weight(df: DataFrame) -> Column:
         return (F.col("_w") if "_w" in df.columns else F.lit(1)).cast("long")
 
-    a = a_side.select(k, *ga, "y", weight(a_side).alias("_wa"))
-    b = b_side.select(k, *gb, "y", weight(b_side).alias("_wb"))
+    a = a_side.select(k, *ga, F.col("y").cast("double").alias("y"), weight(a_side).alias("_wa"))
+    b = b_side.select(k, *gb, F.col("y").cast("double").alias("y"), weight(b_side).alias("_wb"))
     if gb:
         a = a.join(b.select("_k", *gb).distinct(), "_k")
         if exclude_equal is not None:
@@ -145,52 +152,71 @@ def speedup_parts(a_side: DataFrame, b_side: DataFrame, keys: Sequence[str],
             a = a.where(~F.col(ca).eqNullSafe(F.col(cb)))
     part = ["_k", *gb]
     a_types = {f.name: f.dataType for f in a_side.schema.fields}
-    rows = (a.select(*part, *ga, F.col("y").cast("double").alias("y"), "_wa",
-                     F.lit(0).cast("long").alias("_wb"), F.lit(True).alias("_is_a"))
-            .unionByName(b.select(*part, *[F.lit(None).cast(a_types[g]).alias(g) for g in ga],
-                                  F.col("y").cast("double").alias("y"),
-                                  F.lit(0).cast("long").alias("_wa"), "_wb",
-                                  F.lit(False).alias("_is_a"))))
-
-    y, wa, wb, is_a = F.col("y"), F.col("_wa"), F.col("_wb"), F.col("_is_a")
+    y, wa, wb = F.col("y"), F.col("_wa"), F.col("_wb")
     inf, ninf = F.lit(POS_INF), F.lit(NEG_INF)
     fin = y.isNotNull() & (y != inf) & (y != ninf)
-    is_b = ~is_a
     zero_l = F.lit(0).cast("long")
-    b_pos = F.when(is_b & fin & (y > 0), wb).otherwise(zero_l)
-    b_neg = F.when(is_b & fin & (y < 0), wb).otherwise(zero_l)
+
+    b_agg = b.groupBy(*part).agg(
+        F.sum(wb).alias("nB"), _sum_if(fin & (y > 0), wb).alias("bPF"),
+        _sum_if(fin & (y < 0), wb).alias("bNF"), _sum_if(y == 0, wb).alias("bZ"),
+        _sum_if(y.isNotNull() & ~fin, wb).alias("bInf"),
+        F.sum(F.when(fin & (y != 0), wb / y)).alias("bInv"),
+        F.min(F.when(fin & (y > 0), y)).alias("bMinPos"),
+        F.max(F.when(fin & (y > 0), y)).alias("bMaxPos"),
+        F.max(F.when(fin & (y < 0), y)).alias("bMaxNeg"),
+        F.min(F.when(fin & (y < 0), y)).alias("bMinNeg"))
+
+    rows = (a.select(*part, *ga, "y", "_wa", zero_l.alias("_bp"), zero_l.alias("_bn"),
+                     F.lit(True).alias("_is_a"))
+            .unionByName(b.select(*part, *[F.lit(None).cast(a_types[g]).alias(g) for g in ga],
+                                  "y", zero_l.alias("_wa"),
+                                  F.when(fin & (y > 0), wb).otherwise(zero_l).alias("_bp"),
+                                  F.when(fin & (y < 0), wb).otherwise(zero_l).alias("_bn"),
+                                  F.lit(False).alias("_is_a"))))
+    window_part = list(part)
+    hot = (rows.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
+           .where(F.col("_n") > hot_rows).select(*part))
+    if hot.limit(1).count() > 0:
+        pct = [i / HOT_CASE_SPLITS for i in range(1, HOT_CASE_SPLITS)]
+        cuts = (rows.where(y.isNotNull()).join(hot, part, "left_semi").groupBy(*part)
+                .agg(F.percentile_approx("y", pct, 10_000).alias("_cuts")))
+        rows = rows.join(cuts, part, "left").withColumn(
+            "_sub", F.when(F.col("_cuts").isNull() | y.isNull(), F.lit(0))
+            .otherwise(F.size(F.filter("_cuts", lambda c: c < y)))).drop("_cuts")
+        below = Window.partitionBy(*part).orderBy("_sub").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = (rows.groupBy(*part, "_sub").agg(F.sum("_bp").alias("_sp"), F.sum("_bn").alias("_sn"))
+                   .select(*part, "_sub",
+                           F.coalesce(F.sum("_sp").over(below), zero_l).alias("_bp0"),
+                           F.coalesce(F.sum("_sn").over(below), zero_l).alias("_bn0")))
+        rows = rows.join(offsets, [*part, "_sub"])
+        window_part.append("_sub")
+    else:
+        rows = rows.withColumn("_bp0", zero_l).withColumn("_bn0", zero_l)
+
+    is_a = F.col("_is_a")
     upto = Window.unboundedPreceding, Window.currentRow
     # B rows sort before A rows of equal metric: B values at or below each A value.
-    b_first = Window.partitionBy(*part).orderBy(y.asc_nulls_first(), is_a.asc()).rowsBetween(*upto)
+    b_first = (Window.partitionBy(*window_part).orderBy(y.asc_nulls_first(), is_a.asc())
+               .rowsBetween(*upto))
     # A rows sort before B rows of equal metric: B values strictly below each A value.
-    a_first = Window.partitionBy(*part).orderBy(y.asc_nulls_first(), is_a.desc()).rowsBetween(*upto)
-    whole = Window.partitionBy(*part)
-    with_b = rows.select(
+    a_first = (Window.partitionBy(*window_part).orderBy(y.asc_nulls_first(), is_a.desc())
+               .rowsBetween(*upto))
+    ranked = rows.select(
         *part, *ga, "y", "_wa", "_is_a",
-        F.sum(b_pos).over(b_first).alias("_bpos_le"),
-        F.sum(b_neg).over(a_first).alias("_bneg_lt"),
-        F.sum(wb).over(whole).alias("nB"),
-        F.sum(b_pos).over(whole).alias("bPF"), F.sum(b_neg).over(whole).alias("bNF"),
-        F.sum(F.when(is_b & (y == 0), wb).otherwise(zero_l)).over(whole).alias("bZ"),
-        F.sum(F.when(is_b & y.isNotNull() & ~fin, wb).otherwise(zero_l)).over(whole).alias("bInf"),
-        F.sum(F.when(is_b & fin & (y != 0), wb / y)).over(whole).alias("bInv"),
-        F.min(F.when(is_b & fin & (y > 0), y)).over(whole).alias("bMinPos"),
-        F.max(F.when(is_b & fin & (y > 0), y)).over(whole).alias("bMaxPos"),
-        F.max(F.when(is_b & fin & (y < 0), y)).over(whole).alias("bMaxNeg"),
-        F.min(F.when(is_b & fin & (y < 0), y)).over(whole).alias("bMinNeg"))
-
-    a_rows = with_b.where(F.col("_is_a"))
-    beats_row = F.when(y.isNotNull(), wa * (F.col("_bpos_le") + F.col("bNF") - F.col("_bneg_lt")))
-    b_cols = ["nB", "bPF", "bNF", "bZ", "bInf", "bInv", "bMinPos", "bMaxPos", "bMaxNeg", "bMinNeg"]
-    per_case = a_rows.groupBy(*part, *ga).agg(
+        (F.col("_bp0") + F.sum("_bp").over(b_first)).alias("_bpos_le"),
+        (F.col("_bn0") + F.sum("_bn").over(a_first)).alias("_bneg_lt"))
+
+    a_agg = ranked.where(is_a).groupBy(*part, *ga).agg(
         F.sum(wa).alias("nA"),
         _sum_if(fin, wa).alias("aFin"), _sum_if(y == inf, wa).alias("aPI"),
         _sum_if(y == ninf, wa).alias("aNI"), _sum_if(y > 0, wa).alias("aPos"),
         _sum_if(y < 0, wa).alias("aNeg"),
         F.sum(F.when(fin, y * wa)).alias("aSum"),
         F.max("y").alias("aMax"), F.min("y").alias("aMin"),
-        F.coalesce(F.sum(beats_row), zero_l).alias("beatsAB"),
-        *[F.first(c).alias(c) for c in b_cols])
+        F.coalesce(F.sum(F.when(y.isNotNull(), wa * F.col("_bpos_le"))), zero_l).alias("beatPos"),
+        F.coalesce(F.sum(F.when(y.isNotNull(), wa * F.col("_bneg_lt"))), zero_l).alias("negLt"))
+    per_case = a_agg.join(b_agg, part)
 
     c = F.col
     a_nn = c("aFin") + c("aPI") + c("aNI")
@@ -216,7 +242,7 @@ def speedup_parts(a_side: DataFrame, b_side: DataFrame, keys: Sequence[str],
     zero_b_lo = F.when(c("bZ") > 0, F.when(c("aNeg") > 0, ninf).when(c("aPos") > 0, inf))
     inf_b = F.when((c("bInf") > 0) & (c("aFin") > 0), zero)
 
-    parts = per_case.where(c("nB") > 0).select(
+    parts = per_case.select(
         *ga, *gb,
         (c("nA") * c("nB")).alias("total"),
         (a_nn * (c("bPF") + c("bNF")) + (c("aPos") + c("aNeg")) * c("bZ")
@@ -226,7 +252,7 @@ def speedup_parts(a_side: DataFrame, b_side: DataFrame, keys: Sequence[str],
         (F.coalesce(c("aSum"), zero) * F.coalesce(c("bInv"), zero)).alias("fsum"),
         F.greatest(max_pos_b, max_neg_b, zero_b_hi, inf_b).alias("hi"),
         F.least(min_pos_b, min_neg_b, zero_b_lo, inf_b).alias("lo"),
-        (c("beatsAB") + c("aPos") * c("bZ")).alias("beats"),
+        (c("beatPos") + a_nn * c("bNF") - c("negLt") + c("aPos") * c("bZ")).alias("beats"),
     )
     return combine_parts(parts, [*ga, *gb])
 
@@ -259,14 +285,15 @@ def stats_from_parts(parts: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def speedup_stats(a_side: DataFrame, b_side: DataFrame, keys: Sequence[str],
                   a_group: Sequence[str] = (), b_group: Sequence[str] = (),
-                  exclude_equal: tuple[str, str] | None = None) -> DataFrame:
+                  exclude_equal: tuple[str, str] | None = None,
+                  hot_rows: int = HOT_CASE_ROWS) -> DataFrame:
     """Speedup statistics over all pairs, without building the pairs.
 
     Output: one row per ``a_group + b_group`` with at least one pair:
     ``max_speedup, min_speedup, mean_speedup, beat_count, total_count``.
     See :func:`speedup_parts` for the inputs.
     """
-    parts = speedup_parts(a_side, b_side, keys, a_group, b_group, exclude_equal)
+    parts = speedup_parts(a_side, b_side, keys, a_group, b_group, exclude_equal, hot_rows)
     return stats_from_parts(parts, [*a_group, *b_group])
 
 
@@ -279,7 +306,7 @@ def finish_stats(df: DataFrame) -> DataFrame:
 
 
 def segment_stats(runs: DataFrame, a: str, b: str, segs: DataFrame,
-                  use_flag: bool = True) -> DataFrame:
+                  use_flag: bool = True, hot_rows: int = HOT_CASE_ROWS) -> DataFrame:
     """Speedup statistics of A against B for every segment, empty segments included.
 
     A pair belongs to the segment holding A's size; pairs with a NULL size
@@ -288,7 +315,7 @@ def segment_stats(runs: DataFrame, a: str, b: str, segs: DataFrame,
     """
     a_side = assign(side(runs, a, use_flag), segs).select("case_id", "seg_id", "y")
     b_side = side(runs, b, use_flag).select("case_id", "y")
-    st = speedup_stats(a_side, b_side, ["case_id"], ["seg_id"])
+    st = speedup_stats(a_side, b_side, ["case_id"], ["seg_id"], hot_rows=hot_rows)
     out = segs.join(st, "seg_id", "left").select(
         F.col("seg_id").cast("long"), F.lit(a).alias("alg1"), F.lit(b).alias("alg2"),
         "xstart", "xend", "max_speedup", "min_speedup", "mean_speedup", "beat_count",

@@ -106,7 +106,7 @@ def speedup_stats_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     runs on the file id with the range condition, so no file's segments are
     broadcast to every task.
     """
-    parsed = rf.parse(files_table(spark, tables_dir))
+    parsed = staged_parse(files_table(spark, tables_dir))
     readable = parsed.where((F.col("kind") == "file") & F.col("reason").isNull()).select("file_id")
     runs = bind(rf.runs_from_records(parsed), LANDED_ROLES, keep=("file_id",))
     ext = runs.groupBy("file_id").agg(F.min("x").alias("lo"), F.max("x").alias("hi"))

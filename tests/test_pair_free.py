@@ -44,12 +44,14 @@ def close(a, b):
 
 
 @settings(max_examples=25, deadline=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(row, min_size=1, max_size=40))
-def test_pair_free_equals_pairs(spark, rows):
+@given(st.lists(row, min_size=1, max_size=40), st.sampled_from([2, 5, 1000]))
+def test_pair_free_equals_pairs(spark, rows, hot_rows):
+    """Includes tiny row budgets, so large cases are cut into value sub-ranges."""
     data = [(i, *r) for i, r in enumerate(rows)]
     runs = bind(spark.createDataFrame(data, SCHEMA), ROLES)
     segs = segments(runs, [20, 200])
-    got = {r.seg_id: r for r in speedup.segment_stats(runs, "A", "B", segs).collect()}
+    got = {r.seg_id: r for r in
+           speedup.segment_stats(runs, "A", "B", segs, hot_rows=hot_rows).collect()}
     from runcompare.operators.segments import assign
     want = {r.seg_id: r for r in brute(assign(speedup.pairs(runs, "A", "B"), segs)).collect()}
     for seg_id, g in got.items():
