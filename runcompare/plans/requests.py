@@ -5,8 +5,8 @@ failure flag, its plot type ('speedup' for head to head, 'perf' for best of
 N), its algorithms and its cut text. Requests are data: the per-request
 parameters (algorithms, cuts) are joined to the runs. Only the column names
 must be known when the plan is built, so the job reads the distinct bindings
-of the valid requests (a handful of short strings), binds the runs table once
-per binding, stacks those projections and answers every request through one
+of the valid requests (a handful of short strings), projects the runs table
+under every binding in one scan and answers every request through one
 pairing plan and one winner plan.
 """
 
@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from runcompare.functions.columns import parse_cut_text
+from runcompare.functions.columns import clean_metric, is_failed, parse_cut_text, quoted
 from runcompare.operators import best, speedup
-from runcompare.operators.roles import NO_FLAG_NAMES, Roles, bind, drop_failed, flag_name
+from runcompare.operators.ranking import ensure_checkpoint_dir
+from runcompare.operators.roles import NO_FLAG_NAMES, Roles, check_roles, drop_failed, flag_name
 from runcompare.operators.segments import boundaries_from_extent, segments_from_bounds
 from runcompare.plans import jobs
 
@@ -103,13 +104,14 @@ def request_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _speedup_answers(runs: DataFrame, reqs: DataFrame, segs: DataFrame) -> DataFrame:
-    r = reqs.select("request_id", F.col("binding").alias("_bind"), "alg_1", "alg_2")
+    # Requests are parameters (one row per saved request), so they are the broadcast side.
+    r = F.broadcast(reqs.select("request_id", F.col("binding").alias("_bind"), "alg_1", "alg_2"))
     ok = drop_failed(runs)
     a = ok.join(r, (ok.binding == r._bind) & (ok.algo == r.alg_1)).select(
         "request_id", "case_id", "x", "y")
     s = segs.select(F.col("request_id").alias("_r"), "seg_id", F.col("xstart").alias("_xs"),
                     F.col("xend").alias("_xe"))
-    a = a.join(s, (F.col("request_id") == F.col("_r")) & (F.col("x") >= F.col("_xs"))
+    a = a.join(F.broadcast(s), (F.col("request_id") == F.col("_r")) & (F.col("x") >= F.col("_xs"))
                & (F.col("x") < F.col("_xe"))).select("request_id", "case_id", "seg_id", "y")
     b = ok.join(r, (ok.binding == r._bind) & (ok.algo == r.alg_2)).select(
         "request_id", "case_id", "y")
@@ -122,14 +124,14 @@ def _speedup_answers(runs: DataFrame, reqs: DataFrame, segs: DataFrame) -> DataF
 
 
 def _best_answers(runs: DataFrame, reqs: DataFrame, segs: DataFrame) -> DataFrame:
-    sel = reqs.select("request_id", F.col("binding").alias("_bind"),
-                      F.explode(F.array_distinct("algs_select")).alias("_algo"))
+    sel = F.broadcast(reqs.select("request_id", F.col("binding").alias("_bind"),
+                                  F.explode(F.array_distinct("algs_select")).alias("_algo")))
     ok = drop_failed(runs).where(F.col("case_id").isNotNull())
     kept = ok.join(sel, (ok.binding == sel._bind) & (ok.algo == sel._algo)).drop(
         "_algo", "_bind", "binding")
     s = segs.select(F.col("request_id").alias("_r"), "seg_id", F.col("xstart").alias("_xs"),
                     F.col("xend").alias("_xe"))
-    kept = kept.join(s, (F.col("request_id") == F.col("_r")) & (F.col("x") >= F.col("_xs"))
+    kept = kept.join(F.broadcast(s), (F.col("request_id") == F.col("_r")) & (F.col("x") >= F.col("_xs"))
                      & (F.col("x") < F.col("_xe"))).drop("_r", "_xs", "_xe")
     scored = kept.where(F.col("y").isNotNull())
     key = F.struct((-F.col("y")).alias("neg_y"), F.col("ord").alias("ord"))
@@ -151,21 +153,26 @@ def _conform(df: DataFrame) -> DataFrame:
 
 
 def bound_for_bindings(table: DataFrame, bindings: list) -> DataFrame:
-    """The runs table bound once per distinct column binding, tagged with the binding id.
+    """The runs table bound under every distinct column binding, from one scan.
 
-    Case and algorithm become strings and size and metric doubles, so that
-    bindings naming columns of different types stack into one table.
+    Each row becomes one row per binding (an exploded array of role structs),
+    tagged with the binding id. Case and algorithm become strings and size and
+    metric doubles, so that bindings naming columns of different types stack.
     """
-    out = None
+    structs = []
     for i, b in enumerate(bindings):
         roles = Roles(case=b["mtx_key"], algo=b["strategy_key"], x=b["x_key"], y=b["y_key"],
                       failed=flag_name(b["drop_key"]), order=("batch_id", "row_no"))
-        r = bind(table, roles).select(
-            F.lit(i).cast("int").alias("binding"), F.col("case_id").cast("string").alias("case_id"),
-            F.col("algo").cast("string").alias("algo"), F.col("x").cast("double").alias("x"),
-            F.col("y").cast("double").alias("y"), "failed_run", "ord")
-        out = r if out is None else out.unionByName(r)
-    return out
+        check_roles(table, roles)
+        structs.append(F.struct(
+            F.lit(i).cast("int").alias("binding"),
+            quoted(roles.case).cast("string").alias("case_id"),
+            quoted(roles.algo).cast("string").alias("algo"),
+            quoted(roles.x).cast("double").alias("x"),
+            clean_metric(quoted(roles.y)).alias("y"),
+            (is_failed(quoted(roles.failed)) if roles.failed else F.lit(False)).alias("failed_run"),
+            F.struct(quoted("batch_id").alias("batch_id"), quoted("row_no").alias("row_no")).alias("ord")))
+    return table.select(F.explode(F.array(*structs)).alias("_r")).select("_r.*")
 
 
 def answer_saved_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,10 +184,12 @@ def answer_saved_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     request then joins its binding's runs, so all requests go through one
     pairing plan and one winner plan.
     """
+    ensure_checkpoint_dir(spark)
     checked, table = _requests(spark, tables_dir)
     valid = checked.where(F.col("valid")).withColumn(
         "drop_key", F.coalesce("drop_key", F.lit("")))
-    segs = request_segments_of(checked, table)
+    # Segments have one row per (request, cut); staged once, they are not recomputed per use.
+    segs = request_segments_of(checked, table).checkpoint(eager=True)
     key_cols = ["mtx_key", "strategy_key", "x_key", "y_key", "drop_key"]
     bindings = valid.select(*key_cols).distinct().orderBy(*key_cols).collect()
     if not bindings:
