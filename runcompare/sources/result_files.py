@@ -76,6 +76,18 @@ def file_name(path_col: Column) -> Column:
     return F.regexp_extract(path_col, r"([^/]*)$", 1)
 
 
+def read_files(spark, paths: str | list[str], recursive: bool = True) -> DataFrame:
+    """Landed files straight from storage, in the shape of a result-files table.
+
+    Spark's ``binaryFile`` source lists and reads the files in parallel; the
+    file id is a 64-bit hash of the path, so it is stable across runs.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
+    raw = reader.load(paths if isinstance(paths, list) else [paths])
+    return raw.select(F.xxhash64("path").alias("file_id"), "path",
+                      F.col("modificationTime").alias("modification_time"), "length", "content")
+
+
 def catalogue(files: DataFrame) -> DataFrame:
     """One row per file: id, name, format, modification time and size; content is not read."""
     name = file_name(F.col("path"))

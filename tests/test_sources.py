@@ -112,3 +112,25 @@ def test_typed_runs(files):
     w = runs[(8, 0)]
     assert (w.csr_mtx, w.strategy, w.nnz, w["GFLOPS(total_time)"]) == ("w1", "adapt_v2", 10, 2.5)
     assert runs[(8, 1)].nnz is None
+
+
+def test_round_trip_through_storage(spark, tmp_path):
+    """Runs written as CSV and workbook files come back unchanged through the file reader."""
+    runs = [("m1", "adapt_v2", 100, 1.5), ("m,2", "row_scalar", 2000, 0.25),
+            ('m "3"', "adapt_v2", 30000, 4.0)]
+    csv_text = "csr_mtx,strategy,nnz,GFLOPS(total_time)\n" + "".join(
+        '"' + c.replace('"', '""') + f'",{a},{n},{y}\n' for c, a, n, y in runs)
+    (tmp_path / "upload_1.csv").write_text(csv_text, encoding="utf-8")
+    book = _workbook([["csr_mtx", "strategy", "nnz", "GFLOPS(total_time)"],
+                      *[list(r) for r in runs]])
+    (tmp_path / "upload_2.xlsx").write_bytes(book)
+    (tmp_path / "notes.txt").write_text("not a runs file")
+    files = rf.read_files(spark, str(tmp_path))
+    parsed = rf.parse(files)
+    got = sorted((r.csr_mtx, r.strategy, r.nnz, r["GFLOPS(total_time)"])
+                 for r in rf.runs_from_records(parsed).collect())
+    assert got == sorted(runs + runs)
+    bad = [r.path for r in rf.quarantine(parsed, files).collect()]
+    assert len(bad) == 1 and bad[0].endswith("notes.txt")
+    cat = {r.file_name: r.format for r in rf.catalogue(files).collect()}
+    assert cat == {"upload_1.csv": "csv", "upload_2.xlsx": "xlsx", "notes.txt": None}
