@@ -175,6 +175,7 @@ def speedup_parts(a_side: DataFrame, b_side: DataFrame, keys: Sequence[str],
                                   F.when(fin & (y < 0), wb).otherwise(zero_l).alias("_bn"),
                                   F.lit(False).alias("_is_a"))))
     window_part = list(part)
+    # Size check before the plan is chosen: only cases above the row budget are cut.
     hot = (rows.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
            .where(F.col("_n") > hot_rows).select(*part))
     if hot.limit(1).count() > 0:

@@ -1,8 +1,8 @@
 """Analyses kept current while batches of runs keep arriving.
 
 Runs arrive as Parquet files in a landing folder, one or more files per
-upload batch, and are read with Structured Streaming (``readStream``, one
-file per micro-batch, so batches are taken in arrival order). Each
+upload batch, and are read with Structured Streaming (``readStream``, a fixed
+number of files per micro-batch, so batches are taken in arrival order). Each
 micro-batch goes through ``foreachBatch`` into a state folder:
 
 * the state after micro-batch ``e`` is written under ``.../epoch=e`` and is
@@ -14,9 +14,10 @@ micro-batch goes through ``foreachBatch`` into a state folder:
   and pair statistics add), so batches may arrive in any order, including
   runs recorded long before.
 
-Segment boundaries are fixed when the stream starts (they come from the
-complete table, see :func:`runcompare.operators.segments.fixed_segments`).
-The current result is read with :func:`current_result`.
+The current result is a small computation over the latest committed state
+(``*_result`` functions), so a micro-batch writes only its state. Segment
+boundaries are fixed when the stream starts (they come from the complete
+table, see :func:`runcompare.operators.segments.fixed_segments`).
 """
 
 from __future__ import annotations
@@ -34,20 +35,24 @@ from runcompare.operators.segments import assign, fixed_segments
 
 @dataclass(frozen=True)
 class StreamSetup:
-    """Where the stream reads, keeps its checkpoint and writes its state."""
+    """Where the stream reads, keeps its checkpoint and writes its state.
+
+    ``files_per_trigger`` landed files make one micro-batch (in arrival order).
+    """
 
     source_dir: str
     work_dir: str
+    files_per_trigger: int = 1
 
     @property
     def checkpoint(self) -> str:
         return f"{self.work_dir.rstrip('/')}/checkpoint"
 
-    def state(self, name: str, epoch: int) -> str:
-        return f"{self.work_dir.rstrip('/')}/state/{name}/epoch={epoch}"
+    def state_root(self, name: str) -> str:
+        return f"{self.work_dir.rstrip('/')}/state/{name}"
 
-    def result_path(self) -> str:
-        return f"{self.work_dir.rstrip('/')}/state/result"
+    def state(self, name: str, epoch: int) -> str:
+        return f"{self.state_root(name)}/epoch={epoch}"
 
 
 def _prior(spark: SparkSession, setup: StreamSetup, name: str, epoch: int,
@@ -63,7 +68,8 @@ def _write(df: DataFrame, path: str) -> None:
 
 def _run(spark: SparkSession, setup: StreamSetup, handler) -> None:
     schema = spark.read.parquet(setup.source_dir).schema
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    stream = (spark.readStream.schema(schema)
+              .option("maxFilesPerTrigger", setup.files_per_trigger)
               .parquet(setup.source_dir))
     query = (stream.writeStream.foreachBatch(handler)
              .option("checkpointLocation", setup.checkpoint)
@@ -71,33 +77,30 @@ def _run(spark: SparkSession, setup: StreamSetup, handler) -> None:
     query.awaitTermination()
 
 
-def _write_result(spark: SparkSession, setup: StreamSetup, df: DataFrame, epoch: int) -> None:
-    _write(df, f"{setup.result_path()}/epoch={epoch}")
+def latest_state(spark: SparkSession, setup: StreamSetup, name: str) -> DataFrame:
+    """The state written by the latest micro-batch."""
+    st = spark.read.parquet(setup.state_root(name))
+    last = st.agg(F.max("epoch").alias("_last"))
+    return st.join(F.broadcast(last), F.col("epoch") == F.col("_last")).drop("epoch", "_last")
 
 
-def current_result(spark: SparkSession, setup: StreamSetup) -> DataFrame:
-    """The result of the latest committed micro-batch."""
-    res = spark.read.parquet(setup.result_path())
-    latest = res.agg(F.max("epoch").alias("_last"))
-    return (res.join(F.broadcast(latest), F.col("epoch") == F.col("_last"))
-            .drop("epoch", "_last"))
-
+# Win counts -------------------------------------------------------------------
 
 def win_counts_stream(spark: SparkSession, setup: StreamSetup, roles: Roles,
                       algos: Sequence[str], bounds: Sequence[int]) -> None:
-    """Running case wins per selected algorithm and segment.
+    """Keep the current best run of every (segment, case) among the selection.
 
-    State: the current best run of every (segment, case). A later run that
-    beats it takes the win away, so counts can fall as well as rise.
+    A later run that beats the best takes the win away, so counts can fall as
+    well as rise.
     """
     segs = fixed_segments(spark, bounds)
     use_flag = roles.failed is not None
     empty = spark.createDataFrame(
-        [], "seg_id long, case_id string, y double, ord struct<batch_id:long,row_no:long>, algo string")
+        [], "seg_id long, case_id string, y double, "
+            "ord struct<batch_id:long,row_no:long>, algo string")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        runs = bind(batch, roles)
-        kept = best.kept_runs(runs, segs, algos, use_flag).where(F.col("y").isNotNull())
+        kept = best.kept_runs(bind(batch, roles), segs, algos, use_flag).where(F.col("y").isNotNull())
         new = kept.select("seg_id", "case_id", "y", "ord", "algo")
         both = _prior(spark, setup, "winners", epoch, empty).unionByName(new)
         key = F.struct((-F.col("y")).alias("neg_y"), F.col("ord").alias("ord"))
@@ -105,22 +108,25 @@ def win_counts_stream(spark: SparkSession, setup: StreamSetup, roles: Roles,
                  .agg(F.min_by(F.struct("y", "ord", "algo"), key).alias("w"))
                  .select("seg_id", "case_id", "w.y", "w.ord", "w.algo"))
         _write(state, setup.state("winners", epoch))
-        saved = spark.read.parquet(setup.state("winners", epoch))
-        counts = saved.groupBy("seg_id", "algo").agg(F.count(F.lit(1)).alias("best_count"))
-        _write_result(spark, setup, counts, epoch)
 
     _run(spark, setup, handle)
 
 
+def win_counts_result(spark: SparkSession, setup: StreamSetup) -> DataFrame:
+    """Current wins per segment and algorithm."""
+    return (latest_state(spark, setup, "winners").groupBy("seg_id", "algo")
+            .agg(F.count(F.lit(1)).alias("best_count")))
+
+
+# Case coverage ----------------------------------------------------------------
+
 def case_coverage_stream(spark: SparkSession, setup: StreamSetup, roles: Roles,
                          algos: Sequence[str], bounds: Sequence[int]) -> None:
-    """Running case and incomplete-case counts per segment for the selection.
+    """Keep the kept row count of every (segment, case) for the selection.
 
-    State: the kept row count of every (segment, case); a case can become
-    complete, or stop being complete, as its runs arrive.
+    A case can become complete, or stop being complete, as its runs arrive.
     """
     segs = fixed_segments(spark, bounds)
-    expected = len(set(algos))
     use_flag = roles.failed is not None
     empty = spark.createDataFrame([], "seg_id long, case_id string, n long")
 
@@ -130,53 +136,74 @@ def case_coverage_stream(spark: SparkSession, setup: StreamSetup, roles: Roles,
         both = _prior(spark, setup, "cases", epoch, empty).unionByName(new)
         state = both.groupBy("seg_id", "case_id").agg(F.sum("n").cast("long").alias("n"))
         _write(state, setup.state("cases", epoch))
-        saved = spark.read.parquet(setup.state("cases", epoch))
-        cov = best.coverage_from_counts(saved, segs, expected)
-        _write_result(spark, setup, cov, epoch)
 
     _run(spark, setup, handle)
 
 
+def case_coverage_result(spark: SparkSession, setup: StreamSetup, algos: Sequence[str],
+                         bounds: Sequence[int]) -> DataFrame:
+    """Current case and incomplete-case counts per segment, empty segments included."""
+    return best.coverage_from_counts(latest_state(spark, setup, "cases"),
+                                     fixed_segments(spark, bounds), len(set(algos)))
+
+
+# Speedup statistics -------------------------------------------------------------
+
 def speedup_segment_stats_stream(spark: SparkSession, setup: StreamSetup, roles: Roles,
                                  a: str, b: str, bounds: Sequence[int]) -> None:
-    """Per-segment speedup statistics of A against B kept current.
+    """Keep the additive speedup statistic parts of A against B per segment.
 
     State: the value counts of A runs per (case, segment, y) and of B runs per
-    (case, y), appended per micro-batch, and the additive statistic parts per
-    segment. A micro-batch adds the parts of its new A runs against all B runs
-    and of the earlier A runs against its new B runs, so a late run pairs with
-    every run of the other algorithm whether it came before or after it.
+    (case, y), appended per micro-batch, and the statistic parts per segment.
+    A micro-batch adds the parts of its new A runs against all B runs and of
+    the earlier A runs against its new B runs, restricted to the cases it
+    touches, so a late run pairs with every run of the other algorithm whether
+    it came before or after it.
     """
     segs = fixed_segments(spark, bounds)
     use_flag = roles.failed is not None
     empty_parts = spark.createDataFrame(
         [], "seg_id long, total long, nonnull long, posinf long, neginf long, fsum double, "
             "hi double, lo double, beats long")
-    root = setup.work_dir.rstrip("/") + "/state"
+    values_root = setup.state_root("values")
 
     def handle(batch: DataFrame, epoch: int) -> None:
         runs = bind(batch, roles)
-        a_new = assign(speedup.side(runs, a, use_flag), segs).groupBy("case_id", "seg_id", "y").agg(
-            F.count(F.lit(1)).alias("_w"))
-        b_new = speedup.side(runs, b, use_flag).groupBy("case_id", "y").agg(
-            F.count(F.lit(1)).alias("_w"))
-        _write(a_new, f"{root}/a_values/epoch={epoch}")
-        _write(b_new, f"{root}/b_values/epoch={epoch}")
-        a_all = spark.read.parquet(f"{root}/a_values").where(F.col("epoch") <= epoch)
-        b_all = spark.read.parquet(f"{root}/b_values").where(F.col("epoch") <= epoch)
-        a_cur = a_all.where(F.col("epoch") == epoch).drop("epoch")
-        b_cur = b_all.where(F.col("epoch") == epoch).drop("epoch")
-        a_old = a_all.where(F.col("epoch") < epoch).drop("epoch")
-        fresh = speedup.speedup_parts(a_cur, b_all.drop("epoch"), ["case_id"], ["seg_id"])
-        late = speedup.speedup_parts(a_old, b_cur, ["case_id"], ["seg_id"])
+        a_new = (assign(speedup.side(runs, a, use_flag), segs)
+                 .groupBy("case_id", "seg_id", "y").agg(F.count(F.lit(1)).alias("_w"))
+                 .withColumn("side", F.lit("a")))
+        b_new = (speedup.side(runs, b, use_flag).groupBy("case_id", "y")
+                 .agg(F.count(F.lit(1)).alias("_w"))
+                 .select("case_id", F.lit(None).cast("long").alias("seg_id"), "y", "_w",
+                         F.lit("b").alias("side")))
+        _write(a_new.unionByName(b_new), setup.state("values", epoch))
+        values = spark.read.parquet(values_root).where(F.col("epoch") <= epoch)
+        now = F.col("epoch") == epoch
+        # Only cases that received runs in this micro-batch gain pairs.
+        touched = values.where(now).select("case_id").distinct()
+        vals = values.join(touched, [values["case_id"].eqNullSafe(touched["case_id"])], "left_semi")
+        a_all = vals.where(F.col("side") == "a")
+        b_all = vals.where(F.col("side") == "b")
+        # New A runs meet every B run (tag 0); earlier A runs meet the new B runs (tag 1).
+        a_side = (a_all.where(now).withColumn("_tag", F.lit(0))
+                  .unionByName(a_all.where(~now).withColumn("_tag", F.lit(1)))
+                  .select("case_id", "_tag", "seg_id", "y", "_w"))
+        b_side = (b_all.withColumn("_tag", F.lit(0))
+                  .unionByName(b_all.where(now).withColumn("_tag", F.lit(1)))
+                  .select("case_id", "_tag", "y", "_w"))
+        fresh = speedup.speedup_parts(a_side, b_side, ["case_id", "_tag"], ["seg_id"])
         prior = _prior(spark, setup, "parts", epoch, empty_parts)
-        parts = speedup.combine_parts(prior.unionByName(fresh).unionByName(late), ["seg_id"])
-        _write(parts, setup.state("parts", epoch))
-        saved = spark.read.parquet(setup.state("parts", epoch))
-        st = speedup.stats_from_parts(saved, ["seg_id"])
-        out = segs.join(st, "seg_id", "left").select(
-            "seg_id", F.lit(a).alias("alg1"), F.lit(b).alias("alg2"), "xstart", "xend",
-            "max_speedup", "min_speedup", "mean_speedup", "beat_count", "total_count")
-        _write_result(spark, setup, speedup.finish_stats(out), epoch)
+        _write(speedup.combine_parts(prior.unionByName(fresh), ["seg_id"]),
+               setup.state("parts", epoch))
 
     _run(spark, setup, handle)
+
+
+def speedup_segment_stats_result(spark: SparkSession, setup: StreamSetup, a: str, b: str,
+                                 bounds: Sequence[int]) -> DataFrame:
+    """Current per-segment statistics, empty segments included."""
+    st = speedup.stats_from_parts(latest_state(spark, setup, "parts"), ["seg_id"])
+    out = fixed_segments(spark, bounds).join(st, "seg_id", "left").select(
+        "seg_id", F.lit(a).alias("alg1"), F.lit(b).alias("alg2"), "xstart", "xend",
+        "max_speedup", "min_speedup", "mean_speedup", "beat_count", "total_count")
+    return speedup.finish_stats(out)
