@@ -175,12 +175,14 @@ def speedup_parts(a_side: DataFrame, b_side: DataFrame, keys: Sequence[str],
                                   F.when(fin & (y < 0), wb).otherwise(zero_l).alias("_bn"),
                                   F.lit(False).alias("_is_a"))))
     window_part = list(part)
-    # Size check before the plan is chosen: only cases above the row budget are cut.
-    hot = (rows.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") > hot_rows).select(*part))
+    # Size check before the plan is chosen: only cases above the row budget are cut. Rows of
+    # a case on both inputs bound the size of any of its window partitions.
+    case_rows = (a_side.select(k).unionByName(b_side.select(k))
+                 .groupBy("_k").agg(F.count(F.lit(1)).alias("_n")))
+    hot = case_rows.where(F.col("_n") > hot_rows).select("_k")
     if hot.limit(1).count() > 0:
         pct = [i / HOT_CASE_SPLITS for i in range(1, HOT_CASE_SPLITS)]
-        cuts = (rows.where(y.isNotNull()).join(hot, part, "left_semi").groupBy(*part)
+        cuts = (rows.where(y.isNotNull()).join(hot, "_k", "left_semi").groupBy(*part)
                 .agg(F.percentile_approx("y", pct, 10_000).alias("_cuts")))
         rows = rows.join(cuts, part, "left").withColumn(
             "_sub", F.when(F.col("_cuts").isNull() | y.isNull(), F.lit(0))
