@@ -143,8 +143,12 @@ def speedup_parts(a_side: DataFrame, b_side: DataFrame, keys: Sequence[str],
     def weight(df: DataFrame) -> Column:
         return (F.col("_w") if "_w" in df.columns else F.lit(1)).cast("long")
 
-    a = a_side.select(k, *ga, F.col("y").cast("double").alias("y"), weight(a_side).alias("_wa"))
-    b = b_side.select(k, *gb, F.col("y").cast("double").alias("y"), weight(b_side).alias("_wb"))
+    # Copies of a value collapse into one weighted row (map-side partial aggregation), so a
+    # case made of many identical runs costs one row per distinct value from here on.
+    a = (a_side.select(k, *ga, F.col("y").cast("double").alias("y"), weight(a_side).alias("_w"))
+         .groupBy("_k", *ga, "y").agg(F.sum("_w").alias("_wa")))
+    b = (b_side.select(k, *gb, F.col("y").cast("double").alias("y"), weight(b_side).alias("_w"))
+         .groupBy("_k", *gb, "y").agg(F.sum("_w").alias("_wb")))
     if gb:
         a = a.join(b.select("_k", *gb).distinct(), "_k")
         if exclude_equal is not None:
