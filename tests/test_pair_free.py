@@ -1,7 +1,7 @@
 """The pair-free statistics equal an explicit aggregation over every pair.
 
 Random small tables mix positive, negative, zero, infinite, NaN and NULL
-metrics, repeated values, NULL cases and many runs per case; the reference is
+metrics, repeated values, NULL cases and many runs per case; the expected answer is
 the pair join aggregated directly.
 """
 
