@@ -71,3 +71,38 @@ def test_answers_cover_valid_requests(spark):
     for r in perf:
         assert abs(r["sum(best_ratio)"] - 1.0) < 1e-9
     assert {r.request_id for r in speed} <= segs
+
+
+def test_speedup_answers_match_pairs_per_request(spark):
+    """Each head-to-head answer equals explicit pairs under that request's own columns."""
+    from pyspark.sql import functions as F
+
+    from runcompare.operators import speedup
+    from runcompare.operators.roles import Roles, bind, flag_name
+
+    folder = data_dir("sf0.01")
+    ans = requests.answer_saved_requests(spark, folder).where("plot_type = 'speedup'")
+    got = {(r.request_id, r.seg_id): r for r in ans.collect()}
+    checked = requests.validate(
+        spark.read.parquet(f"{folder}/analysis_requests.parquet"),
+        spark.read.parquet(f"{folder}/perf_runs.parquet").columns)
+    segs = requests.request_segments(spark, folder)
+    table = spark.read.parquet(f"{folder}/perf_runs.parquet")
+    reqs = checked.where("valid AND plot_type = 'speedup'").collect()
+    assert reqs
+    for q in reqs:
+        roles = Roles(case=q.mtx_key, algo=q.strategy_key, x=q.x_key, y=q.y_key,
+                      failed=flag_name(q.drop_key), run="run_id")
+        runs = bind(table, roles).withColumn("x", F.col("x").cast("double")).withColumn(
+            "case_id", F.col("case_id").cast("string")).withColumn("algo", F.col("algo").cast("string"))
+        p = speedup.pairs(runs, q.alg_1, q.alg_2, roles.failed is not None)
+        s = segs.where(F.col("request_id") == q.request_id)
+        tagged = p.join(s, (F.col("x") >= F.col("xstart")) & (F.col("x") < F.col("xend")))
+        brute = {r.seg_id: r for r in tagged.groupBy("seg_id").agg(
+            F.count(F.lit(1)).alias("n"), F.count_if(F.col("speedup") >= 1).alias("beats"),
+            F.max("speedup").alias("mx")).collect()}
+        for seg in s.collect():
+            g = got[(q.request_id, seg.seg_id)]
+            b = brute.get(seg.seg_id)
+            assert (g.total_count, g.beat_count) == ((b.n, b.beats) if b else (0, 0))
+            assert g.max_speedup == (b.mx if b else None)
