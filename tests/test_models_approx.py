@@ -123,3 +123,32 @@ def test_portfolio_is_greedy(spark):
     assert 1 <= len(steps) <= 5
     covered = [s.covered for s in steps]
     assert covered == sorted(covered) and len(set(s.algo for s in steps)) == len(steps)
+
+
+def test_portfolio_matches_python_greedy(spark):
+    """The chosen labels and coverage equal a plain greedy set cover over the collected tops."""
+    folder = data_dir("sf0.01")
+    got = [(r.step, r.algo, r.covered)
+           for r in jobs.greedy_algorithm_portfolio(spark, folder).orderBy("step").collect()]
+    kept, _ = jobs._kept(spark, folder, algos=None)
+    scored = kept.where(F.col("y").isNotNull()).select("seg_id", "case_id", "algo", "y").collect()
+    top: dict = {}
+    for r in scored:
+        g = (r.seg_id, r.case_id)
+        top[g] = max(top.get(g, r.y), r.y)
+    reach: dict[str, set] = {}
+    for r in scored:
+        if r.y == top[(r.seg_id, r.case_id)]:
+            reach.setdefault(r.algo, set()).add((r.seg_id, r.case_id))
+    covered: set = set()
+    want = []
+    for step in range(1, 6):
+        gains = {a: len(gs - covered) for a, gs in reach.items()
+                 if a not in [w[1] for w in want]}
+        if not gains or max(gains.values()) == 0:
+            break
+        best_gain = max(gains.values())
+        algo = min(a for a, v in gains.items() if v == best_gain)
+        covered |= reach[algo]
+        want.append((step, algo, len(covered)))
+    assert got == want
