@@ -344,13 +344,16 @@ def range_summary(runs: DataFrame, a: str, b: str, start: int, end: int,
 
 
 def top_speedups(pair_df: DataFrame, segs: DataFrame, k: int = 10,
-                 salt_buckets: int = 64) -> DataFrame:
+                 salt_buckets: int | None = None) -> DataFrame:
     """The ``k`` largest speedups per segment, ties by run_a then run_b.
 
     Two-stage top-k: the pairs of a segment are spread over ``salt_buckets``
-    buckets, each keeps its own top k, and the final ranking sees at most
-    ``k * salt_buckets`` rows per segment. No segment is sorted in one task.
+    buckets (by default the session's shuffle partition count), each keeps its
+    own top k, and the final ranking sees at most ``k * salt_buckets`` rows per
+    segment. No segment is sorted in one task.
     """
+    if salt_buckets is None:
+        salt_buckets = max(1, int(pair_df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     p = assign(pair_df.where(F.col("speedup").isNotNull()), segs)
     order = [F.col("speedup").desc(), F.col("run_a").asc(), F.col("run_b").asc()]
     salted = p.withColumn("_salt", F.pmod(F.xxhash64("run_a", "run_b"), F.lit(salt_buckets)))
