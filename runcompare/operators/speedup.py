@@ -109,13 +109,21 @@ def _sum_if(cond: Column, w: Column) -> Column:
 
 
 HOT_CASE_ROWS = 2_000_000
+HOT_CASE_ROWS_KEY = "spark.runcompare.hotCaseRows"
 HOT_CASE_SPLITS = 1024
 
 
+def _hot_rows(spark, hot_rows: int | None) -> int:
+    """Row budget per case: the argument, else the session setting, else HOT_CASE_ROWS."""
+    if hot_rows is not None:
+        return hot_rows
+    return int(spark.conf.get(HOT_CASE_ROWS_KEY, str(HOT_CASE_ROWS)))
+
+
 def speedup_parts(a_side: DataFrame, b_side: DataFrame, keys: Sequence[str],
                   a_group: Sequence[str] = (), b_group: Sequence[str] = (),
                   exclude_equal: tuple[str, str] | None = None,
-                  hot_rows: int = HOT_CASE_ROWS) -> DataFrame:
+                  hot_rows: int | None = None) -> DataFrame:
     """Additive parts of the speedup statistics over all pairs, without building the pairs.
 
     ``a_side`` has columns ``keys + a_group + [y]`` and ``b_side`` has
@@ -133,11 +141,13 @@ def speedup_parts(a_side: DataFrame, b_side: DataFrame, keys: Sequence[str],
     and B rows of a case are sorted together by metric in one window, and
     running counts give for every A value the positive B values at or below it
     and the negative B values below it. A case with more than ``hot_rows`` rows
+    (default: the session setting ``spark.runcompare.hotCaseRows``, else 2,000,000)
     is cut into value sub-ranges at approximate quantiles of its metric; each
     sub-range sorts in its own task and starts from the exact B counts of the
     sub-ranges below it, so the answer does not depend on where the cuts fall.
     """
     ga, gb = list(a_group), list(b_group)
+    hot_rows = _hot_rows(a_side.sparkSession, hot_rows)
     k = F.struct(*[F.col(c) for c in keys]).alias("_k")
 
     def weight(df: DataFrame) -> Column:
@@ -293,7 +303,7 @@ def stats_from_parts(parts: DataFrame, group: Sequence[str]) -> DataFrame:
 def speedup_stats(a_side: DataFrame, b_side: DataFrame, keys: Sequence[str],
                   a_group: Sequence[str] = (), b_group: Sequence[str] = (),
                   exclude_equal: tuple[str, str] | None = None,
-                  hot_rows: int = HOT_CASE_ROWS) -> DataFrame:
+                  hot_rows: int | None = None) -> DataFrame:
     """Speedup statistics over all pairs, without building the pairs.
 
     Output: one row per ``a_group + b_group`` with at least one pair:
@@ -313,7 +323,7 @@ def finish_stats(df: DataFrame) -> DataFrame:
 
 
 def segment_stats(runs: DataFrame, a: str, b: str, segs: DataFrame,
-                  use_flag: bool = True, hot_rows: int = HOT_CASE_ROWS) -> DataFrame:
+                  use_flag: bool = True, hot_rows: int | None = None) -> DataFrame:
     """Speedup statistics of A against B for every segment, empty segments included.
 
     A pair belongs to the segment holding A's size; pairs with a NULL size
