@@ -1,22 +1,22 @@
 """Near-duplicate documents: exact Jaccard join over word n-grams.
 
-Overlaps are counted by a blocked sparse matrix product of the document by n-gram incidence. To keep
-the product small, documents first fall into families: two sets whose Jaccard similarity reaches the
-threshold differ in a bounded number of n-grams, so when the n-grams are dealt into one part more than
-that bound, at least one part is the same in both. Documents that share a part (of the same size
-class) join a family; no linked pair is ever in two families. Inside a family each row of the product
-gives the overlap counts with all other documents, and pairs below the bounds that follow from the set
-sizes are dropped. A family is cut into blocks of bounded size, each pair of blocks being one task, and
-a task returns only the links that join something new, never all pairs of a group.
+Overlaps are counted by a blocked sparse matrix product of the document by n-gram incidence. Its blocks
+are families of documents: those that agree in all six minima of at least one band of random hash
+orders, directly or over others. As many bands are taken as leave a pair right at the threshold unseen
+with a chance of at most one in a billion, so the product is over a few similar documents instead of
+all of them. Inside a family each row of the product gives the overlap counts with all other documents,
+and pairs below the bounds that follow from the set sizes are dropped. A large family is cut into parts
+of bounded size, each pair of parts being one task, and a task returns only the links that join
+something new, never all pairs of a group.
 
 Documents with equal sets are one representative throughout.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,8 @@ from runcompare.llm.components import components
 from runcompare.operators.ranking import ensure_checkpoint_dir
 
 BLOCK_GRAMS = 1 << 20
+BAND_ROWS = 6
+MISS = 1e-9
 _WORDS = tx.word_bytes(tx.SPACES)
 
 
@@ -44,55 +46,32 @@ def _set_ids(grams: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return tx.mixed(total[firsts[1:]] - total[firsts[:-1]] + sizes * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
 
 
-@lru_cache(maxsize=8)
-def _classes(threshold: Fraction, largest: int) -> tuple[np.ndarray, np.ndarray]:
-    """Lower ends of the size classes, and the number of parts for sets of each class and the next.
+def bands_needed(threshold: Fraction, rows: int = BAND_ROWS, miss: float = MISS) -> int:
+    """Bands after which a pair right at the threshold stays unseen with a chance of at most ``miss``."""
+    return math.ceil(math.log(miss) / math.log1p(-float(threshold) ** rows)) if threshold < 1 else 1
 
-    A linked set is at most 1/threshold times as large, so links stay inside a class or reach the
-    next one. ``parts`` is one more than the largest possible count of n-grams in just one of the two.
-    """
-    lows = [1]
-    while lows[-1] <= largest:
-        lows.append(int(lows[-1] / threshold) + 1)
-    parts = []
-    for low, high in zip(lows, lows[1:]):
-        most = high - 1
-        both = most + int(most / threshold)
-        parts.append(int((1 - threshold) / (1 + threshold) * both) + 1)
-    return np.array(lows), np.array(parts)
-
-
-def _part_names(grams: np.ndarray, firsts: np.ndarray, sets: np.ndarray,
-                threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
-    """(name of a part, set) for every part of every set, for its own size class and the one below."""
-    sizes = np.diff(firsts)
-    if not len(grams):
-        return np.zeros(0, np.uint64), sets[:0]
-    lows, parts = _classes(threshold, 1 << max(10, int(sizes.max()).bit_length()))
-    own = np.searchsorted(lows, sizes, side="right") - 1
-    names, owners = [], []
-    for step in (0, 1):
-        rows = np.flatnonzero((sizes > 0) & (own >= step))
-        count = parts[own[rows] - step]
-        start = np.concatenate([[0], np.cumsum(count)])
-        take = np.repeat(np.isin(np.arange(len(sizes)), rows, assume_unique=True), sizes)
-        at = np.repeat(np.arange(len(rows)), sizes[rows])
-        value = grams[take]
-        slot = start[at] + (value % count[at].astype(np.uint64)).astype(np.int64)
-        low, high = value & np.uint64(0xFFFFFFFF), value >> np.uint64(32)
-        total = (np.bincount(slot, low.astype(np.float64), start[-1]).astype(np.uint64)
-                 + (np.bincount(slot, high.astype(np.float64), start[-1]).astype(np.uint64) << np.uint64(32)))
-        filled = np.bincount(slot, minlength=start[-1]).astype(np.uint64)
-        row = np.repeat(np.arange(len(rows)), count)
-        place = (np.arange(start[-1]) - start[row]).astype(np.uint64)
-        kind = (own[rows] - step)[row].astype(np.uint64)
-        names.append(tx.mixed(tx.mixed(total + filled) + (kind << np.uint64(40)) + place))
-        owners.append(sets[rows][row])
-    return np.concatenate(names), np.concatenate(owners)
+
+def _band_names(grams: np.ndarray, firsts: np.ndarray, sets: np.ndarray,
+                bands: int) -> tuple[np.ndarray, np.ndarray]:
+    """(name of a band's minima, set) for every band of every set that is not empty."""
+    seeds = np.random.default_rng(11).integers(0, 1 << 32, (2, bands * BAND_ROWS), dtype=np.uint32)
+    factors, shifts = seeds[0] | np.uint32(1), seeds[1]
+    short = (grams >> np.uint64(32)).astype(np.uint32)
+    filled = np.flatnonzero(np.diff(firsts) > 0)
+    least = np.full((len(filled), bands * BAND_ROWS), np.uint32(0xFFFFFFFF))
+    for row, at in enumerate(filled):
+        for low in range(firsts[at], firsts[at + 1], 512):
+            hashed = short[low:min(low + 512, firsts[at + 1]), None] * factors
+            hashed += shifts
+            np.minimum(least[row], hashed.min(0), out=least[row])
+    names = np.tile(np.arange(bands, dtype=np.uint64), (len(filled), 1))
+    for j in range(BAND_ROWS):
+        names = tx.mixed(names * np.uint64(0x9E3779B97F4A7C15) + least[:, j::BAND_ROWS])
+    return names.ravel(), np.repeat(sets[filled], bands)
 
 
 def _merged(names: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Reduce each part's sets to the first; each other set keeps one two-member part with that first."""
+    """Reduce the sets of each band value to the first; the others each share a new value with that first."""
     order = np.lexsort((sets, names))
     names, sets = names[order], sets[order]
     first = np.concatenate([[True], names[1:] != names[:-1]]) if len(names) else np.zeros(0, bool)
@@ -156,6 +135,7 @@ def near_copies(docs: DataFrame, width: int = 5, threshold: float | Fraction = F
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     threshold = Fraction(threshold).limit_denominator(10_000)
+    bands = bands_needed(threshold)
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,20 +145,20 @@ def near_copies(docs: DataFrame, width: int = 5, threshold: float | Fraction = F
                 [run.column("doc_id"), pa.array(np.diff(firsts)), pa.array(_set_ids(grams, firsts))],
                 ["doc_id", "n_shingles", "set_id"])
 
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def minima(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in tx.runs(batches):
             grams, firsts = _sets(run, width)
-            names, sets = _merged(*_part_names(grams, firsts, _set_ids(grams, firsts), threshold))
+            names, sets = _merged(*_band_names(grams, firsts, _set_ids(grams, firsts), bands))
             yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(sets)],
-                                             ["part", "set_id"])
+                                             ["band", "set_id"])
 
     described = rows.mapInArrow(describe, "doc_id long, n_shingles long, set_id long").checkpoint()
     sets = (described.where("n_shingles > 0").groupBy("set_id")
             .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles")))
-    same_part = Window.partitionBy("part").orderBy("set_id")
+    same_band = Window.partitionBy("band").orderBy("set_id")
     family = components(
-        rows.select("text").mapInArrow(parts, "part long, set_id long")
-        .select("set_id", F.first("set_id").over(same_part).alias("leader")).where("set_id <> leader"))
+        rows.select("text").mapInArrow(minima, "band long, set_id long")
+        .select("set_id", F.first("set_id").over(same_band).alias("leader")).where("set_id <> leader"))
     members = family.select(F.col("node").alias("set_id"), F.col("component").alias("family")).join(sets, "set_id")
     blocks = members.groupBy("family").agg(
         F.ceil(F.sum("n_shingles") / F.lit(block_grams)).cast("int").alias("blocks"))
