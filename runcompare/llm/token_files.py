@@ -15,9 +15,11 @@ files without segments. Only the id and text columns are read.
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,13 +30,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from runcompare.llm.text import runs
 from runcompare.operators.ranking import ensure_checkpoint_dir
 
 COUNTS = (60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3)
 ESCAPE = 15
 BLOCK = 1 << 16
 SEGMENT_IDS = 1 << 20
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
 
 
 def pack(ids: np.ndarray) -> np.ndarray:
@@ -85,24 +88,31 @@ def unpack(words: np.ndarray, count: int) -> np.ndarray:
 class WordIds(dict):
     """Ids of the stretches between spaces, which byte-level vocabularies encode one by one.
 
-    A space right before another character always starts a new word there, so the text can be cut at it.
+    A space right before another character always starts a new word there, and so does a full stop or
+    comma after a letter, so the text can be cut at them. Words not met yet are encoded together.
     """
 
     def __init__(self, definition: str) -> None:
         super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_str(definition)
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        self[word] = packed = np.array(ids, "<u4").tobytes()
-        return packed
+    def _learn(self, words: set[str]) -> None:
+        stopped = {w: w[:-1] for w in words if w[-1:] in (".", ",") and w[-2:-1].isalpha()}
+        plain = list((words - stopped.keys() | set(stopped.values()) | {".", ","}) - self.keys())
+        for word, found in zip(plain, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)):
+            self[word] = array("I", found.ids).tobytes()
+        for word, start in stopped.items():
+            self[word] = self[start] + self[word[-1]]
 
-    def encode(self, text: str) -> bytes:
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit bytes."""
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        plain = not re.search(r"\s\s|^\s|\s$", text)
-        words = re.findall(" ?[^ ]+", text) if plain else re.split(r"(?= \S)", text)
-        return b"".join(map(self.__getitem__, words))
+        words = [re.split(r"(?= \S)", text) if re.search(r"\s\s|^\s|\s$", text) else re.findall(" ?[^ ]+", text)
+                 for text in texts]
+        self._learn(set().union(*words) - self.keys())
+        return [b"".join(map(self.__getitem__, w)) for w in words]
 
 
 @lru_cache(maxsize=1)
@@ -131,10 +141,11 @@ def write(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int = 2, id
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, end = word_ids(definition.value), np.array([end_id], "<u4").tobytes()
         ids, texts, held, number, before = [], [], 0, 0, 0
-        for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
-                ids.append(doc_id.as_py())
-                texts.append(words.encode(text.as_py() or "") + end)
+        for run in runs(batches):
+            encoded = words.encode([t or "" for t in run.column("text").to_pylist()])
+            for doc_id, text in zip(run.column("doc_id").to_pylist(), encoded):
+                ids.append(doc_id)
+                texts.append(text + end)
                 held += len(texts[-1]) // 4
                 if held >= SEGMENT_IDS:
                     yield segment(ids, texts, number, before)
