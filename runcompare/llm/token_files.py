@@ -37,20 +37,19 @@ COUNTS = (60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3)
 ESCAPE = 15
 BLOCK = 1 << 16
 SEGMENT_IDS = 1 << 20
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 400_000
 
 
 def pack(ids: np.ndarray) -> np.ndarray:
     """One block of ids (below 2**60) as Simple-8b words; the last word is filled up with zeros."""
     count = len(ids)
     padded = np.concatenate([ids.astype(np.uint64), np.zeros(max(COUNTS), np.uint64)])
-    place = np.arange(count)
     take, selector = np.ones(count, np.int64), np.full(count, ESCAPE)
+    wide = np.zeros(len(padded) + 1, np.int32)
     for number in range(len(COUNTS) - 1, -1, -1):
         many = COUNTS[number]
-        wide = np.flatnonzero(padded[:count] >> np.uint64(60 // many))
-        stop = np.append(wide, count + max(COUNTS))[np.searchsorted(wide, place)]
-        fits = stop - place >= many
+        np.cumsum(padded >= np.uint64(1 << (60 // many)), out=wide[1:])
+        fits = wide[many:many + count] == wide[:count]
         if not fits.any():
             break
         take[fits], selector[fits] = many, number
@@ -86,7 +85,7 @@ def unpack(words: np.ndarray, count: int) -> np.ndarray:
 
 
 class WordIds(dict):
-    """Ids of the stretches between spaces, which byte-level vocabularies encode one by one.
+    """Maps words that follow a space to the ids of both, which byte-level vocabularies encode one by one.
 
     A space right before another character always starts a new word there, and so does a full stop or
     comma after a letter, so the text can be cut at them. Words not met yet are encoded together.
@@ -96,23 +95,30 @@ class WordIds(dict):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_str(definition)
-
-    def _learn(self, words: set[str]) -> None:
-        stopped = {w: w[:-1] for w in words if w[-1:] in (".", ",") and w[-2:-1].isalpha()}
-        plain = list((words - stopped.keys() | set(stopped.values()) | {".", ","}) - self.keys())
-        for word, found in zip(plain, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)):
-            self[word] = array("I", found.ids).tobytes()
+        self.stops = dict(zip(".,", self._encode([".", ","])))
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [array("I", found.ids).tobytes()
+                for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        stopped = {w: w[:-1] for w in words if w[-1:] in self.stops and w[-2:-1].isalpha()}
+        plain = {w for w in words if w not in stopped}
+        plain.update(w for w in stopped.values() if w not in self)
+        plain = list(plain)
+        self.update(zip(plain, self._encode([" " + w for w in plain])))
         for word, start in stopped.items():
-            self[word] = self[start] + self[word[-1]]
+            self[word] = self[start] + self.stops[word[-1]]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit bytes."""
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        words = [re.split(r"(?= \S)", text) if re.search(r"\s\s|^\s|\s$", text) else re.findall(" ?[^ ]+", text)
-                 for text in texts]
-        self._learn(set().union(*words) - self.keys())
-        return [b"".join(map(self.__getitem__, w)) for w in words]
+        words = [text.split(" ") if not re.search(r" \s", text) else
+                 [w[i > 0:] for i, w in enumerate(re.split(r"(?= \S)", text))] for text in texts]
+        starts = self._encode([w.pop(0) for w in words])
+        self._learn([w for w in set().union(*words) if w not in self])
+        return [start + b"".join(map(self.__getitem__, w)) for start, w in zip(starts, words)]
 
 
 @lru_cache(maxsize=1)
