@@ -74,18 +74,21 @@ def _contexts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return packed
 
 
-def _sample(docs: DataFrame, label: str, rows_per_language: int) -> DataFrame:
-    """About so many rows of each language, chosen by a hash of the id."""
-    sizes = docs.groupBy(F.col(label).alias("label")).agg(F.count("*").alias("rows"))
-    share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.col("rows") < F.lit(rows_per_language * 1_000_000)
-    return docs.join(sizes, docs[label] == sizes["label"]).where(share).select("text", "label")
+def _sample(docs: DataFrame, rows_per_language: int) -> DataFrame:
+    """About so many rows of each language, chosen by a hash of the id; one count per language is read first."""
+    sizes = {row["label"]: row["count"] for row in docs.groupBy("label").count().collect()}
+    if not sizes:
+        return docs.select("text", "label")
+    share = F.create_map(*(F.lit(v) for label, rows in sizes.items()
+                           for v in (label, min(1_000_000, rows_per_language * 1_000_000 // rows))))
+    return docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share[F.col("label")]).select("text", "label")
 
 
 def train(docs: DataFrame, label_column: str = "lang", id_column: str = "doc_id",
           text_column: str = "text", rows_per_language: int = ROWS_PER_LANGUAGE) -> ContextModel:
     """Count contexts over the sample in tasks, and turn the counts into code lengths."""
     rows = docs.where(F.col(label_column).isNotNull() & F.col(text_column).isNotNull()).select(
-        F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"), F.col(label_column).alias("lang"))
+        F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"), F.col(label_column).alias("label"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in tx.runs(batches):
@@ -97,7 +100,7 @@ def train(docs: DataFrame, label_column: str = "lang", id_column: str = "doc_id"
                     [pa.array([language] * len(grams), pa.string()), pa.array(grams.astype(np.int64)),
                      pa.array(times)], ["label", "gram", "times"])
 
-    counts = (_sample(rows, "lang", rows_per_language)
+    counts = (_sample(rows, rows_per_language)
               .mapInArrow(count, "label string, gram long, times long")
               .groupBy("label", "gram").agg(F.sum("times").alias("times")).toArrow())
     return build(counts.column("label").to_pylist(), counts.column("gram").to_numpy(),
