@@ -13,6 +13,7 @@ and text columns are read.
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ RUN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 KINDS = {"assign": ASSIGN, "access": ACCESS, "hex": HEX, "random": RUN}
 LEAST_RATIO = 12.0
 SAMPLE_ROWS = 20_000
+BACK_OFF = 10
 
 
 def labelled_samples(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -46,16 +48,25 @@ def labelled_samples(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
 
 def train(samples: DataFrame) -> list[float]:
-    """Log-likelihood ratio of every pair of ASCII characters, random against ordinary, add-one smoothed."""
+    """Log-likelihood ratio of every pair of ASCII characters, random against ordinary.
+
+    Rare pairs lean on how often the second character occurs at all.
+    """
     pairs = (samples.where(F.length("sample") > 1)
              .select("random", F.explode(F.transform(F.sequence(F.lit(1), F.length("sample") - 1),
                                                      lambda i: F.col("sample").substr(i, F.lit(2)))).alias("pair"))
              .where(F.col("pair").rlike(r"^[\x21-\x7E]{2}$")).groupBy("random", "pair").count())
     times = {(row["random"], *map(ord, row["pair"])): row["count"] for row in pairs.collect()}
-    after: dict[tuple[bool, int], int] = {}
-    for (label, first, _), n in times.items():
-        after[label, first] = after.get((label, first), 0) + n
-    chance = lambda label, a, b: (times.get((label, a, b), 0) + 1) / (after.get((label, a), 0) + 66)
+    before, single = Counter(), Counter()
+    for (label, a, b), n in times.items():
+        before[label, a] += n
+        single[label, b] += n
+        single[label] += n
+
+    def chance(label: bool, a: int, b: int) -> float:
+        alone = (single[label, b] + 0.5) / (single[label] + 47)
+        return (times.get((label, a, b), 0) + BACK_OFF * alone) / (before[label, a] + BACK_OFF)
+
     return [round(math.log(chance(True, a, b) / chance(False, a, b)), 3) for a in range(128) for b in range(128)]
 
 
