@@ -25,8 +25,8 @@ def quoted(name: str) -> Column:
 
 
 def clean_metric(c: Column) -> Column:
-    """Metric as a double with NaN read as NULL; infinities stay."""
-    d = c.cast("double")
+    """Metric as a double with NaN and text that is no number read as NULL; infinities stay."""
+    d = c.try_cast("double")
     return F.nanvl(d, F.lit(None).cast("double"))
 
 

@@ -11,6 +11,8 @@ partition; their running sum gives each partition's offset.
 
 from __future__ import annotations
 
+import re
+import tempfile
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,21 +24,20 @@ _LOW_BITS = 33
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    The session's ``spark.checkpoint.dir`` setting (or a folder already set on
-    the SparkContext) wins; when neither is set, a ``_checkpoints`` folder
-    inside the session's warehouse folder is used, which on a cluster is
-    shared storage like the checkpoint folder itself.
+    The folder set on the SparkContext or in ``spark.checkpoint.dir`` is used. Without one, a local
+    session gets a temporary folder; on a cluster that would lie on one machine, so it is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf_dir:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        conf_dir = warehouse.rstrip("/") + "/_checkpoints"
-    sc.setCheckpointDir(conf_dir)
-    return sc.getCheckpointDir() or conf_dir
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="checkpoints-")
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir() or folder
 
 
 def with_positions(df: DataFrame, order: Sequence[Column | str], pos: str = "_pos",

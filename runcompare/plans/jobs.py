@@ -309,7 +309,7 @@ def best_strategy_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     ex = win.select("seg_id", "case_id", F.col("best_algorithm").alias("label"),
                     F.col("best_x").cast("double").alias("f_size"),
                     F.col("best_nnz_per_row").alias("f_density"), "best_run")
-    ex = ex.where((F.col("f_size") > 0) & (F.col("f_density") > 0))
+    ex = ex.where(models.finite_positive(F.col("f_size")) & models.finite_positive(F.col("f_density")))
     return models.strategy_classifier(ex, (F.col("best_run") % 5) == 0)
 
 

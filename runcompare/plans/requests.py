@@ -105,13 +105,13 @@ def request_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _speedup_answers(runs: DataFrame, reqs: DataFrame, segs: DataFrame) -> DataFrame:
     # Requests are parameters (one row per saved request), so they are the broadcast side.
-    r = F.broadcast(reqs.select("request_id", F.col("binding").alias("_bind"), "alg_1", "alg_2"))
+    r = reqs.select("request_id", F.col("binding").alias("_bind"), "alg_1", "alg_2")
     ok = drop_failed(runs)
     a = ok.join(r, (ok.binding == r._bind) & (ok.algo == r.alg_1)).select(
         "request_id", "case_id", "x", "y")
     s = segs.select(F.col("request_id").alias("_r"), "seg_id", F.col("xstart").alias("_xs"),
                     F.col("xend").alias("_xe"))
-    a = a.join(F.broadcast(s), (F.col("request_id") == F.col("_r")) & (F.col("x") >= F.col("_xs"))
+    a = a.join(s, (F.col("request_id") == F.col("_r")) & (F.col("x") >= F.col("_xs"))
                & (F.col("x") < F.col("_xe"))).select("request_id", "case_id", "seg_id", "y")
     b = ok.join(r, (ok.binding == r._bind) & (ok.algo == r.alg_2)).select(
         "request_id", "case_id", "y")
@@ -131,7 +131,7 @@ def _best_answers(runs: DataFrame, reqs: DataFrame, segs: DataFrame) -> DataFram
         "_algo", "_bind", "binding")
     s = segs.select(F.col("request_id").alias("_r"), "seg_id", F.col("xstart").alias("_xs"),
                     F.col("xend").alias("_xe"))
-    kept = kept.join(F.broadcast(s), (F.col("request_id") == F.col("_r")) & (F.col("x") >= F.col("_xs"))
+    kept = kept.join(s, (F.col("request_id") == F.col("_r")) & (F.col("x") >= F.col("_xs"))
                      & (F.col("x") < F.col("_xe"))).drop("_r", "_xs", "_xe")
     scored = kept.where(F.col("y").isNotNull())
     key = F.struct((-F.col("y")).alias("neg_y"), F.col("ord").alias("ord"))
@@ -168,7 +168,7 @@ def bound_for_bindings(table: DataFrame, bindings: list) -> DataFrame:
             F.lit(i).cast("int").alias("binding"),
             quoted(roles.case).cast("string").alias("case_id"),
             quoted(roles.algo).cast("string").alias("algo"),
-            quoted(roles.x).cast("double").alias("x"),
+            quoted(roles.x).try_cast("double").alias("x"),
             clean_metric(quoted(roles.y)).alias("y"),
             (is_failed(quoted(roles.failed)) if roles.failed else F.lit(False)).alias("failed_run"),
             F.struct(quoted("batch_id").alias("batch_id"), quoted("row_no").alias("row_no")).alias("ord")))

@@ -21,7 +21,7 @@ import io
 import re
 import sys
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -39,7 +39,12 @@ NULL_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-n
 # Raw export headers of a runs file and the Spark type each is read as.
 RUN_COLUMNS = (("csr_mtx", "string"), ("strategy", "string"), ("nnz", "long"),
                ("nnz/row", "double"), ("GFLOPS(total_time)", "double"),
-               ("mid calc cost", "double"), ("mid total cost", "double"), ("failed", "long"))
+               ("mid calc cost", "double"), ("mid total cost", "double"), ("failed", "flag"))
+
+# Widest sheet a workbook can hold; a cell reference beyond it is damage.
+_SHEET_COLUMNS = 16_384
+_CHUNK_RECORDS = 10_000
+_LAST_LINE = "end of file"
 
 PARSED_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType()),
@@ -111,10 +116,14 @@ def _csv_rows(content: bytes) -> list[list[str]]:
         text = content.decode("utf-8-sig")
     except UnicodeDecodeError as exc:
         raise Unreadable(f"not valid UTF-8 at byte {exc.start}") from None
+    csv.field_size_limit(sys.maxsize)
     try:
-        rows = [r for r in csv.reader(io.StringIO(text, newline=""), strict=True) if r]
+        rows = [r for r in csv.reader(io.StringIO(f"{text}\n{_LAST_LINE}", newline="")) if r]
     except csv.Error as exc:
         raise Unreadable(f"malformed CSV: {exc}") from None
+    # An open quote swallows the line added at the end.
+    if rows.pop() != [_LAST_LINE]:
+        raise Unreadable("malformed CSV: quote left open")
     return rows
 
 
@@ -129,31 +138,35 @@ def _xlsx_rows(content: bytes) -> list[list[str | None]]:
     if not content:
         raise Unreadable("empty file")
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as zf:
-            names = set(zf.namelist())
-            book = ElementTree.fromstring(zf.read("xl/workbook.xml"))
-            first = book.find(f"{_SHEET_NS}sheets/{_SHEET_NS}sheet")
-            if first is None:
-                raise Unreadable("workbook has no sheet")
-            rel_id = first.get(f"{_REL_NS}id")
-            target = "worksheets/sheet1.xml"
-            if "xl/_rels/workbook.xml.rels" in names:
-                rels = ElementTree.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
-                for rel in rels.iter(f"{_PKG_REL_NS}Relationship"):
-                    if rel.get("Id") == rel_id:
-                        target = rel.get("Target", target)
-            target = target.lstrip("/")
-            sheet_path = target if target.startswith("xl/") else "xl/" + target
-            shared: list[str] = []
-            if "xl/sharedStrings.xml" in names:
-                sst = ElementTree.fromstring(zf.read("xl/sharedStrings.xml"))
-                for si in sst.iter(f"{_SHEET_NS}si"):
-                    shared.append("".join(t.text or "" for t in si.iter(f"{_SHEET_NS}t")))
-            sheet = ElementTree.fromstring(zf.read(sheet_path))
+        return _first_sheet(content)
     except Unreadable:
         raise
-    except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, ValueError) as exc:
+    except Exception as exc:  # damage can surface in any layer: archive, compression, XML, references
         raise Unreadable(f"not a valid workbook: {type(exc).__name__}") from None
+
+
+def _first_sheet(content: bytes) -> list[list[str | None]]:
+    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        names = set(zf.namelist())
+        book = ElementTree.fromstring(zf.read("xl/workbook.xml"))
+        first = book.find(f"{_SHEET_NS}sheets/{_SHEET_NS}sheet")
+        if first is None:
+            raise Unreadable("workbook has no sheet")
+        rel_id = first.get(f"{_REL_NS}id")
+        target = "worksheets/sheet1.xml"
+        if "xl/_rels/workbook.xml.rels" in names:
+            rels = ElementTree.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
+            for rel in rels.iter(f"{_PKG_REL_NS}Relationship"):
+                if rel.get("Id") == rel_id:
+                    target = rel.get("Target", target)
+        target = target.lstrip("/")
+        sheet_path = target if target.startswith("xl/") else "xl/" + target
+        shared: list[str] = []
+        if "xl/sharedStrings.xml" in names:
+            sst = ElementTree.fromstring(zf.read("xl/sharedStrings.xml"))
+            for si in sst.iter(f"{_SHEET_NS}si"):
+                shared.append("".join(t.text or "" for t in si.iter(f"{_SHEET_NS}t")))
+        sheet = ElementTree.fromstring(zf.read(sheet_path))
     rows: dict[int, dict[int, str | None]] = {}
     for row in sheet.iter(f"{_SHEET_NS}row"):
         r_index = int(row.get("r", len(rows) + 1)) - 1
@@ -163,6 +176,8 @@ def _xlsx_rows(content: bytes) -> list[list[str | None]]:
             ref = cell.get("r")
             m = _CELL_REF.match(ref) if ref else None
             col = _col_index(m.group(1)) if m else next_col
+            if col >= _SHEET_COLUMNS:
+                raise Unreadable("not a valid workbook: column out of range")
             next_col = col + 1
             kind = cell.get("t", "n")
             v = cell.find(f"{_SHEET_NS}v")
@@ -205,7 +220,8 @@ def _parse_one(file_id: int, path: str, content: bytes | None) -> list[dict]:
                     values = values[:len(header)]
                 else:
                     raise Unreadable(f"record {i} has more fields than the header")
-            records.append(dict(zip(header, values)))
+            # Of columns with the same name, the first counts.
+            records.append(dict(reversed(list(zip(header, values)))))
     except Unreadable as exc:
         return [dict(file_id=file_id, kind="file", format=fmt, reason=str(exc), header=None,
                      record_no=None, fields=None)]
@@ -217,11 +233,12 @@ def _parse_one(file_id: int, path: str, content: bytes | None) -> list[dict]:
 
 
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names = [f.name for f in PARSED_SCHEMA.fields]
     for pdf in batches:
-        rows: list[dict] = []
         for fid, path, content in zip(pdf["file_id"], pdf["path"], pdf["content"]):
-            rows.extend(_parse_one(int(fid), str(path), content))
-        yield pd.DataFrame(rows, columns=[f.name for f in PARSED_SCHEMA.fields])
+            rows = _parse_one(int(fid), str(path), content)
+            for low in range(0, len(rows), _CHUNK_RECORDS):
+                yield pd.DataFrame(rows[low:low + _CHUNK_RECORDS], columns=names)
 
 
 def parse(files: DataFrame) -> DataFrame:
@@ -254,11 +271,19 @@ def _typed(value: Column, dtype: str) -> Column:
         as_double = v.try_cast("double")
         integral = F.when(as_double == F.floor(as_double), as_double.try_cast("long"))
         return F.coalesce(v.try_cast("long"), integral)
+    if dtype == "flag":
+        word = F.lower(v)
+        return F.when(word == "true", 1.0).when(word == "false", 0.0).otherwise(v.try_cast("double"))
     return v.try_cast(dtype)
 
 
-def runs_from_records(parsed: DataFrame, formats: tuple[str, ...] = ("csv", "xlsx")) -> DataFrame:
-    """Typed runs of readable files: ``file_id, record_no`` and the export columns."""
+def runs_from_records(parsed: DataFrame, formats: tuple[str, ...] = ("csv", "xlsx"),
+                      columns: Sequence[tuple[str, str]] = RUN_COLUMNS) -> DataFrame:
+    """Typed runs of readable files: ``file_id, record_no`` and the named columns.
+
+    ``columns`` pairs a header with ``string``, ``long``, ``double`` or ``flag`` (a number, or true and
+    false as 1 and 0), so files with other headers can be read by naming theirs.
+    """
     rec = parsed.where((F.col("kind") == "record") & F.col("format").isin(list(formats)))
-    cols = [_typed(F.col("fields")[name], dtype).alias(name) for name, dtype in RUN_COLUMNS]
+    cols = [_typed(F.col("fields")[name], dtype).alias(name) for name, dtype in columns]
     return rec.select("file_id", "record_no", *cols)

@@ -134,3 +134,40 @@ def test_round_trip_through_storage(spark, tmp_path):
     assert len(bad) == 1 and bad[0].endswith("notes.txt")
     cat = {r.file_name: r.format for r in rf.catalogue(files).collect()}
     assert cat == {"upload_1.csv": "csv", "upload_2.xlsx": "xlsx", "notes.txt": None}
+
+
+def _decoded(spark, files):
+    rows = [(i, name, datetime(2025, 1, 1), len(c), c) for i, (name, c) in enumerate(files)]
+    table = spark.createDataFrame(rows, FILES_SCHEMA)
+    parsed = rf.parse(table)
+    return (rf.runs_from_records(parsed).orderBy("file_id", "record_no").collect(),
+            {r.file_id for r in rf.quarantine(parsed, table).collect()})
+
+
+def test_failure_flags_keep_booleans_and_fractions(spark):
+    text = "csv_mtx,failed\na,True\nb,0.5\nc,false\nd,2\ne,x\n".encode()
+    book = _workbook([["csr_mtx", "failed"], ["a", True]])
+    runs, bad = _decoded(spark, [("a.csv", text), ("b.xlsx", book)])
+    assert [r.failed for r in runs] == [1.0, 0.5, 0.0, 2.0, None, 1.0] and not bad
+
+
+def test_long_cells_odd_quotes_and_repeated_headers_are_read(spark):
+    long = "x" * 200_000
+    text = f'csr_mtx,nnz,nnz\n{long},1,2\n"m"x,3,4\n'.encode()
+    runs, bad = _decoded(spark, [("a.csv", text)])
+    assert [(r.csr_mtx, r.nnz) for r in runs] == [(long, 1), ("mx", 3)] and not bad
+
+
+def test_damaged_workbooks_never_fail_the_job(spark):
+    """Copies of a small workbook, each damaged on purpose at another place."""
+    book = _workbook([["csr_mtx", "nnz"], ["a", 1], ["inline:b", 2]])
+    damaged = [(f"{i}.xlsx", book[:i] + bytes([book[i] ^ 0xFF]) + book[i + 1:]) for i in range(0, len(book), 7)]
+    _, bad = _decoded(spark, damaged)
+    assert bad
+
+
+def test_columns_can_be_named(spark):
+    parsed = rf.parse(spark.createDataFrame(
+        [(1, "a.csv", datetime(2025, 1, 1), 0, b"matrix,threads\nm,8\n")], FILES_SCHEMA))
+    runs = rf.runs_from_records(parsed, columns=[("matrix", "string"), ("threads", "long")]).collect()
+    assert [(r.matrix, r.threads) for r in runs] == [("m", 8)]
