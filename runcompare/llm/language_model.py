@@ -1,17 +1,18 @@
 """Scoring texts with a smoothed word model and a log-bilinear neural model.
 
-Word counts come from all training texts. The neural model predicts one of the most frequent words, the
-end of the text, or "another word" from the two tokens before it: each position has its own weights, the
-weighted context vectors are added, and their product with a word's vector plus the word's bias gives
-its score. Another word is then drawn by its smoothed count, so the model is a distribution over all
-known words and one unknown word.
-
-Training is noise-contrastive estimation in numpy. Every partition makes one pass over its own texts from
-the same starting point, and the resulting parameters are averaged by token count, so training grows with
-the corpus and needs no shared state. Since the score is a sum over the two positions, the normalising
-constants of all contexts are one product of two matrices, and scoring a token is a few table lookups.
-
-Frequent words, at most ``FREQUENT``, are scored in the tasks from a broadcast table; the others are
+Word counts come from all training texts. The neural model predicts the next word from the two tokens before
+it. Every word that training holds at least ``LEARNED`` times has vectors of its own; rarer ones share those of
+"another word", which is then drawn by its smoothed count, so the model is a distribution over all known words
+and one unknown word. Each position has its own weights, and the weighted vectors of both tokens are added.
+
+The words are the leaves of a binary tree that halves their counts at each node. A word's chance is the product
+of the decisions on the way to it, each the logistic function of the context times the node's vector plus the log
+odds of the counts. So a token costs a few decisions however many words there are, and no table of all pairs of
+words is needed.
+
+Every partition makes one pass of stochastic gradient steps over its own texts from the same starting point.
+Each vector is then averaged by how much the partitions learned about it, so training grows with the corpus and
+needs no shared state. Tasks hold the vectors of all learned words, about 160 bytes a word; the other words are
 joined with the counts, after equal words of a text are merged.
 
 A token is a word of bytes other than white space, A-Z lower-cased; each text has one more token, its
@@ -21,8 +22,8 @@ Without training texts every count is zero. Only the id and text columns are rea
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -32,13 +33,11 @@ from pyspark.sql import functions as F
 from runcompare.llm import text as tx
 from runcompare.operators.ranking import ensure_checkpoint_dir
 
-FREQUENT = 1 << 18
-CLASSES = 1024
+LEARNED = 10
 WIDTH = 16
 BATCH = 4096
-NOISE = 48
-RATE = 0.15
-COMBINERS = 8
+RATE = 0.1
+BLOCK_ROWS = 2048
 _OTHER, _END = 0, 1
 _END_WORD = np.uint64(0x1F3D5B79_2468ACE1)
 _WORDS = tx.word_bytes(tx.SPACES)
@@ -78,169 +77,163 @@ def _word_counts(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("times").alias("times")))
 
 
-def _frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The words above the lowest count that at most ``most`` words reach, sorted by hash."""
-    level = F.floor(F.log2("times") * 8)
-    levels = sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True)
-    total, least = 0, None
-    for row in levels:
-        total += row["count"]
-        if total > most:
-            break
-        least = row["level"]
-    chosen = counts.where(level >= F.lit(least)).toArrow() if least is not None else None
-    if chosen is None:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    words = chosen.column("word").to_numpy().view(np.uint64)
-    order = np.argsort(words)
-    return words[order], chosen.column("times").to_numpy()[order]
-
-
-@dataclass
-class Bilinear:
-    """Parameters of the neural model: vectors of context and predicted words, position weights, biases."""
-
-    context: np.ndarray
-    target: np.ndarray
-    near: np.ndarray
-    far: np.ndarray
-    bias: np.ndarray
-
-    @classmethod
-    def start(cls, times: np.ndarray) -> Bilinear:
-        """Small random vectors; the biases are the log shares of the classes."""
-        random = np.random.default_rng(5)
-        shares = (times + 1) / (times + 1).sum()
-        vectors = random.normal(0, 0.1, (2, len(times), WIDTH)).astype(np.float32)
-        return cls(vectors[0], vectors[1], np.full(WIDTH, 1, np.float32), np.full(WIDTH, 0.5, np.float32),
-                   np.log(shares).astype(np.float32))
-
-    def parts(self) -> list[np.ndarray]:
-        return [self.context, self.target, self.near, self.far, self.bias]
-
-    def flat(self) -> np.ndarray:
-        return np.concatenate([p.ravel() for p in self.parts()])
+class Vocabulary:
+    """The learned words with their counts; slot 0 is any other word, slot 1 the end, then by falling count."""
+
+    def __init__(self, words: np.ndarray, times: np.ndarray, tokens: int) -> None:
+        inner = words != _END_WORD
+        ranked = np.lexsort((words[inner], -times[inner]))
+        self.slot_times = np.concatenate([[tokens - times.sum(), times[~inner].sum()], times[inner][ranked]])
+        named = np.concatenate([[_END_WORD], words[inner][ranked]])
+        order = np.argsort(named)
+        self.words, self.slots = named[order], (order + 1).astype(np.int32)
+
+    def look_up(self, tokens: np.ndarray) -> np.ndarray:
+        """Slot of each token."""
+        at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
+        return np.where(self.words[at] == tokens, self.slots[at], _OTHER)
 
-    def filled(self, values: np.ndarray) -> Bilinear:
-        ends = np.cumsum([p.size for p in self.parts()])
-        return Bilinear(*(v.reshape(p.shape).astype(np.float32)
-                          for v, p in zip(np.split(values, ends[:-1]), self.parts())))
 
-    def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Scores by the token before, by the one before that, and the log normaliser of each pair."""
-        near = (self.context * self.near) @ self.target.T + self.bias
-        far = (self.context * self.far) @ self.target.T
-        tops = near.max(1, keepdims=True), far.max(1, keepdims=True)
-        total = np.exp(near - tops[0]).astype(np.float64) @ np.exp(far - tops[1]).astype(np.float64).T
-        return near, far, (np.log(total) + tops[0] + tops[1].T).astype(np.float32)
+class Bilinear:
+    """The tree over the slots and the vectors of contexts, nodes and the two positions, in one table.
 
+    A node is named by the first slot on its upper side; ``child[side, node]`` is the next node, 0 at a word.
+    """
 
-def _summed(slots: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    return np.stack([np.bincount(slots, column, size) for column in values.T], 1).astype(np.float32)
+    def __init__(self, times: np.ndarray) -> None:
+        size = len(times)
+        below = np.concatenate([[0.0], np.cumsum(times + 1.0)])
+        self.child, self.odds = np.zeros((2, size), np.int32), np.zeros(size, np.float32)
+        low, high, parent, side = np.array([0]), np.array([size]), np.array([0]), np.array([0])
+        while len(low):
+            node = np.clip(np.searchsorted(below, (below[low] + below[high]) / 2), low + 1, high - 1)
+            self.child[side, parent] = node
+            self.odds[node] = np.log((below[high] - below[node]) / (below[node] - below[low]))
+            low, high = np.concatenate([low, node]), np.concatenate([node, high])
+            parent, side = np.tile(node, 2), np.repeat([0, 1], len(node))
+            open_ = high - low > 1
+            low, high, parent, side = low[open_], high[open_], parent[open_], side[open_]
+        self.size = size
+        self.values = np.zeros((2 * size + 2, WIDTH), np.float32)
+        self.values[:size] = np.random.default_rng(5).normal(0, 0.3, (size, WIDTH))
+        self.values[-2:] = [[1.0], [0.5]]
+
+    def walk(self, guess: np.ndarray, word: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Level by level: rows not yet at their word, their nodes, whether they go up, and the score for up."""
+        rows = np.arange(len(word))
+        node = np.full(len(word), self.child[0, 0])
+        while len(rows):
+            up = word[rows] >= node
+            score = np.einsum("ij,ij->i", guess[rows], self.values[self.size + node]) + self.odds[node]
+            yield rows, node, up, score
+            node = self.child[up.astype(np.int8), node]
+            more = np.flatnonzero(node)
+            rows, node = rows[more], node[more]
+
+    def chances(self, far: np.ndarray, near: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Natural log of each word's chance after its two tokens."""
+        result = np.zeros(len(word), np.float32)
+        order = np.argsort(word)
+        for low in range(0, len(word), 4 * BATCH):
+            part = order[low:low + 4 * BATCH]
+            guess = self.values[near[part]] * self.values[-2] + self.values[far[part]] * self.values[-1]
+            total = np.zeros(len(part), np.float32)
+            for rows, _, up, score in self.walk(guess, word[part]):
+                against = np.where(up, -score, score)
+                total[rows] -= np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
+            result[part] = total
+        return result
 
 
 class Trainer:
-    """Noise-contrastive estimation with one set of noise words per batch and Adagrad steps."""
+    """Gradient steps on the likelihood, each vector with its own Adagrad rate."""
 
     def __init__(self, model: Bilinear) -> None:
-        self.model = model.filled(model.flat())
-        self.noise = np.exp(model.bias.astype(np.float64))
-        self.noise /= self.noise.sum()
-        self.log_noise = np.log(self.noise * NOISE).astype(np.float32)
-        self.seen = [np.full(p.shape, 1e-2, np.float32) for p in model.parts()]
+        self.model = copy.copy(model)
+        self.model.values = model.values.copy()
+        self.seen = np.zeros(len(model.values), np.float32)
         self.random = np.random.default_rng(6)
 
-    def step(self, far: np.ndarray, near: np.ndarray, word: np.ndarray) -> None:
-        m, size = self.model, len(self.noise)
-        drawn = self.random.choice(size, NOISE, p=self.noise)
-        a, b = m.context[near], m.context[far]
-        guess = a * m.near + b * m.far
-        target, against = m.target[word], m.target[drawn]
-        right = 1 / (1 + np.exp((guess * target).sum(1) + m.bias[word] - self.log_noise[word]))
-        wrong = 1 / (1 + np.exp(-(guess @ against.T + m.bias[drawn] - self.log_noise[drawn])))
-        pull = right[:, None] * target - wrong @ against
-        up_target = _summed(word, right[:, None] * guess, size)
-        np.add.at(up_target, drawn, -(wrong.T @ guess))
-        up_bias = np.bincount(word, right, size) - np.bincount(drawn, wrong.sum(0), size)
-        up_context = _summed(np.concatenate([near, far]), np.concatenate([pull * m.near, pull * m.far]), size)
-        ups = [up_context, up_target, (pull * a).sum(0), (pull * b).sum(0), up_bias.astype(np.float32)]
-        for part, seen, up in zip(m.parts(), self.seen, ups):
-            up /= len(word) ** 0.5
-            seen += up * up
-            part += RATE * up / np.sqrt(seen)
-
-
-@dataclass
-class Vocabulary:
-    """Frequent words with their counts, and the class of each in the neural model."""
-
-    words: np.ndarray
-    times: np.ndarray
-    classes: np.ndarray
-
-    @classmethod
-    def of(cls, words: np.ndarray, times: np.ndarray) -> Vocabulary:
-        classes = np.full(len(words), _OTHER)
-        ranked = np.lexsort((words, -times))
-        ranked = ranked[words[ranked] != _END_WORD][:CLASSES - 2]
-        classes[ranked] = np.arange(2, 2 + len(ranked))
-        classes[words == _END_WORD] = _END
-        return cls(words, times, classes)
-
-    def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Count (0 if not frequent) and class of each token."""
-        if not len(self.words):
-            return np.zeros(len(tokens), np.int64), np.where(tokens == _END_WORD, _END, _OTHER)
-        at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        found = self.words[at] == tokens
-        return np.where(found, self.times[at], 0), np.where(
-            tokens == _END_WORD, _END, np.where(found, self.classes[at], _OTHER))
+    def _move(self, rows: np.ndarray, ups: np.ndarray) -> None:
+        self.seen[rows] += np.einsum("ij,ij->i", ups, ups) / WIDTH
+        self.model.values[rows] += RATE * ups / np.sqrt(self.seen[rows] + 1e-2)[:, None]
 
+    def _move_sorted(self, rows: np.ndarray, ups: np.ndarray) -> None:
+        heads = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
+        self._move(rows[heads], np.add.reduceat(ups, heads, axis=0))
 
-def _before(classes: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Classes two and one tokens earlier; before its start a text has ends."""
-    near = np.concatenate([[_END], classes[:-1]])
+    def step(self, far: np.ndarray, near: np.ndarray, word: np.ndarray) -> None:
+        # In the order of the words, rows at the same node are neighbours on every level.
+        order = np.argsort(word)
+        far, near, word = far[order], near[order], word[order]
+        m = self.model
+        by_near, by_far = m.values[-2].copy(), m.values[-1].copy()
+        a, b = m.values[near], m.values[far]
+        guess, pull = a * by_near + b * by_far, np.zeros((len(word), WIDTH), np.float32)
+        for rows, node, up, score in m.walk(guess, word):
+            error = (up - 1 / (1 + np.exp(-score)))[:, None].astype(np.float32)
+            pull[rows] += error * m.values[m.size + node]
+            self._move_sorted(m.size + node, error * guess[rows])
+        slots = np.concatenate([near, far])
+        order = np.argsort(slots)
+        self._move_sorted(slots[order], np.concatenate([pull * by_near, pull * by_far])[order])
+        self._move(np.array([-2, -1]), np.stack([(pull * a).sum(0), (pull * b).sum(0)]))
+
+
+def _before(slots: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Slots two and one tokens earlier; before its start a text has ends."""
+    near = np.concatenate([[_END], slots[:-1]])
     far = np.concatenate([[_END], near[:-1]])
     far[firsts[:-1]] = _END
     return far, near
 
 
 def _fit(docs: DataFrame, vocabulary: Vocabulary, start: Bilinear) -> Bilinear:
-    """Average of the models that the partitions reach, weighted by their tokens."""
+    """Average of the vectors that the partitions reach, each weighted by its gradients there."""
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, start))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, first = shared.value
-        trainer, total = Trainer(first), 0
+        trainer = Trainer(first)
         for run in tx.runs(batches):
             tokens, firsts = _tokens(run)
-            word = known.look_up(tokens)[1]
+            word = known.look_up(tokens)
             far, near = _before(word, firsts)
             mix = trainer.random.permutation(len(word))
             for low in range(0, len(word), BATCH):
                 rows = mix[low:low + BATCH]
                 trainer.step(far[rows], near[rows], word[rows])
-            total += len(word)
-        if total:
-            yield row(total, trainer.model.flat().astype(np.float64) * total)
+        moved = np.flatnonzero(trainer.seen)
+        for rows in np.split(moved, np.flatnonzero(np.diff(moved // BLOCK_ROWS)) + 1):
+            if len(rows):
+                weight = trainer.seen[rows, None]
+                yield record(rows[0] // BLOCK_ROWS, rows % BLOCK_ROWS,
+                             np.hstack([weight, weight * trainer.model.values[rows]]))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, values = 0, 0.0
+        sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for weight, part in zip(batch.column("tokens"), batch.column("values")):
-                total += weight.as_py()
-                values = values + np.frombuffer(part.as_buffer(), np.float64)
-        if total:
-            yield row(total, values)
-
-    def row(total: int, values: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([total]), pa.array([values.tobytes()])], ["tokens", "values"])
-
-    schema = "tokens long, values binary"
-    parts = docs.select("text").mapInArrow(learn, schema).repartition(COMBINERS).mapInArrow(add, schema).collect()
-    if not parts:
-        return start
-    return start.filled(sum(np.frombuffer(p["values"]) for p in parts) / sum(p["tokens"] for p in parts))
+            for block, rows, values in zip(*(batch.column(c) for c in ("block", "rows", "vectors"))):
+                total = sums.setdefault(block.as_py(), np.zeros((BLOCK_ROWS, WIDTH + 1), np.float32))
+                total[np.frombuffer(rows.as_buffer(), np.int16)] += np.frombuffer(
+                    values.as_buffer(), np.float32).reshape(-1, WIDTH + 1)
+        for block, total in sums.items():
+            rows = np.flatnonzero(total[:, 0])
+            yield record(block, rows, total[rows])
+
+    def record(block: int, rows: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array([int(block)]), pa.array([rows.astype(np.int16).tobytes()]),
+             pa.array([values.astype(np.float32).tobytes()])], ["block", "rows", "vectors"])
+
+    schema = "block long, rows binary, vectors binary"
+    model = copy.copy(start)
+    model.values = start.values.copy()
+    for part in docs.select("text").mapInArrow(learn, schema).repartition("block").mapInArrow(add, schema).collect():
+        values = np.frombuffer(part["vectors"], np.float32).reshape(-1, WIDTH + 1)
+        rows = np.frombuffer(part["rows"], np.int16) + np.int64(part["block"] * BLOCK_ROWS)
+        model.values[rows] = values[:, 1:] / values[:, :1]
+    return model
 
 
 def score(docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -254,30 +247,29 @@ def score(docs: DataFrame, training: Column, id_column: str = "doc_id", text_col
     learned = docs.where(training).select(F.col(text_column).alias("text"))
     counts = _word_counts(learned).checkpoint()
     sums = counts.agg(F.coalesce(F.sum("times"), F.lit(0)).alias("tokens"), F.count("*").alias("kinds")).first()
-    vocabulary = Vocabulary.of(*_frequent(counts, FREQUENT))
-    size = int(vocabulary.classes.max(initial=_END)) + 1
-    times = np.bincount(vocabulary.classes, vocabulary.times, size)
-    named = vocabulary.classes != _OTHER
-    times[_OTHER] = sums["tokens"] - vocabulary.times[named].sum()
-    model = _fit(learned, vocabulary, Bilinear.start(times))
+    chosen = counts.where((F.col("times") >= LEARNED) | (F.col("word") == int(_END_WORD.view(np.int64)))).toArrow()
+    vocabulary = Vocabulary(chosen.column("word").to_numpy().view(np.uint64), chosen.column("times").to_numpy(),
+                            sums["tokens"])
+    model = _fit(learned, vocabulary, Bilinear(vocabulary.slot_times))
     whole = sums["tokens"] + 0.5 * (sums["kinds"] + 1)
-    rest = whole - (vocabulary.times[named] + 0.5).sum()
-    shared = spark.sparkContext.broadcast((vocabulary, model.tables()))
+    # Half a count is always left for the unknown word.
+    rest = max(whole - (vocabulary.slot_times[1:] + 0.5).sum(), 0.5)
+    shared = spark.sparkContext.broadcast((vocabulary, model))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, (by_near, by_far, norm) = shared.value
+        known, fitted = shared.value
         for run in tx.runs(batches):
             tokens, firsts = _tokens(run)
-            count, word = known.look_up(tokens)
+            word = known.look_up(tokens)
             far, near = _before(word, firsts)
-            chance = (by_near[near, word] + by_far[far, word] - norm[near, far]) / np.log(10)
-            logs = np.log10(count + 0.5)
-            other, frequent = word == _OTHER, count > 0
+            chance = fitted.chances(far, near, word) / np.log(10)
+            other = word == _OTHER
+            count = np.where(other, 0, known.slot_times[word])
             ids = run.column("doc_id").to_numpy()
             each = [np.add.reduceat(v.astype(np.float64), firsts[:-1]) for v in (
-                frequent, np.where(frequent, logs, 0), chance + np.where(frequent & other, logs, 0), other)]
-            text = np.repeat(np.arange(len(ids)), np.diff(firsts))[~frequent]
-            rare = tokens[~frequent]
+                count > 0, np.where(other, 0, np.log10(count + 0.5)), chance, other)]
+            text = np.repeat(np.arange(len(ids)), np.diff(firsts))[other]
+            rare = tokens[other]
             order = np.lexsort((rare, text))
             rare, text = rare[order], text[order]
             new = np.ones(len(rare), bool)

@@ -167,6 +167,25 @@ def test_scores(spark, docs, empty):
     assert language_model.score(empty, F.lit(True)).count() == 0
 
 
+def test_every_repeated_word_is_learned(spark):
+    # Made-up words: 1,500 pairs, all equally frequent, whose second word always follows the first.
+    pairs = [(f"first{i}", f"second{i}") for i in range(1500)]
+    texts = [" ".join(pair) for pair in pairs] * 40
+    tried = [" ".join(pair) for pair in pairs] + [f"{a} {pairs[i - 700][1]}" for i, (a, _) in enumerate(pairs)]
+    table = spark.createDataFrame(list(enumerate(texts + tried)), "doc_id long, text string").coalesce(1)
+    got = by_id(language_model.score(table, F.col("doc_id") < len(texts)))
+    fitting, swapped = (np.array([got[len(texts) + half * 1500 + i].score for i in range(1500)]) for half in (0, 1))
+    assert (fitting > swapped).mean() > 0.8
+
+
+def test_word_chances_sum_to_one():
+    model = language_model.Bilinear(np.array([5, 900, 400, 30, 30, 10, 10]))
+    model.values[:] = np.random.default_rng(1).normal(0, 1, model.values.shape)
+    for far, near in ((0, 1), (3, 6)):
+        chances = model.chances(np.full(7, far), np.full(7, near), np.arange(7))
+        assert np.exp(chances).sum() == pytest.approx(1, abs=1e-5)
+
+
 def test_secrets_and_personal_data(spark, docs, empty):
     model = secret_scan.train(secret_scan.labelled_samples(docs))
     got = by_id(secret_scan.scan(docs, model))
