@@ -201,6 +201,15 @@ def test_secrets_and_personal_data(spark, docs, empty):
     assert secret_scan.scan(empty, model).count() == personal_data.scan(empty).count() == 0
 
 
+def test_account_numbers_end_by_country(spark):
+    # Published sample numbers in made-up sentences.
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    texts = [f"{german} BIC COBADEFFXXX", f"{british} Thanks", f"{german} {british}", f"{german} 17 May", f"{german}5"]
+    got = by_id(personal_data.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    found = [[s.match for s in got[i].spans if s.kind == "iban"] for i in range(len(texts))]
+    assert found == [[german], [british], [german, british], [german], []]
+
+
 def test_random_strings_are_told_from_identifiers(spark):
     chance = random.Random(5)
     signs = "ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz23456789"
