@@ -52,18 +52,18 @@ def unreadable_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed runs of every readable CSV file."""
-    return rf.runs_from_records(rf.parse(files_table(spark, tables_dir)), ("csv",))
+    """Typed runs of every readable CSV file, further columns in a map."""
+    return rf.runs_from_records(rf.parse(files_table(spark, tables_dir)), ("csv",), others="other_fields")
 
 
 def xlsx_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed runs of every readable workbook."""
-    return rf.runs_from_records(rf.parse(files_table(spark, tables_dir)), ("xlsx",))
+    """Typed runs of every readable workbook, further columns in a map."""
+    return rf.runs_from_records(rf.parse(files_table(spark, tables_dir)), ("xlsx",), others="other_fields")
 
 
 def mixed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed runs of every readable file, the reader chosen by extension."""
-    return rf.runs_from_records(rf.parse(files_table(spark, tables_dir)))
+    """Typed runs of every readable file, the reader chosen by extension, further columns in a map."""
+    return rf.runs_from_records(rf.parse(files_table(spark, tables_dir)), others="other_fields")
 
 
 def landed_head_to_head_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -278,12 +278,17 @@ def _typed(value: Column, dtype: str) -> Column:
 
 
 def runs_from_records(parsed: DataFrame, formats: tuple[str, ...] = ("csv", "xlsx"),
-                      columns: Sequence[tuple[str, str]] = RUN_COLUMNS) -> DataFrame:
+                      columns: Sequence[tuple[str, str]] = RUN_COLUMNS, others: str | None = None) -> DataFrame:
     """Typed runs of readable files: ``file_id, record_no`` and the named columns.
 
     ``columns`` pairs a header with ``string``, ``long``, ``double`` or ``flag`` (a number, or true and
-    false as 1 and 0), so files with other headers can be read by naming theirs.
+    false as 1 and 0), so files with other headers can be read by naming theirs. ``others`` names a map
+    column for the fields under all remaining headers, as strings.
     """
     rec = parsed.where((F.col("kind") == "record") & F.col("format").isin(list(formats)))
     cols = [_typed(F.col("fields")[name], dtype).alias(name) for name, dtype in columns]
+    if others:
+        named = [name for name, _ in columns]
+        rest = F.map_filter("fields", lambda name, _: ~name.isin(named))
+        cols.append(F.transform_values(rest, lambda _, value: _typed(value, "string")).alias(others))
     return rec.select("file_id", "record_no", *cols)

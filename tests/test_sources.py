@@ -9,6 +9,7 @@ from datetime import datetime
 
 import pytest
 
+from runcompare.plans import landed
 from runcompare.sources import result_files as rf
 
 HEADER = "csr_mtx,strategy,nnz,nnz/row,GFLOPS(total_time),mid calc cost,mid total cost,failed"
@@ -171,3 +172,12 @@ def test_columns_can_be_named(spark):
         [(1, "a.csv", datetime(2025, 1, 1), 0, b"matrix,threads\nm,8\n")], FILES_SCHEMA))
     runs = rf.runs_from_records(parsed, columns=[("matrix", "string"), ("threads", "long")]).collect()
     assert [(r.matrix, r.threads) for r in runs] == [("m", 8)]
+
+
+def test_scans_keep_further_columns(spark, tmp_path):
+    content = b"csr_mtx,strategy,threads,note\nm1,a,8,NA\n"
+    files = spark.createDataFrame([(1, "/in/a.csv", content)], "file_id long, path string, content binary")
+    files.write.parquet(str(tmp_path / "result_files.parquet"))
+    for scan in (landed.csv_scan, landed.mixed_scan):
+        run = scan(spark, str(tmp_path)).first()
+        assert (run.csr_mtx, run.other_fields) == ("m1", {"threads": "8", "note": None})
