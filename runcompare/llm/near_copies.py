@@ -6,8 +6,8 @@ orders, directly or over others. As many bands are taken as leave a pair right a
 with a chance of at most one in a billion, so the product is over a few similar documents instead of
 all of them. Inside a family each row of the product gives the overlap counts with all other documents,
 and pairs below the bounds that follow from the set sizes are dropped. A large family is cut into parts
-of bounded size, each pair of parts being one task, and a task returns only the links that join
-something new, never all pairs of a group.
+of bounded size, each pair of parts being one task, and a task returns the number of links of each
+document and only those links that join something new, never all pairs of a group.
 
 Documents with equal sets are one representative throughout.
 """
@@ -82,12 +82,12 @@ def _merged(names: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray
             np.concatenate([sets[first], pairs[:, 0], pairs[:, 1]]))
 
 
-def links_in_block(grams: np.ndarray, firsts: np.ndarray, side: np.ndarray,
-                   threshold: Fraction) -> list[tuple[int, int]]:
-    """Links between rows of one block pair that join something not yet joined.
+def links_in_block(grams: np.ndarray, firsts: np.ndarray, side: np.ndarray, across: bool, copies: np.ndarray,
+                   threshold: Fraction) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Links between rows of one block pair that join something not yet joined, and each row's linked documents.
 
-    ``side`` holds 0 for rows of the first block and 1 for those of the second; when both occur only
-    links across are sought. Each row of the sparse product is one count over the posting lists of the
+    ``side`` holds 0 for rows of the first block and 1 for those of the second; with ``across`` only
+    links between the two are sought. A row stands for ``copies`` documents. Each row of the sparse product is one count over the posting lists of the
     row's n-grams.
     """
     sizes = np.diff(firsts)
@@ -100,9 +100,8 @@ def links_in_block(grams: np.ndarray, firsts: np.ndarray, side: np.ndarray,
     column = np.empty(len(grams), np.int64)
     column[order] = np.cumsum(new) - 1
     shared = np.diff(heads) > 1
-    across = side.min() != side.max()
     up, down = threshold.numerator, threshold.denominator
-    label, found = np.arange(count), []
+    label, found, links = np.arange(count), [], np.zeros(count, np.int64)
     for i in range(count):
         if across and side[i]:
             continue
@@ -114,22 +113,24 @@ def links_in_block(grams: np.ndarray, firsts: np.ndarray, side: np.ndarray,
                               minlength=count)
         linked = down * overlap >= up * (sizes[i] + sizes - overlap)
         linked &= (side != side[i]) if across else (np.arange(count) > i)
+        links[i] += copies[linked].sum()
+        links[linked] += copies[i]
         linked &= label != label[i]
         for j in np.flatnonzero(linked):
             if label[j] != label[i]:
                 found.append((i, int(j)))
                 label[label == label[j]] = label[i]
-    return found
+    return found, links
 
 
 def near_copies(docs: DataFrame, width: int = 5, threshold: float | Fraction = Fraction(4, 5),
                 id_column: str = "doc_id", text_column: str = "text",
                 block_grams: int = BLOCK_GRAMS) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
+    """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     ``n_shingles`` counts the distinct runs of ``width`` words, A-Z lower-cased; a shorter text is one
     run. Two documents are linked when intersection / union >= ``threshold``; ``component_id`` is the
-    smallest id reachable over links, the document's own included. Null, empty and blank texts have
+    smallest id reachable over links, the document's own included; ``n_links`` counts the documents linked directly. Null, empty and blank texts have
     no shingles and are linked with nothing. Equal texts are linked. Other columns are not read.
     """
     spark = docs.sparkSession
@@ -154,7 +155,8 @@ def near_copies(docs: DataFrame, width: int = 5, threshold: float | Fraction = F
 
     described = rows.mapInArrow(describe, "doc_id long, n_shingles long, set_id long").checkpoint()
     sets = (described.where("n_shingles > 0").groupBy("set_id")
-            .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles")))
+            .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"),
+                 F.count("*").alias("copies")))
     same_band = Window.partitionBy("band").orderBy("set_id")
     family = components(
         rows.select("text").mapInArrow(minima, "band long, set_id long")
@@ -165,25 +167,32 @@ def near_copies(docs: DataFrame, width: int = 5, threshold: float | Fraction = F
     own = F.pmod(F.xxhash64("first_id"), F.col("blocks")).cast("int")
     dealt = (members.join(blocks, "family").withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("first_id", "family", F.least("own", "other").alias("low"),
+             .select("first_id", "family", "copies", F.least("own", "other").alias("low"),
                      F.greatest("own", "other").alias("high"),
                      (F.col("own") > F.col("other")).cast("int").alias("side")))
 
     def product(table: pa.Table) -> pa.Table:
-        ids, side = (table.column(c).to_numpy() for c in ("first_id", "side"))
-        found: list[tuple[int, int]] = []
+        ids, side, copies, low, high = (
+            table.column(c).to_numpy() for c in ("first_id", "side", "copies", "low", "high"))
         sets_of = [_sets(run, width) for run in tx.runs(table.combine_chunks().to_batches())]
         grams = np.concatenate([g for g, _ in sets_of])
         firsts = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(f) for _, f in sets_of]))])
-        found = links_in_block(grams, firsts, side, threshold)
+        found, links = links_in_block(grams, firsts, side, low[0] != high[0], copies, threshold)
         a, b = (np.array([ids[pair[k]] for pair in found], np.int64) for k in (0, 1))
-        return pa.table({"a": a, "b": b})
+        # A row without a partner holds the number of links.
+        counted = np.flatnonzero(links)
+        return pa.table({"a": np.concatenate([a, ids[counted]]),
+                         "b": pa.array(b.tolist() + [None] * len(counted), pa.int64()),
+                         "n_links": np.concatenate([np.zeros(len(a), np.int64), links[counted]])})
 
     links = (rows.join(dealt, rows.doc_id == dealt.first_id).drop("doc_id")
-             .groupBy("family", "low", "high").applyInArrow(product, "a long, b long"))
-    linked = components(links).select(F.col("node").alias("first_id"), "component")
-    named = sets.select("set_id", "first_id").join(linked, "first_id", "left").select(
-        "set_id", F.coalesce("component", "first_id").alias("component"))
+             .groupBy("family", "low", "high").applyInArrow(product, "a long, b long, n_links long").checkpoint())
+    counts = links.where("b is null").groupBy(F.col("a").alias("first_id")).agg(F.sum("n_links").alias("others"))
+    linked = components(links.where("b is not null")).select(F.col("node").alias("first_id"), "component")
+    named = sets.join(linked, "first_id", "left").join(counts, "first_id", "left").select(
+        "set_id", F.coalesce("component", "first_id").alias("component"),
+        (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"))
     return described.join(named, "set_id", "left").select(
         "doc_id", "n_shingles",
-        F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"))
+        F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"),
+        F.when(F.col("n_shingles") > 0, F.col("n_links")).otherwise(0).alias("n_links"))

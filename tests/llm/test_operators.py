@@ -79,7 +79,7 @@ def test_near_copies_match_all_pairs(spark, docs, empty):
             words[chance.randrange(60)] = f"new{chance.randrange(40)}"
         texts.append(" ".join(words))
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    sets, root = _sets(texts, 4), list(range(len(texts)))
+    sets, root, links = _sets(texts, 4), list(range(len(texts))), [0] * len(texts)
 
     def find(i):
         while root[i] != i:
@@ -88,12 +88,14 @@ def test_near_copies_match_all_pairs(spark, docs, empty):
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
             if a and b and 100 * len(a & b) >= 85 * len(a | b):
+                links[i] += 1
+                links[j] += 1
                 low, high = sorted((find(i), find(j)))
                 root[high] = low
     for block in (near_copies.BLOCK_GRAMS, 500):
         got = by_id(near_copies.near_copies(table, 4, Fraction(85, 100), block_grams=block))
-        assert [(got[i].n_shingles, got[i].component_id) for i in range(len(texts))] == [
-            (len(s), find(i)) for i, s in enumerate(sets)]
+        assert [(got[i].n_shingles, got[i].component_id, got[i].n_links) for i in range(len(texts))] == [
+            (len(s), find(i), links[i]) for i, s in enumerate(sets)]
     assert near_copies.near_copies(empty).count() == 0
 
 
