@@ -1,9 +1,12 @@
 """Tokens per document in flat token files that have no index.
 
 The files are one stream in path order: ids of fixed width, each document closed by an end-of-document
-id. A task searches its files block by block for that id. A document may run over the end of a file, so
-each file is summed up in one row (ids, documents closed, ids after the last end), and a prefix scan over
-those rows gives every file the number and the place of the documents before it and the ids still open.
+id. Spark's text source cuts large files into ranges, and a task reads only its own. Its line separator is a
+byte that the end id has at most at its end, so no cut falls inside an end id. Where a range starts in the
+stream is known only from the lengths of all ranges before it; the places that hold the end id's bytes are
+therefore noted first, and those between two ids are dropped afterwards. Documents run over the ends of
+files and ranges: the stream is summed up in pieces of equal size, and a prefix scan over those sums gives
+every piece the number of documents before it and the place of the last end.
 
 Documents without ids count 0. Ids after the last end of the stream are one more document. Bytes that do
 not fill an id at the end of a file are an error. An empty folder or empty files give no rows.
@@ -15,64 +18,87 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 4 << 20
+from runcompare.operators.ranking import ensure_checkpoint_dir
 
+PIECE_IDS = 1 << 20
 
-def ends_of(content: memoryview | bytes, separator: int, dtype: str) -> np.ndarray:
-    """Places of the separator in one file's ids."""
-    ids = np.frombuffer(content, dtype)
-    size = BLOCK_BYTES // ids.itemsize
-    found = [np.flatnonzero(ids[low:low + size] == separator) + low for low in range(0, len(ids), size)]
-    return np.concatenate(found) if found else np.zeros(0, np.int64)
 
+def cut_byte(end: bytes) -> int:
+    """A byte after which a stream can be cut without cutting ``end``; the last byte of ``end`` if possible."""
+    return next(b for b in (end[-1], *range(1, 128)) if b < 128 and b not in end[:-1])
 
-def count_tokens(files: DataFrame, separator: int, dtype: str = "<u2") -> DataFrame:
-    """``document`` (number in the stream), ``start`` (ids before it) and ``n_tokens``, ends not counted.
 
-    ``files`` has the columns ``path`` and ``content`` of Spark's ``binaryFile`` source.
-    """
-    contents = files.select("path", "content")
-    width = np.dtype(dtype).itemsize
+def places_of(content: bytes, end: bytes) -> np.ndarray:
+    """All places of the bytes ``end``, overlapping ones too."""
+    data = np.frombuffer(content, np.uint8)
+    count = max(len(data) - len(end) + 1, 0)
+    found = np.flatnonzero(data[:count] == end[0])
+    for i in range(1, len(end)):
+        found = found[data[found + i] == end[i]]
+    return found
 
-    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def count_tokens(spark: SparkSession, folder: str, separator: int, dtype: str = "<u2",
+                 piece_ids: int = PIECE_IDS) -> DataFrame:
+    """``document`` (number in the stream), ``start`` (ids before it) and ``n_tokens``, ends not counted."""
+    ensure_checkpoint_dir(spark)
+    end = np.array([separator], dtype).tobytes()
+    width, cut = len(end), bytes([cut_byte(end)])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, read = None, 0
         for batch in batches:
-            for path, content in zip(batch.column("path"), batch.column("content")):
-                data = content.as_buffer()
-                ends = ends_of(data, separator, dtype)
-                last = int(ends[-1]) + 1 if len(ends) else None
+            path, low = batch.column("path"), batch.column("low").to_numpy()
+            named = batch.column("range").to_numpy()
+            heads = np.flatnonzero(np.concatenate([[True], named[1:] != named[:-1]])) if len(named) else []
+            for first, last in zip(heads, [*heads[1:], len(named)]):
+                if named[first] != current:
+                    current, read = named[first], 0
+                size = batch.column("size")[int(first)].as_py()
+                if size % width:
+                    raise ValueError(f"{path[int(first)]}: {size} bytes are not whole ids of {width} bytes")
+                content = cut.join(batch.column("value").slice(first, last - first).to_pylist()) + cut
+                at = places_of(content, end) + read
+                read += len(content)
+                count = len(at) + 1
+                # The last row of each part holds its length instead of a place.
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([path.as_py()]), pa.array([data.size // width]), pa.array([len(ends)]),
-                     pa.array([last], pa.int64())], ["path", "ids", "closed", "last"])
+                    [pa.array([path[int(first)].as_py()] * count), pa.array(np.full(count, low[first])),
+                     pa.array([size] * count), pa.array([*at.tolist(), None], pa.int64()),
+                     pa.array([0] * len(at) + [len(content)])], ["path", "low", "size", "at", "length"])
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(batch.column("path"), batch.column("content")):
-                ends = ends_of(content.as_buffer(), separator, dtype)
-                starts = np.concatenate([[0], ends[:-1] + 1])[:len(ends)]
-                for low in range(0, len(ends), 100_000):
-                    part = slice(low, low + 100_000)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([path.as_py()] * len(ends[part])), pa.array(np.arange(len(ends))[part]),
-                         pa.array(starts[part]), pa.array((ends - starts)[part])],
-                        ["path", "number", "start", "n_tokens"])
-
-    sums = contents.mapInArrow(sum_up, "path string, ids long, closed long, last long")
-    # One row per file.
-    earlier = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
-    placed = sums.select("*", F.coalesce(F.sum("ids").over(earlier), F.lit(0)).alias("before"),
-                         F.coalesce(F.sum("closed").over(earlier), F.lit(0)).alias("documents"))
-    scanned = placed.select("path", "before", "documents", "ids", "closed", (F.col("before") + F.col("last")).alias("open")
-                            ).withColumn("since", F.coalesce(F.max("open").over(earlier), F.lit(0)))
-    first = F.col("number") == 0
-    inside = contents.mapInArrow(measure, "path string, number long, start long, n_tokens long").join(
-        scanned, "path").select(
-        (F.col("documents") + F.col("number")).alias("document"),
-        F.when(first, F.col("since")).otherwise(F.col("before") + F.col("start")).alias("start"),
-        F.when(first, F.col("before") + F.col("n_tokens") - F.col("since")).otherwise(F.col("n_tokens")).alias("n_tokens"))
-    rest = scanned.agg(F.sum("closed").alias("document"), F.coalesce(F.max("open"), F.lit(0)).alias("start"),
-                       F.sum("ids").alias("ids")).select(
-        "document", "start", (F.col("ids") - F.col("start")).alias("n_tokens")).where("n_tokens > 0")
-    return inside.union(rest)
+    lines = spark.read.option("lineSep", cut.decode()).text(folder).select(
+        F.col("value").cast("binary").alias("value"), F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("low"), F.col("_metadata.file_size").alias("size"))
+    found = (lines.withColumn("range", F.xxhash64("path", "low"))
+             .mapInArrow(search, "path string, low long, size long, at long, length long").checkpoint())
+
+    def before(*order: str, within: tuple[str, ...] = ()) -> Window:
+        return Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+    # One row per range; a file's last line counts a separator that may not be there.
+    ranges = found.groupBy("path", "low").agg(F.sum("length").alias("length"), F.first("size").alias("size"))
+    ranges = ranges.withColumn("passed", F.coalesce(F.sum("length").over(before("low", within=("path",))), F.lit(0)))
+    ranges = ranges.withColumn("length", F.least("length", F.col("size") - F.col("passed")))
+    ranges = ranges.withColumn("before", F.coalesce(F.sum("length").over(before("path", "low")), F.lit(0)))
+    byte = F.col("before") + F.col("at")
+    ends = (found.where("at is not null").select("path", "low", "at").join(ranges, ["path", "low"])
+            .where(byte % width == 0).select((byte / width).cast("long").alias("place"))
+            .withColumn("piece", F.floor(F.col("place") / piece_ids)))
+    # One row per piece.
+    sums = ends.groupBy("piece").agg(F.count("*").alias("closed"), (F.max("place") + 1).alias("open"))
+    placed = sums.select("piece", F.coalesce(F.sum("closed").over(before("piece")), F.lit(0)).alias("documents"),
+                         F.coalesce(F.max("open").over(before("piece")), F.lit(0)).alias("since"))
+    inside = Window.partitionBy("piece").orderBy("place")
+    closed = (ends.select("piece", "place", F.row_number().over(inside).alias("number"),
+                          (F.lag("place").over(inside) + 1).alias("start")).join(placed, "piece")
+              .select((F.col("documents") + F.col("number") - 1).alias("document"),
+                      F.coalesce("start", "since").alias("start"), "place")
+              .select("document", "start", (F.col("place") - F.col("start")).alias("n_tokens")))
+    rest = (sums.agg(F.coalesce(F.sum("closed"), F.lit(0)).alias("document"), F.coalesce(F.max("open"), F.lit(0)).alias("start"))
+            .crossJoin(ranges.agg((F.sum("length") / width).cast("long").alias("ids")))
+            .select("document", "start", (F.col("ids") - F.col("start")).alias("n_tokens")).where("n_tokens > 0"))
+    return closed.union(rest)

@@ -225,13 +225,39 @@ def test_random_strings_are_told_from_identifiers(spark):
     assert sum(bool(got[i].spans) for i in range(50, 100)) < 5
 
 
-def test_token_counts_across_files(spark):
+def _token_folder(path, files):
+    path.mkdir()
+    for i, content in enumerate(files):
+        (path / f"part-{i}").write_bytes(content)
+    return str(path)
+
+
+def test_token_counts_across_files(spark, tmp_path):
     stream, end = [5, 6, 2, 2, 7, 8, 9, 1, 4, 2, 3], 2
     cuts = [0, 1, 3, 3, 6, 8, 11]
-    files = [(f"part-{i}", np.array(stream[a:b], "<u2").tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-    got = token_counts.count_tokens(spark.createDataFrame(files, "path string, content binary"), end)
+    files = [np.array(stream[a:b], "<u2").tobytes() for a, b in zip(cuts, cuts[1:])]
+    got = token_counts.count_tokens(spark, _token_folder(tmp_path / "some", files), end)
     assert [tuple(r) for r in got.orderBy("document").collect()] == [(0, 0, 2), (1, 3, 0), (2, 4, 5), (3, 10, 1)]
-    assert token_counts.count_tokens(spark.createDataFrame([], "path string, content binary"), end).count() == 0
+    assert token_counts.count_tokens(spark, _token_folder(tmp_path / "none", [b""]), end).count() == 0
+
+
+@pytest.mark.parametrize("dtype, end", [("<u2", 2), ("<u2", 0), ("<u4", 2), ("<u2", 65535)])
+def test_token_files_are_read_in_ranges(spark, tmp_path, dtype, end):
+    chance = np.random.default_rng(8)
+    # Ids whose bytes often look like the end id between two ids.
+    parts = [chance.choice([0, 1, 2, 255, 512, 513, 65280, 65535], size).astype(dtype) for size in (3000, 1, 5000)]
+    folder = _token_folder(tmp_path / "ids", [part.tobytes() for part in parts])
+    ids = np.concatenate(parts)
+    ends = np.flatnonzero(ids == end)
+    starts = np.concatenate([[0], ends + 1])
+    wanted = [(i, a, b - a) for i, (a, b) in enumerate(zip(starts, [*ends, len(ids)])) if i < len(ends) or b > a]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "701")
+    try:
+        assert spark.read.text(folder).rdd.getNumPartitions() > 5
+        got = token_counts.count_tokens(spark, folder, end, dtype, piece_ids=100).orderBy("document").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [tuple(r) for r in got] == wanted
 
 
 def test_pipeline_keeps_clean_documents(spark):
