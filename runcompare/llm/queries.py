@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import string
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runcompare.llm import (decontamination, exact_copies, language_id, language_model, near_copies,
-                            personal_data, pieces, secret_scan, spans, token_files)
+from runcompare.llm import (decontamination, exact_copies, filter_audit, language_id, language_model, merkle,
+                            near_copies, nearest_vectors, personal_data, pieces, secret_scan, spans, token_files)
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -85,3 +86,26 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle proof of every document, checked after one text in three has lost its capitals."""
+    docs = _documents(spark, tables_dir)
+    changed = language_id.fold("doc_id", 3) == 0
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    folder = token_files.new_folder(spark, "manifest")
+    merkle.write(docs, folder, {"text": F.when(changed, lowered).otherwise(F.col("text"))})
+    return merkle.proofs(*merkle.read(spark, folder)).withColumnRenamed("id", "doc_id")
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source, at every step of all their orders."""
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    return filter_audit.interactions(filter_audit.failure_counts(_documents(spark, tables_dir), labels))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches by inner product for every fiftieth vector, among all vectors."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    found = nearest_vectors.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+    return found.select("query_id", "rank", "vec_id", "score")
