@@ -43,18 +43,19 @@ def series(runs: DataFrame, algos: Sequence[str], use_flag: bool = True,
                       "case_id", "algo", "x", "y", *keep)
 
 
-def winners_of(kept: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def winners_of(kept: DataFrame, carry: Sequence[str] = (), within: Sequence[str] = ()) -> DataFrame:
     """Winner per (segment, case) among kept runs with a metric.
 
-    ``carry`` names columns of the winning run to keep, as ``best_<name>``.
+    ``carry`` names columns of the winning run to keep, as ``best_<name>``. ``within`` names columns, such
+    as the file, within whose values a contest of its own is held.
     """
     scored = kept.where(F.col("y").isNotNull())
     cols = ["y", "algo"] + (["run"] if "run" in kept.columns else []) + list(carry)
     tie = F.col("ord") if "ord" in kept.columns else F.col("algo")
     key = F.struct((-F.col("y")).alias("neg_y"), tie.alias("tie"))
-    best = scored.groupBy("seg_id", "case_id").agg(
+    best = scored.groupBy(*within, "seg_id", "case_id").agg(
         F.min_by(F.struct(*cols), key).alias("_w"))
-    out = [F.col("seg_id"), F.col("case_id"), F.col("_w.y").alias("best_y"),
+    out = [*map(F.col, within), F.col("seg_id"), F.col("case_id"), F.col("_w.y").alias("best_y"),
            F.col("_w.algo").alias("best_algorithm")]
     if "run" in cols:
         out.append(F.col("_w.run").alias("best_run"))
@@ -68,25 +69,29 @@ def winners(runs: DataFrame, segs: DataFrame, algos: Sequence[str] | None,
     return winners_of(kept_runs(runs, segs, algos, use_flag))
 
 
-def win_counts(win: DataFrame, per_segment: bool = True) -> DataFrame:
+def win_counts(win: DataFrame, per_segment: bool = True, within: Sequence[str] = ()) -> DataFrame:
     """Cases won per algorithm, per segment or over all segments together."""
-    keys = ["seg_id"] if per_segment else []
+    keys = [*within, "seg_id"] if per_segment else list(within)
     return (win.groupBy(*keys, F.col("best_algorithm").alias("algo"))
             .agg(F.count(F.lit(1)).alias("best_count")))
 
 
-def win_share(win: DataFrame, segs: DataFrame) -> DataFrame:
+def win_share(win: DataFrame, segs: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Per segment and winning algorithm: wins, cases with a winner and their ratio.
 
+    With ``within``, the segments carry those columns too and each of their values has its own shares.
+
     Only algorithms with a win get a row and segments without winners get
     none. The share is a window over the already aggregated counts, which
     have at most one row per segment and algorithm.
     """
-    counts = win_counts(win)
-    total = F.sum("best_count").over(Window.partitionBy("seg_id"))
-    shares = counts.select("seg_id", "algo", "best_count", total.alias("total_count"))
-    return (shares.join(F.broadcast(segs), "seg_id")
-            .select("seg_id", "algo", "xstart", "xend", "best_count",
+    keys = [*within, "seg_id"]
+    counts = win_counts(win, within=within)
+    total = F.sum("best_count").over(Window.partitionBy(*keys))
+    shares = counts.select(*keys, "algo", "best_count", total.alias("total_count"))
+    # The segments of one table are few; those of many files are left to the planner.
+    return (shares.join(segs if within else F.broadcast(segs), keys)
+            .select(*keys, "algo", "xstart", "xend", "best_count",
                     F.col("total_count").cast("long"),
                     (F.col("best_count") / F.col("total_count")).alias("best_ratio")))
 

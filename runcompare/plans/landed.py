@@ -9,20 +9,26 @@ record_no)``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runcompare.operators import best, speedup
 from runcompare.operators.ranking import ensure_checkpoint_dir
-from runcompare.operators.roles import Roles, bind
+from runcompare.operators.roles import Roles, bind, drop_failed, select_algorithms
 from runcompare.operators.segments import boundaries_from_extent, segments_from_bounds
 from runcompare.plans import jobs, reports
-from runcompare.plans.output import write_tables
+from runcompare.plans.output import store_dir, write_tables
 from runcompare.sources import result_files as rf
+from runcompare.sources import run_store
 
 LANDED_ROLES = Roles(case="csr_mtx", algo="strategy", x="nnz", y="GFLOPS(total_time)",
                      failed="failed", order=("file_id", "record_no"))
 LANDED_HOVER = ("nnz/row", "mid calc cost", "mid total cost")
+THREAD_ROLES = Roles(case="csr_mtx", algo="strategy", x="threads", y="GFLOPS(total_time)",
+                     failed="failed", order=("file_id", "record_no"))
+THREAD_CUTS = (4, 16)
 
 
 def files_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,13 +48,30 @@ def file_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def column_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per header column of every readable file."""
-    return rf.header_columns(rf.parse(files_table(spark, tables_dir)))
+    return rf.header_columns(rf.parse(files_table(spark, tables_dir), records=False))
+
+
+def landed_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inferred type of every column of every readable file, to offer columns for analysis."""
+    return rf.column_types(staged_parse(files_table(spark, tables_dir)))
 
 
 def unreadable_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine list: files that cannot be read, with the reason."""
     files = files_table(spark, tables_dir)
-    return rf.quarantine(rf.parse(files), files)
+    return rf.quarantine(rf.parse(files, records=False), files)
+
+
+def load_landed_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all landed files into the stored runs of this folder; report what each file holds.
+
+    Files loaded before are not read again, so running the job twice changes nothing.
+    """
+    files = files_table(spark, tables_dir)
+    store = store_dir(spark, "stored_runs", tables_dir)
+    run_store.load(files, store)
+    return files.select("file_id").join(run_store.loaded_files(spark, store), "file_id").select(
+        "file_id", "status", "run_count", "failed_count")
 
 
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,6 +121,58 @@ def landed_best_of_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(paths["win_share"]).orderBy("seg_id", "algo")
 
 
+def best_of_chosen_columns(files: DataFrame, roles: Roles, algos: Sequence[str], cuts: Sequence[int],
+                           name: str) -> dict[str, str]:
+    """Best of N over the runs of all landed files by columns named by the user.
+
+    Columns are looked up in each file's own header. A readable file without the case, algorithm, size or
+    metric column is left out and listed with the column's name; without the flag, none of its runs failed.
+    Writes the win share, series, coverage, left-out columns and quarantine list; returns their paths.
+    """
+    spark = files.sparkSession
+    parsed = staged_parse(files)
+    lacking = rf.lacking_columns(parsed, [roles.case, roles.algo, roles.x, roles.y])
+    columns = [(roles.case, "string"), (roles.algo, "string"), (roles.x, "long"), (roles.y, "double")]
+    if roles.failed is not None:
+        columns.append((roles.failed, "flag"))
+    runs = rf.runs_from_records(parsed.join(lacking, "file_id", "left_anti"), columns=columns)
+    rep = reports.best_of(runs, roles, algos, cuts)
+    return write_tables(spark, name, {
+        "win_share": rep.win_share, "series": rep.series, "coverage": rep.coverage,
+        "lacking_columns": lacking, "quarantine": rf.quarantine(parsed, files)})
+
+
+def threads_best_of_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which selected algorithm wins at which thread count, over the landed files that report threads."""
+    paths = best_of_chosen_columns(files_table(spark, tables_dir), THREAD_ROLES, jobs.SELECTION, THREAD_CUTS,
+                                   "threads_best_of")
+    return spark.read.parquet(paths["win_share"]).orderBy("seg_id", "algo")
+
+
+def _segments_per_file(runs: DataFrame, files: DataFrame) -> DataFrame:
+    """Segments of each file from its own size extent, or the cuts alone when it has no size."""
+    ext = runs.groupBy("file_id").agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
+    return segments_from_bounds(files.join(ext, "file_id", "left"),
+                                boundaries_from_extent(F.col("lo"), F.col("hi"), jobs.CUTS), carry=["file_id"])
+
+
+def _in_own_segment(runs: DataFrame, segs: DataFrame) -> DataFrame:
+    """Tag runs with the segment of their file that holds their size."""
+    own = segs.select(F.col("file_id").alias("_f"), "seg_id", F.col("xstart").alias("_xs"), F.col("xend").alias("_xe"))
+    return runs.join(own, (F.col("file_id") == F.col("_f")) & (F.col("x") >= F.col("_xs"))
+                     & (F.col("x") < F.col("_xe"))).drop("_f", "_xs", "_xe")
+
+
+def win_share_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best-of-N win share for each readable file analysed on its own."""
+    parsed = staged_parse(files_table(spark, tables_dir))
+    runs = bind(rf.runs_from_records(parsed), LANDED_ROLES, keep=("file_id",))
+    segs = _segments_per_file(runs, rf.readable(parsed).select("file_id"))
+    kept = _in_own_segment(drop_failed(select_algorithms(runs, jobs.SELECTION)).where(
+        F.col("case_id").isNotNull()), segs)
+    return best.win_share(best.winners_of(kept, within=["file_id"]), segs, within=["file_id"])
+
+
 def speedup_stats_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-segment statistics of A against B for each readable file analysed on its own.
 
@@ -107,17 +182,9 @@ def speedup_stats_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     broadcast to every task.
     """
     parsed = staged_parse(files_table(spark, tables_dir))
-    readable = parsed.where((F.col("kind") == "file") & F.col("reason").isNull()).select("file_id")
     runs = bind(rf.runs_from_records(parsed), LANDED_ROLES, keep=("file_id",))
-    ext = runs.groupBy("file_id").agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
-    per_file = readable.join(ext, "file_id", "left")
-    segs = segments_from_bounds(
-        per_file, boundaries_from_extent(F.col("lo"), F.col("hi"), jobs.CUTS), carry=["file_id"])
-    a = speedup.side(runs, jobs.ALG_A).select("file_id", "case_id", "x", "y")
-    s = segs.select(F.col("file_id").alias("_f"), "seg_id", F.col("xstart").alias("_xs"),
-                    F.col("xend").alias("_xe"))
-    a = a.join(s, (F.col("file_id") == F.col("_f")) & (F.col("x") >= F.col("_xs"))
-               & (F.col("x") < F.col("_xe"))).select("file_id", "case_id", "seg_id", "y")
+    segs = _segments_per_file(runs, rf.readable(parsed).select("file_id"))
+    a = _in_own_segment(speedup.side(runs, jobs.ALG_A), segs).select("file_id", "case_id", "seg_id", "y")
     b = speedup.side(runs, jobs.ALG_B).select("file_id", "case_id", "y")
     st = speedup.speedup_stats(a, b, ["case_id", "file_id"], ["file_id", "seg_id"])
     out = segs.join(st, ["file_id", "seg_id"], "left").select(

@@ -9,6 +9,7 @@ sub-folder, so runs never overwrite each other.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,19 @@ from runcompare.operators.ranking import ensure_checkpoint_dir
 REPORT_DIR_KEY = "spark.runcompare.report.dir"
 
 
+def _base_dir(spark: SparkSession) -> str:
+    base = spark.conf.get(REPORT_DIR_KEY, None) or ensure_checkpoint_dir(spark).rstrip("/") + "/reports"
+    return base.rstrip("/")
+
+
 def report_dir(spark: SparkSession, name: str) -> str:
-    base = spark.conf.get(REPORT_DIR_KEY, None)
-    if not base:
-        base = ensure_checkpoint_dir(spark).rstrip("/") + "/reports"
-    return f"{base.rstrip('/')}/{name}/{uuid.uuid4().hex}"
+    """A fresh folder for one run of a report."""
+    return f"{_base_dir(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def store_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder that keeps what was loaded from ``source``, the same in every run."""
+    return f"{_base_dir(spark)}/{name}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 def write_tables(spark: SparkSession, name: str, tables: dict[str, DataFrame]) -> dict[str, str]:

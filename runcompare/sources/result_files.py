@@ -33,8 +33,7 @@ from pyspark.sql import types as T
 # Cell texts read as missing values: the default missing-value markers of the
 # pandas CSV reader, which produced the exports these files come from.
 NULL_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan",
-               "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a",
-               "nan", "null")
+               "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "n/a", "nan", "null")
 
 # Raw export headers of a runs file and the Spark type each is read as.
 RUN_COLUMNS = (("csr_mtx", "string"), ("strategy", "string"), ("nnz", "long"),
@@ -53,7 +52,8 @@ PARSED_SCHEMA = T.StructType([
     T.StructField("reason", T.StringType()),
     T.StructField("header", T.ArrayType(T.StringType())),
     T.StructField("record_no", T.LongType()),
-    T.StructField("fields", T.MapType(T.StringType(), T.StringType())),
+    T.StructField("values", T.ArrayType(T.StringType())),
+    T.StructField("record_count", T.LongType()),
 ])
 
 _SHEET_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -61,6 +61,11 @@ _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}
 _PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 
+# Patterns of the cells that a typed column may hold; blanks around numbers do not matter.
+_LONG = r"^\s*[+-]?[0-9]+\s*$"
+_DOUBLE = r"^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))\s*$"
+_BOOLEANS = ("true", "True", "TRUE", "false", "False", "FALSE")
+
 
 # Executors receive the decoder by value, so they need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -134,6 +139,14 @@ def _col_index(letters: str) -> int:
     return n - 1
 
 
+def _number_text(text: str | None) -> str | None:
+    """A number cell as text, whole values without a fraction."""
+    if text is None or text.lstrip("-").isdigit():
+        return text
+    value = float(text)
+    return str(int(value)) if value.is_integer() and abs(value) < 2 ** 63 else text
+
+
 def _xlsx_rows(content: bytes) -> list[list[str | None]]:
     if not content:
         raise Unreadable("empty file")
@@ -187,6 +200,8 @@ def _first_sheet(content: bytes) -> list[list[str | None]]:
                 value = "".join(t.text or "" for t in cell.iter(f"{_SHEET_NS}t"))
             elif kind == "b" and v is not None:
                 value = "TRUE" if (v.text or "").strip() == "1" else "FALSE"
+            elif kind == "n":
+                value = _number_text(v.text) if v is not None else None
             else:
                 value = v.text if v is not None else None
             cells[col] = value
@@ -212,41 +227,41 @@ def _parse_one(file_id: int, path: str, content: bytes | None) -> list[dict]:
         if fmt == "xlsx":
             while header and header[-1] == "":
                 header.pop()
-        records = []
-        for i, values in enumerate(rows[1:]):
+        records = rows[1:]
+        for i, values in enumerate(records):
             if len(values) > len(header):
                 extra = values[len(header):]
                 if fmt == "xlsx" and all(v in (None, "") for v in extra):
-                    values = values[:len(header)]
+                    records[i] = values[:len(header)]
                 else:
                     raise Unreadable(f"record {i} has more fields than the header")
-            # Of columns with the same name, the first counts.
-            records.append(dict(reversed(list(zip(header, values)))))
     except Unreadable as exc:
-        return [dict(file_id=file_id, kind="file", format=fmt, reason=str(exc), header=None,
-                     record_no=None, fields=None)]
-    out = [dict(file_id=file_id, kind="file", format=fmt, reason=None, header=header,
-                record_no=None, fields=None)]
-    out.extend(dict(file_id=file_id, kind="record", format=fmt, reason=None, header=None,
-                    record_no=i, fields=rec) for i, rec in enumerate(records))
-    return out
+        return [(file_id, "file", fmt, str(exc), None, None, None, None)]
+    return [(file_id, "file", fmt, None, header, None, None, len(records))] + [
+        (file_id, "record", fmt, None, header, i, values, None) for i, values in enumerate(records)]
+
 
+def parse(files: DataFrame, records: bool = True) -> DataFrame:
+    """File rows (kind 'file': format, reason, header, record_count) and record rows (kind 'record').
 
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    Records are keyed by their file and 0-based ``record_no`` in file order; ``values`` stand in the order
+    of the ``header``, and may be fewer. Without ``records`` the files are checked whole all the same.
+    """
     names = [f.name for f in PARSED_SCHEMA.fields]
-    for pdf in batches:
-        for fid, path, content in zip(pdf["file_id"], pdf["path"], pdf["content"]):
-            rows = _parse_one(int(fid), str(path), content)
-            for low in range(0, len(rows), _CHUNK_RECORDS):
-                yield pd.DataFrame(rows[low:low + _CHUNK_RECORDS], columns=names)
 
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for fid, path, content in zip(pdf["file_id"], pdf["path"], pdf["content"]):
+                rows = _parse_one(int(fid), str(path), content)
+                for low in range(0, len(rows) if records else 1, _CHUNK_RECORDS):
+                    yield pd.DataFrame(rows[low:low + _CHUNK_RECORDS if records else 1], columns=names)
 
-def parse(files: DataFrame) -> DataFrame:
-    """File rows (kind 'file': format, reason, header) and record rows (kind 'record': fields).
+    return files.select("file_id", "path", "content").mapInPandas(decode, PARSED_SCHEMA)
 
-    Records are keyed by their file and 0-based ``record_no`` in file order.
-    """
-    return files.select("file_id", "path", "content").mapInPandas(_parse_batches, PARSED_SCHEMA)
+
+def readable(parsed: DataFrame) -> DataFrame:
+    """The file rows of readable files."""
+    return parsed.where((F.col("kind") == "file") & F.col("reason").isNull())
 
 
 def quarantine(parsed: DataFrame, files: DataFrame) -> DataFrame:
@@ -258,11 +273,43 @@ def quarantine(parsed: DataFrame, files: DataFrame) -> DataFrame:
 
 def header_columns(parsed: DataFrame) -> DataFrame:
     """One row per header field of every readable file: file_id, position, column_name."""
-    ok = parsed.where((F.col("kind") == "file") & F.col("reason").isNull())
-    return ok.select("file_id", F.posexplode("header").alias("position", "column_name")).select(
+    return readable(parsed).select("file_id", F.posexplode("header").alias("position", "column_name")).select(
         "file_id", F.col("position").cast("long"), "column_name")
 
 
+def column_types(parsed: DataFrame) -> DataFrame:
+    """The type of every column of every readable file: the first that fits all its values.
+
+    Returns ``file_id, position, column_name, type`` ('long', 'double', 'boolean' or 'string'),
+    ``value_count`` and ``missing_count``. Which types fit is a summary that merges, so a large file is
+    summarised by many tasks at once. A column without values is 'double', and 'string' in a file
+    without records.
+    """
+    cells = (parsed.where(F.col("kind") == "record")
+             .select("file_id", F.posexplode("values").alias("position", "value"))
+             .where(F.col("value").isNotNull() & ~F.col("value").isin(list(NULL_TOKENS))))
+    value = F.col("value")
+    fits = cells.groupBy("file_id", F.col("position").cast("long").alias("position")).agg(
+        F.count("*").alias("value_count"),
+        F.every(value.rlike(_LONG) & F.trim(value).try_cast("long").isNotNull()).alias("long"),
+        F.every(value.rlike(_DOUBLE)).alias("double"), F.every(value.isin(list(_BOOLEANS))).alias("boolean"))
+    columns = readable(parsed).select("file_id", "record_count", F.posexplode("header").alias("position", "column_name"))
+    kind = (F.when(F.col("record_count") == 0, "string").when(F.col("value_count").isNull(), "double")
+            .when(F.col("long"), "long").when(F.col("double"), "double").when(F.col("boolean"), "boolean")
+            .otherwise("string"))
+    count = F.coalesce("value_count", F.lit(0))
+    return columns.withColumn("position", F.col("position").cast("long")).join(
+        fits, ["file_id", "position"], "left").select(
+        "file_id", "position", "column_name", kind.alias("type"), count.alias("value_count"),
+        (F.col("record_count") - count).alias("missing_count"))
+
+
+def lacking_columns(parsed: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``file_id`` and ``column_name`` for each of ``names`` that a readable file does not have."""
+    return (readable(parsed).select("file_id", "header", F.explode(F.array(*map(F.lit, names))).alias("column_name"))
+            .where(~F.array_contains("header", F.col("column_name"))).select("file_id", "column_name"))
+
+
 def _typed(value: Column, dtype: str) -> Column:
     v = F.when(value.isin(list(NULL_TOKENS)), F.lit(None)).otherwise(value)
     if dtype == "string":
@@ -286,9 +333,11 @@ def runs_from_records(parsed: DataFrame, formats: tuple[str, ...] = ("csv", "xls
     column for the fields under all remaining headers, as strings.
     """
     rec = parsed.where((F.col("kind") == "record") & F.col("format").isin(list(formats)))
-    cols = [_typed(F.col("fields")[name], dtype).alias(name) for name, dtype in columns]
+    # Of columns with the same name, the first counts.
+    cell = lambda name: F.get("values", F.array_position("header", name).cast("int") - 1)
+    cols = [_typed(cell(name), dtype).alias(name) for name, dtype in columns]
     if others:
         named = [name for name, _ in columns]
-        rest = F.map_filter("fields", lambda name, _: ~name.isin(named))
-        cols.append(F.transform_values(rest, lambda _, value: _typed(value, "string")).alias(others))
+        rest = F.filter(F.array_distinct("header"), lambda name: ~name.isin(named))
+        cols.append(F.map_from_arrays(rest, F.transform(rest, lambda name: _typed(cell(name), "string"))).alias(others))
     return rec.select("file_id", "record_no", *cols)
