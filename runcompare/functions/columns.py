@@ -50,6 +50,19 @@ def speedup(y_a: Column, y_b: Column) -> Column:
     return F.nanvl(q, F.lit(None).cast("double"))
 
 
+def value_range(y: Column, ranges: int) -> Column:
+    """Number of the fine range that holds a value, ``ranges`` for each doubling; it never falls as the value rises.
+
+    NULL is below all values.
+    """
+    # More than the ranges of the smallest positive double lie below it.
+    size = F.floor(F.log2(F.abs(y)) * ranges) + 1100 * ranges
+    end = 4000 * ranges
+    number = (F.when(y.isNull(), -end - 1).when(y == 0, 0).when(y == POS_INF, end).when(y == NEG_INF, -end)
+              .when(y > 0, size).otherwise(-size))
+    return number.cast("long")
+
+
 def band_upper(s: Column) -> Column:
     """Upper band edge: the speedup when above 1, else 1 (a zero speedup means no data)."""
     return F.when(s == 0, F.lit(1.0)).when(s > 1, s).otherwise(F.lit(1.0))

@@ -138,3 +138,23 @@ def virtual_best(kept: DataFrame, segs: DataFrame, baseline: str) -> DataFrame:
         "seg_id", F.coalesce("case_count", F.lit(0)).cast("long").alias("case_count"),
         "max_speedup", "min_speedup",
         F.nanvl("mean_speedup", F.lit(None).cast("double")).alias("mean_speedup"))
+
+
+def performance_profile(kept: DataFrame, algos: Sequence[str], factors: Sequence[float]) -> DataFrame:
+    """Per segment, algorithm and factor: cases where the algorithm comes within the factor of the best.
+
+    An algorithm enters with its highest metric on a case. One aggregate per case and one per segment; the
+    counts of all algorithms and factors stand side by side until the end.
+    """
+    labels = list(dict.fromkeys(algos))
+    cases = kept.groupBy("seg_id", "case_id").agg(
+        F.max("y").alias("best"), *(F.max(F.when(F.col("algo") == a, F.col("y"))).alias(f"y{i}") for i, a in enumerate(labels)))
+    near = lambda y, f: (y == F.col("best")) | ((y > 0) & (F.lit(float(f)) * y >= F.col("best")))
+    counts = cases.where(F.col("best").isNotNull()).groupBy("seg_id").agg(
+        F.count(F.lit(1)).alias("total_count"),
+        F.array(*(F.struct(F.lit(a).alias("algo"), F.lit(float(f)).alias("factor"),
+                           F.count_if(near(F.col(f"y{i}"), f)).alias("within_count"))
+                  for i, a in enumerate(labels) for f in factors)).alias("_rows"))
+    return counts.select("seg_id", "total_count", F.inline("_rows")).select(
+        "seg_id", "algo", "factor", "within_count", "total_count",
+        (F.col("within_count") / F.col("total_count")).alias("within_ratio"))

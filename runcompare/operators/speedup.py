@@ -14,9 +14,9 @@ Two kinds of output are built here:
   aggregates (counts by sign and class, sums, extremes), from which the pair
   counts, the sum of ratios and the extremes over all m x n pairs follow in
   closed form. The one quantity that needs an order, the number of pairs with
-  ``y_a / y_b >= 1``, is a running count over the case's runs sorted once by
-  metric. Work and shuffle volume are therefore linear in the runs, even for
-  a case with a very large number of runs on both sides.
+  ``y_a / y_b >= 1``, is a running count over the case's runs sorted by metric
+  in fine value ranges. Work and shuffle volume are therefore linear in the
+  runs, even for a case with a very large number of runs on both sides.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from runcompare.functions.columns import (
     NEG_INF, POS_INF, band_lower, band_upper, speedup)
+from runcompare.operators.dominance import count_below
 from runcompare.operators.ranking import with_positions
 from runcompare.operators.roles import drop_failed
 from runcompare.operators.segments import assign, in_range
@@ -108,22 +109,9 @@ def _sum_if(cond: Column, w: Column) -> Column:
     return F.coalesce(F.sum(F.when(cond, w)), F.lit(0)).cast("long")
 
 
-HOT_CASE_ROWS = 2_000_000
-HOT_CASE_ROWS_KEY = "spark.runcompare.hotCaseRows"
-HOT_CASE_SPLITS = 1024
-
-
-def _hot_rows(spark, hot_rows: int | None) -> int:
-    """Row budget per case: the argument, else the session setting, else HOT_CASE_ROWS."""
-    if hot_rows is not None:
-        return hot_rows
-    return int(spark.conf.get(HOT_CASE_ROWS_KEY, str(HOT_CASE_ROWS)))
-
-
 def speedup_parts(a_side: DataFrame, b_side: DataFrame, keys: Sequence[str],
                   a_group: Sequence[str] = (), b_group: Sequence[str] = (),
-                  exclude_equal: tuple[str, str] | None = None,
-                  hot_rows: int | None = None) -> DataFrame:
+                  exclude_equal: tuple[str, str] | None = None) -> DataFrame:
     """Additive parts of the speedup statistics over all pairs, without building the pairs.
 
     ``a_side`` has columns ``keys + a_group + [y]`` and ``b_side`` has
@@ -137,17 +125,12 @@ def speedup_parts(a_side: DataFrame, b_side: DataFrame, keys: Sequence[str],
 
     Plan: each side reduces per case to counts by sign and class, sums and
     extremes (partial aggregates, so a large case is reduced before the
-    shuffle). The number of pairs with ``y_a / y_b >= 1`` needs an order: A
-    and B rows of a case are sorted together by metric in one window, and
-    running counts give for every A value the positive B values at or below it
-    and the negative B values below it. A case with more than ``hot_rows`` rows
-    (default: the session setting ``spark.runcompare.hotCaseRows``, else 2,000,000)
-    is cut into value sub-ranges at approximate quantiles of its metric; each
-    sub-range sorts in its own task and starts from the exact B counts of the
-    sub-ranges below it, so the answer does not depend on where the cuts fall.
+    shuffle). The number of pairs with ``y_a / y_b >= 1`` follows from the
+    positive B values at or below each A value and the negative B values below
+    it, which :func:`runcompare.operators.dominance.count_below` counts in fine
+    value ranges, whatever the size of a case.
     """
     ga, gb = list(a_group), list(b_group)
-    hot_rows = _hot_rows(a_side.sparkSession, hot_rows)
     k = F.struct(*[F.col(c) for c in keys]).alias("_k")
 
     def weight(df: DataFrame) -> Column:
@@ -155,18 +138,17 @@ def speedup_parts(a_side: DataFrame, b_side: DataFrame, keys: Sequence[str],
 
     # Copies of a value collapse into one weighted row (map-side partial aggregation), so a
     # case made of many identical runs costs one row per distinct value from here on.
-    a = (a_side.select(k, *ga, F.col("y").cast("double").alias("y"), weight(a_side).alias("_w"))
-         .groupBy("_k", *ga, "y").agg(F.sum("_w").alias("_wa")))
-    b = (b_side.select(k, *gb, F.col("y").cast("double").alias("y"), weight(b_side).alias("_w"))
-         .groupBy("_k", *gb, "y").agg(F.sum("_w").alias("_wb")))
+    a = (a_side.select(k, *ga, F.col("y").cast("double").alias("y"), weight(a_side).alias("wa"))
+         .groupBy("_k", *ga, "y").agg(F.sum("wa").alias("wa")))
+    b = (b_side.select(k, *gb, F.col("y").cast("double").alias("y"), weight(b_side).alias("_wb"))
+         .groupBy("_k", *gb, "y").agg(F.sum("_wb").alias("_wb")))
     if gb:
         a = a.join(b.select("_k", *gb).distinct(), "_k")
         if exclude_equal is not None:
             ca, cb = exclude_equal
             a = a.where(~F.col(ca).eqNullSafe(F.col(cb)))
     part = ["_k", *gb]
-    a_types = {f.name: f.dataType for f in a_side.schema.fields}
-    y, wa, wb = F.col("y"), F.col("_wa"), F.col("_wb")
+    y, wa, wb = F.col("y"), F.col("wa"), F.col("_wb")
     inf, ninf = F.lit(POS_INF), F.lit(NEG_INF)
     fin = y.isNotNull() & (y != inf) & (y != ninf)
     zero_l = F.lit(0).cast("long")
@@ -181,58 +163,13 @@ def speedup_parts(a_side: DataFrame, b_side: DataFrame, keys: Sequence[str],
         F.max(F.when(fin & (y < 0), y)).alias("bMaxNeg"),
         F.min(F.when(fin & (y < 0), y)).alias("bMinNeg"))
 
-    rows = (a.select(*part, *ga, "y", "_wa", zero_l.alias("_bp"), zero_l.alias("_bn"),
-                     F.lit(True).alias("_is_a"))
-            .unionByName(b.select(*part, *[F.lit(None).cast(a_types[g]).alias(g) for g in ga],
-                                  "y", zero_l.alias("_wa"),
-                                  F.when(fin & (y > 0), wb).otherwise(zero_l).alias("_bp"),
-                                  F.when(fin & (y < 0), wb).otherwise(zero_l).alias("_bn"),
-                                  F.lit(False).alias("_is_a"))))
-    window_part = list(part)
-    # Size check before the plan is chosen: only cases above the row budget are cut. Rows of
-    # a case on both inputs bound the size of any of its window partitions.
-    case_rows = (a_side.select(k).unionByName(b_side.select(k))
-                 .groupBy("_k").agg(F.count(F.lit(1)).alias("_n")))
-    hot = case_rows.where(F.col("_n") > hot_rows).select("_k")
-    if hot.limit(1).count() > 0:
-        pct = [i / HOT_CASE_SPLITS for i in range(1, HOT_CASE_SPLITS)]
-        cuts = (rows.where(y.isNotNull()).join(hot, "_k", "left_semi").groupBy(*part)
-                .agg(F.percentile_approx("y", pct, 10_000).alias("_cuts")))
-        rows = rows.join(cuts, part, "left").withColumn(
-            "_sub", F.when(F.col("_cuts").isNull() | y.isNull(), F.lit(0))
-            .otherwise(F.size(F.filter("_cuts", lambda c: c < y)))).drop("_cuts")
-        below = Window.partitionBy(*part).orderBy("_sub").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = (rows.groupBy(*part, "_sub").agg(F.sum("_bp").alias("_sp"), F.sum("_bn").alias("_sn"))
-                   .select(*part, "_sub",
-                           F.coalesce(F.sum("_sp").over(below), zero_l).alias("_bp0"),
-                           F.coalesce(F.sum("_sn").over(below), zero_l).alias("_bn0")))
-        rows = rows.join(offsets, [*part, "_sub"])
-        window_part.append("_sub")
-    else:
-        rows = rows.withColumn("_bp0", zero_l).withColumn("_bn0", zero_l)
-
-    is_a = F.col("_is_a")
-    upto = Window.unboundedPreceding, Window.currentRow
-    # B rows sort before A rows of equal metric: B values at or below each A value.
-    b_first = (Window.partitionBy(*window_part).orderBy(y.asc_nulls_first(), is_a.asc())
-               .rowsBetween(*upto))
-    # A rows sort before B rows of equal metric: B values strictly below each A value.
-    a_first = (Window.partitionBy(*window_part).orderBy(y.asc_nulls_first(), is_a.desc())
-               .rowsBetween(*upto))
-    ranked = rows.select(
-        *part, *ga, "y", "_wa", "_is_a",
-        (F.col("_bp0") + F.sum("_bp").over(b_first)).alias("_bpos_le"),
-        (F.col("_bn0") + F.sum("_bn").over(a_first)).alias("_bneg_lt"))
-
-    a_agg = ranked.where(is_a).groupBy(*part, *ga).agg(
-        F.sum(wa).alias("nA"),
-        _sum_if(fin, wa).alias("aFin"), _sum_if(y == inf, wa).alias("aPI"),
-        _sum_if(y == ninf, wa).alias("aNI"), _sum_if(y > 0, wa).alias("aPos"),
-        _sum_if(y < 0, wa).alias("aNeg"),
-        F.sum(F.when(fin, y * wa)).alias("aSum"),
-        F.max("y").alias("aMax"), F.min("y").alias("aMin"),
-        F.coalesce(F.sum(F.when(y.isNotNull(), wa * F.col("_bpos_le"))), zero_l).alias("beatPos"),
-        F.coalesce(F.sum(F.when(y.isNotNull(), wa * F.col("_bneg_lt"))), zero_l).alias("negLt"))
+    counted = b.select(*part, "y", F.when(fin & (y > 0), wb).otherwise(zero_l).alias("upto"),
+                       F.when(fin & (y < 0), wb).otherwise(zero_l).alias("under"))
+    amount = lambda cond: F.when(cond, wa).otherwise(zero_l)
+    a_agg = count_below(a, counted, part, ga, [
+        ("nA", F.sum, wa), ("aFin", F.sum, amount(fin)), ("aPI", F.sum, amount(y == inf)),
+        ("aNI", F.sum, amount(y == ninf)), ("aPos", F.sum, amount(y > 0)), ("aNeg", F.sum, amount(y < 0)),
+        ("aSum", F.sum, F.when(fin, y * wa)), ("aMax", F.max, y), ("aMin", F.min, y)])
     per_case = a_agg.join(b_agg, part)
 
     c = F.col
@@ -269,7 +206,7 @@ def speedup_parts(a_side: DataFrame, b_side: DataFrame, keys: Sequence[str],
         (F.coalesce(c("aSum"), zero) * F.coalesce(c("bInv"), zero)).alias("fsum"),
         F.greatest(max_pos_b, max_neg_b, zero_b_hi, inf_b).alias("hi"),
         F.least(min_pos_b, min_neg_b, zero_b_lo, inf_b).alias("lo"),
-        (c("beatPos") + a_nn * c("bNF") - c("negLt") + c("aPos") * c("bZ")).alias("beats"),
+        (c("upto") + a_nn * c("bNF") - c("under") + c("aPos") * c("bZ")).alias("beats"),
     )
     return combine_parts(parts, [*ga, *gb])
 
@@ -302,15 +239,14 @@ def stats_from_parts(parts: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def speedup_stats(a_side: DataFrame, b_side: DataFrame, keys: Sequence[str],
                   a_group: Sequence[str] = (), b_group: Sequence[str] = (),
-                  exclude_equal: tuple[str, str] | None = None,
-                  hot_rows: int | None = None) -> DataFrame:
+                  exclude_equal: tuple[str, str] | None = None) -> DataFrame:
     """Speedup statistics over all pairs, without building the pairs.
 
     Output: one row per ``a_group + b_group`` with at least one pair:
     ``max_speedup, min_speedup, mean_speedup, beat_count, total_count``.
     See :func:`speedup_parts` for the inputs.
     """
-    parts = speedup_parts(a_side, b_side, keys, a_group, b_group, exclude_equal, hot_rows)
+    parts = speedup_parts(a_side, b_side, keys, a_group, b_group, exclude_equal)
     return stats_from_parts(parts, [*a_group, *b_group])
 
 
@@ -323,7 +259,7 @@ def finish_stats(df: DataFrame) -> DataFrame:
 
 
 def segment_stats(runs: DataFrame, a: str, b: str, segs: DataFrame,
-                  use_flag: bool = True, hot_rows: int | None = None) -> DataFrame:
+                  use_flag: bool = True) -> DataFrame:
     """Speedup statistics of A against B for every segment, empty segments included.
 
     A pair belongs to the segment holding A's size; pairs with a NULL size
@@ -332,7 +268,7 @@ def segment_stats(runs: DataFrame, a: str, b: str, segs: DataFrame,
     """
     a_side = assign(side(runs, a, use_flag), segs).select("case_id", "seg_id", "y")
     b_side = side(runs, b, use_flag).select("case_id", "y")
-    st = speedup_stats(a_side, b_side, ["case_id"], ["seg_id"], hot_rows=hot_rows)
+    st = speedup_stats(a_side, b_side, ["case_id"], ["seg_id"])
     out = segs.join(st, "seg_id", "left").select(
         F.col("seg_id").cast("long"), F.lit(a).alias("alg1"), F.lit(b).alias("alg2"),
         "xstart", "xend", "max_speedup", "min_speedup", "mean_speedup", "beat_count",

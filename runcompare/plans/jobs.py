@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runcompare.functions.columns import clean_metric
-from runcompare.operators import approx, best, models, quality, speedup
+from runcompare.operators import approx, best, cleaning, history, median, models, quality, speedup
 from runcompare.operators.roles import Roles, bind, distinct_algorithms, list_algorithms
 from runcompare.operators.segments import assign, in_range, segments, size_extent
 from runcompare.plans import reports
+from runcompare.plans.output import write_tables
 
 ALG_A = "adapt_v2"
 ALG_B = "row_scalar"
@@ -32,6 +33,7 @@ RUN_ROLES = Roles(case="csr_mtx", algo="strategy", x="nnz", y="gflops_total_time
                   failed="failed", order=("batch_id", "row_no"), run="run_id")
 NO_FLAG_ROLES = Roles(case="csr_mtx", algo="strategy", x="nnz", y="gflops_total_time",
                       failed=None, order=("batch_id", "row_no"), run="run_id")
+PROFILE_FACTORS = (1, 1.25, 1.5, 2, 4)
 HOVER = ("nnz_per_row", "mid_calc_cost", "mid_total_cost")
 
 
@@ -186,6 +188,28 @@ def speedup_stats_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return speedup.finish_stats(st).select("batch_id", *speedup.STAT_COLUMNS)
 
 
+def _speedup_stats_within(runs: DataFrame, column: str) -> DataFrame:
+    """Speedup statistics and exact median of A against B over pairs with the same ``column``, which is not NULL."""
+    known = runs.where(F.col(column).isNotNull())
+    a_side, b_side = (speedup.side(known, algo).select("case_id", column, "y") for algo in (ALG_A, ALG_B))
+    keys = ["case_id", column]
+    stats = speedup.finish_stats(speedup.speedup_stats(a_side, b_side, keys, [column]))
+    return stats.join(median.median_speedup(a_side, b_side, keys, [column]), column, "left").select(
+        column, "max_speedup", "min_speedup", "mean_speedup", "median_speedup", "beat_count", "total_count", "beat_ratio")
+
+
+def host_speedup_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Speedup statistics of A against B within each benchmark host, to spot machines that disagree."""
+    return _speedup_stats_within(_runs(spark, tables_dir, keep=("host",)), "host")
+
+
+def speedup_trend_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Speedup statistics of A against B within each month of recording (UTC), to follow them over time."""
+    runs = _runs(spark, tables_dir, keep=("recorded_at",))
+    utc = F.to_utc_timestamp("recorded_at", F.current_timezone())
+    return _speedup_stats_within(runs.withColumn("month", F.trunc(utc, "month")), "month")
+
+
 def top_speedups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten largest speedups of A over B in each segment."""
     runs = _runs(spark, tables_dir)
@@ -262,6 +286,12 @@ def virtual_best_speedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return best.virtual_best(kept, segs, ALG_B)
 
 
+def performance_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each selected algorithm comes close to the best, per segment, to choose a safe default."""
+    kept, _ = _kept(spark, tables_dir)
+    return best.performance_profile(kept, SELECTION, PROFILE_FACTORS)
+
+
 def best_of_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write series, win share and coverage tables for the selection; return the win share."""
     paths = reports.run_best_of(spark, runs_table(spark, tables_dir), RUN_ROLES, SELECTION,
@@ -321,6 +351,25 @@ def gflops_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Data quality -------------------------------------------------------------------
 
+def clean_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the runs table without copies, label variants and conflicting sizes; return it."""
+    table = cleaning.clean(runs_table(spark, tables_dir), "csr_mtx", "strategy", ("nnz", "nnz_per_row"),
+                           "gflops_total_time", "run_id")
+    return spark.read.parquet(write_tables(spark, "clean_runs", {"runs": table})["runs"])
+
+
+def performance_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases on which an algorithm's latest run on a host is well below its earlier runs there."""
+    runs = _runs(spark, tables_dir, keep=("run_id", "host", "recorded_at"))
+    return history.regressions(runs.dropDuplicates(["run_id"]))
+
+
+def late_upload_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs recorded more than a day before the rest of their batch, per batch and host."""
+    runs = runs_table(spark, tables_dir).dropDuplicates(["run_id"])
+    return history.late_runs(runs.select("batch_id", "host", "recorded_at"))
+
+
 def duplicate_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run ids found in more than one row, and whether their copies agree."""
     return quality.duplicate_runs(runs_table(spark, tables_dir), "run_id")

@@ -151,6 +151,25 @@ SELECT batch_a AS batch_id, max(speedup) AS max_speedup, min(speedup) AS min_spe
        (count(*) FILTER (WHERE speedup >= 1)) / count(*) AS beat_ratio
 FROM pairs GROUP BY batch_a"""
 
+
+
+def _stats_within(column: str) -> str:
+    return f"""WITH k AS (SELECT *, date_trunc('month', recorded_at)::DATE AS month FROM perf_runs),
+{_RUNS.replace("SELECT run_id", "SELECT host, month, run_id", 1).replace("FROM perf_runs", "FROM k")},
+p AS (SELECT ra.{column}, CASE WHEN rb.y = 0 THEN (CASE WHEN ra.y > 0 THEN 'inf'::DOUBLE WHEN ra.y < 0 THEN '-inf'::DOUBLE END)
+                          ELSE nullif(ra.y / rb.y, 'nan'::DOUBLE) END AS s
+      FROM runs ra JOIN runs rb ON ra.case_id IS NOT DISTINCT FROM rb.case_id AND ra.{column} = rb.{column}
+      WHERE ra.algo = 'adapt_v2' AND rb.algo = 'row_scalar' AND NOT ra.f AND NOT rb.f)
+SELECT {column}, max(s) AS max_speedup, min(s) AS min_speedup, nullif(avg(s), 'nan'::DOUBLE) AS mean_speedup,
+       quantile_disc(s, 0.5) AS median_speedup, count(*) FILTER (WHERE s >= 1) AS beat_count,
+       count(*) AS total_count, (count(*) FILTER (WHERE s >= 1)) / count(*) AS beat_ratio
+FROM p GROUP BY {column}"""
+
+
+HOST_SPEEDUP_STATS = _stats_within("host")
+
+SPEEDUP_TREND_BY_MONTH = _stats_within("month")
+
 TOP_SPEEDUPS = f"""WITH {_RUNS}, {_SEGS}, {_pairs('adapt_v2', 'row_scalar', True)},
 ranked AS (
   SELECT s.seg_id, p.case_id, p.x, p.speedup, p.run_a, p.run_b,
@@ -201,6 +220,17 @@ WIN_SHARE_ALL_ALGORITHMS = _win_share(None)
 
 BEST_OF_REPORT = _win_share()
 
+PERFORMANCE_PROFILE = _best() + """,
+a AS (SELECT seg_id, case_id, algo, max(y) AS y FROM kept GROUP BY ALL),
+grid AS (SELECT win.*, s.algo, f.factor FROM win,
+         (SELECT unnest(['adapt_v2', 'row_scalar', 'warp_merge', 'hyb_split', 'nnz_split']) AS algo) s,
+         (SELECT unnest([1, 1.25, 1.5, 2, 4]::DOUBLE[]) AS factor) f)
+SELECT g.seg_id, g.algo, g.factor,
+       count(*) FILTER (WHERE a.y = g.best_y OR (a.y > 0 AND g.factor * a.y >= g.best_y)) AS within_count,
+       count(*) AS total_count, within_count / count(*) AS within_ratio
+FROM grid g LEFT JOIN a ON a.seg_id = g.seg_id AND a.case_id = g.case_id AND a.algo = g.algo
+GROUP BY g.seg_id, g.algo, g.factor"""
+
 WIN_COUNTS = (_best() + " SELECT seg_id, best_algorithm AS algo, count(*) AS best_count "
               "FROM win GROUP BY ALL")
 
@@ -252,6 +282,26 @@ SELECT s.seg_id, r.algo, count(*) AS run_count, count(*) FILTER (WHERE r.f) AS f
 FROM runs r JOIN segs s ON r.x >= s.xstart AND r.x < s.xend
 WHERE r.algo IS NOT NULL GROUP BY ALL"""
 
+_ONCE = "once AS (SELECT DISTINCT ON (run_id) * FROM perf_runs)"
+
+PERFORMANCE_REGRESSIONS = f"""WITH {_ONCE},
+v AS (SELECT csr_mtx AS case_id, strategy AS algo, host, run_id, recorded_at, gflops_total_time AS y,
+             row_number() OVER (PARTITION BY csr_mtx, strategy, host
+                                ORDER BY recorded_at DESC, batch_id DESC, row_no DESC, run_id DESC) AS back
+      FROM once WHERE csr_mtx IS NOT NULL AND strategy IS NOT NULL AND host IS NOT NULL AND coalesce(failed, 0) <= 0
+        AND isfinite(gflops_total_time) AND gflops_total_time > 0),
+e AS (SELECT case_id, algo, host, count(*) AS earlier_count, quantile_disc(y, 0.5) AS usual_y
+      FROM v WHERE back > 1 GROUP BY ALL)
+SELECT case_id, algo, host, run_id, recorded_at, y AS latest_y, earlier_count, usual_y, y / usual_y AS ratio
+FROM v JOIN e USING (case_id, algo, host) WHERE back = 1 AND y / usual_y < 0.8"""
+
+LATE_UPLOAD_REPORT = f"""WITH {_ONCE},
+u AS (SELECT batch_id, quantile_disc(recorded_at, 0.5) AS usual_at FROM once GROUP BY batch_id),
+r AS (SELECT o.*, u.usual_at, o.recorded_at < u.usual_at - INTERVAL 24 HOUR AS late FROM once o JOIN u USING (batch_id))
+SELECT batch_id, host, usual_at, count(*) AS run_count, count(*) FILTER (WHERE late) AS late_count,
+       min(recorded_at) FILTER (WHERE late) AS first_late, max(recorded_at) FILTER (WHERE late) AS last_late
+FROM r GROUP BY batch_id, host, usual_at HAVING count(*) FILTER (WHERE late) > 0"""
+
 DUPLICATE_RUNS = """WITH v AS (SELECT run_id, count(*) AS copies FROM perf_runs
                    GROUP BY run_id HAVING count(*) > 1),
 d AS (SELECT run_id, count(*) AS variants FROM (SELECT DISTINCT * FROM perf_runs) GROUP BY run_id)
@@ -312,6 +362,8 @@ def by_job() -> dict[str, str]:
         "failure_rate_by_segment": FAILURE_RATE_BY_SEGMENT, "duplicate_runs": DUPLICATE_RUNS,
         "case_size_conflicts": CASE_SIZE_CONFLICTS,
         "distinct_algorithms_job": DISTINCT_ALGORITHMS, "algorithm_list": ALGORITHM_LIST,
-        "gflops_model": GFLOPS_MODEL,
+        "gflops_model": GFLOPS_MODEL, "host_speedup_stats": HOST_SPEEDUP_STATS,
+        "speedup_trend_by_month": SPEEDUP_TREND_BY_MONTH, "performance_profile": PERFORMANCE_PROFILE,
+        "performance_regressions": PERFORMANCE_REGRESSIONS, "late_upload_report": LATE_UPLOAD_REPORT,
     }
     return names

@@ -8,12 +8,15 @@ the pair join aggregated directly.
 from __future__ import annotations
 
 import math
+import random
+from collections import defaultdict
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from runcompare.operators import speedup
+from runcompare.operators import median, speedup
 from runcompare.operators.roles import Roles, bind
 from runcompare.operators.segments import segments
 
@@ -44,14 +47,13 @@ def close(a, b):
 
 
 @settings(max_examples=25, deadline=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(row, min_size=1, max_size=40), st.sampled_from([2, 5, 1000]))
-def test_pair_free_equals_pairs(spark, rows, hot_rows):
-    """Includes tiny row budgets, so large cases are cut into value sub-ranges."""
+@given(st.lists(row, min_size=1, max_size=40))
+def test_pair_free_equals_pairs(spark, rows):
     data = [(i, *r) for i, r in enumerate(rows)]
     runs = bind(spark.createDataFrame(data, SCHEMA), ROLES)
     segs = segments(runs, [20, 200])
     got = {r.seg_id: r for r in
-           speedup.segment_stats(runs, "A", "B", segs, hot_rows=hot_rows).collect()}
+           speedup.segment_stats(runs, "A", "B", segs).collect()}
     from runcompare.operators.segments import assign
     want = {r.seg_id: r for r in brute(assign(speedup.pairs(runs, "A", "B"), segs)).collect()}
     for seg_id, g in got.items():
@@ -82,3 +84,45 @@ def test_all_label_pairs_equal_single_pairs(spark, rows):
                                     ["case_id"]).collect()[0]
         assert (r.beat_count, r.total_count) == (one.beat_count, one.total_count)
         assert close(r.max_speedup, one.max_speedup) and close(r.min_speedup, one.min_speedup)
+
+
+def test_one_large_case_equals_pairs(spark):
+    """A case with thousands of close values on both sides, as a smoke test rerun in every batch has."""
+    chance = random.Random(2)
+    runs = [("c", side, chance.choice([1, -1]) * chance.lognormvariate(0, 0.01)) for side in "ab" for _ in range(1500)]
+    a, b = ([(c, y) for c, s, y in runs if s == side] for side in "ab")
+    frame = lambda rows: spark.createDataFrame(rows, "case_id string, y double")
+    got = speedup.speedup_stats(frame(a), frame(b), ["case_id"]).first()
+    assert got.total_count == 1500 ** 2
+    assert got.beat_count == sum(x / y >= 1 for _, x in a for _, y in b)
+
+
+def _speedups(a, b):
+    for x in a:
+        for y in b:
+            if x is None or y is None or math.isinf(x) and math.isinf(y) or x == y == 0:
+                continue
+            yield x / y if y else math.copysign(math.inf, x)
+
+
+@pytest.mark.parametrize("few", [3, 100_000])
+def test_median_equals_sorted_pairs(spark, monkeypatch, few):
+    """Also with a search down to three pairs."""
+    monkeypatch.setattr(median, "FEW_PAIRS", few)
+    chance = random.Random(9)
+    values = {"plain": lambda: chance.lognormvariate(0, 1), "signs": lambda: chance.choice([-2.0, -0.5, 0.1, 3.0, 7.0]),
+              "odd": lambda: chance.choice([0.0, math.inf, -math.inf, 1.0, -1.0, None]), "zero": lambda: 0.0,
+              "ties": lambda: float(chance.randint(1, 4)), "below": lambda: -chance.random(), "ends": lambda: chance.choice([1e-300, 1e200, 2.0])}
+    rows = [(g, f"c{chance.randint(0, 3)}", s, f()) for g, f in values.items() for s in "ab" for _ in range(40)]
+    rows += [("one", "c", "a", 3.0), ("one", "c", "b", 2.0), ("alone", "c", "a", 3.0)]
+    rows = [(g, c, s, -y if g == "below" and s == "a" else y) for g, c, s, y in rows]
+    frame = spark.createDataFrame(rows, "host string, case_id string, side string, y double")
+    got = {r.host: r.median_speedup for r in median.median_speedup(
+        frame.where("side = 'a'").drop("side"), frame.where("side = 'b'").drop("side"), ["case_id", "host"], ["host"]).collect()}
+    sides = defaultdict(list)
+    for g, c, s, y in rows:
+        sides[g, c, s].append(y)
+    for host in [*values, "one"]:
+        found = sorted(x for c in ("c", "c0", "c1", "c2", "c3") for x in _speedups(sides[host, c, "a"], sides[host, c, "b"]))
+        assert close(got[host], found[(len(found) - 1) // 2] if found else None), host
+    assert got.get("alone") is None

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -28,3 +28,36 @@ def test_label_variants_match_python(spark, scale):
             if len(labels) >= 2:
                 want[(col, norm)] = (sorted(labels), sum(labels.values()))
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_clean_runs_match_python(spark, scale):
+    folder = data_dir(scale)
+    rows = {r["run_id"]: r.asDict() for r in jobs.runs_table(spark, folder).collect()}.values()
+    # NaN differs from itself.
+    known = lambda v: v is not None and v == v
+    usual = lambda values: min(Counter(values).items(), key=lambda i: (-i[1], i[0]))[0]
+    groups = defaultdict(list)
+    for column in ("csr_mtx", "strategy"):
+        for r in rows:
+            if r[column] is not None:
+                groups[column, r[column].strip().lower()].append(r[column])
+    spelling = {k: usual(v) for k, v in groups.items()}
+    sizes = defaultdict(list)
+    for r in rows:
+        for column in ("csr_mtx", "strategy"):
+            if r[column] is not None:
+                r[column] = spelling[column, r[column].strip().lower()]
+        for size in ("nnz", "nnz_per_row"):
+            if r["csr_mtx"] is not None and known(r[size]):
+                sizes[r["csr_mtx"], size].append(r[size])
+    sizes = {k: usual(v) for k, v in sizes.items()}
+    for r in rows:
+        for size in ("nnz", "nnz_per_row"):
+            r[size] = sizes.get((r["csr_mtx"], size), r[size])
+        r["gflops_total_time"] = r["gflops_total_time"] if known(r["gflops_total_time"]) else None
+    cleaned = jobs.clean_runs(spark, folder)
+    text = lambda found: sorted(str(tuple(r.values())) for r in found)
+    assert text(r.asDict() for r in cleaned.collect()) == text(rows)
+    again = jobs.cleaning.clean(cleaned, "csr_mtx", "strategy", ("nnz", "nnz_per_row"), "gflops_total_time", "run_id")
+    assert text(r.asDict() for r in again.collect()) == text(rows)
