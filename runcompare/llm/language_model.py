@@ -1,19 +1,16 @@
 """Scoring texts with a smoothed word model and a log-bilinear neural model.
 
 Word counts come from all training texts. The neural model predicts the next word from the two tokens before
-it. Every word that training holds at least ``LEARNED`` times has vectors of its own; rarer ones share those of
-"another word", which is then drawn by its smoothed count, so the model is a distribution over all known words
-and one unknown word. Each position has its own weights, and the weighted vectors of both tokens are added.
+it, each with its own weights for its position. Every word, however rare, has a cell by its hash, and each of
+the ``CLASSES * CLASSES`` cells has a vector as context and one as prediction, so the model's tables keep their
+size while its words grow with the corpus. A word's chance is that of its cell's class, times that of the cell
+within the class, times the word's share of the cell by its smoothed count. The first two are normalised over
+all classes and over all cells of the class by batched matrix products. A cell has room for one unknown word.
 
-The words are the leaves of a binary tree that halves their counts at each node. A word's chance is the product
-of the decisions on the way to it, each the logistic function of the context times the node's vector plus the log
-odds of the counts. So a token costs a few decisions however many words there are, and no table of all pairs of
-words is needed.
-
-Every partition makes one pass of stochastic gradient steps over its own texts from the same starting point.
-Each vector is then averaged by how much the partitions learned about it, so training grows with the corpus and
-needs no shared state. Tasks hold the vectors of all learned words, about 160 bytes a word; the other words are
-joined with the counts, after equal words of a text are merged.
+Vectors are trained by noise-contrastive estimation: a logistic decision tells each token from ``NOISE`` tokens
+drawn from the same batch, for the classes and within each class. Every partition makes one pass over its own
+texts from the same start, and each vector is then averaged by how much the partitions learned about it, so
+training grows with the corpus and needs no shared state.
 
 A token is a word of bytes other than white space, A-Z lower-cased; each text has one more token, its
 end. Null and empty texts consist of that end alone. Rows with the same id are reported as one text.
@@ -33,14 +30,20 @@ from pyspark.sql import functions as F
 from runcompare.llm import text as tx
 from runcompare.operators.ranking import ensure_checkpoint_dir
 
-LEARNED = 10
+CLASSES = 256
+CELLS = CLASSES * CLASSES
 WIDTH = 16
-BATCH = 4096
+NOISE = 4
+BATCH = 16_384
 RATE = 0.1
+# Words whose counts every task holds; those of all other words are joined.
+HELD_WORDS = 1 << 18
 BLOCK_ROWS = 2048
-_OTHER, _END = 0, 1
+_MOST = 60.0
 _END_WORD = np.uint64(0x1F3D5B79_2468ACE1)
 _WORDS = tx.word_bytes(tx.SPACES)
+# Rows of the table of vectors: contexts, cells, classes, and the weights of the two positions.
+_CELL, _CLASS, _NEAR, _FAR = CELLS, 2 * CELLS, 2 * CELLS + CLASSES, 2 * CELLS + CLASSES + 1
 
 
 def _tokens(run: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -77,76 +80,47 @@ def _word_counts(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("times").alias("times")))
 
 
-class Vocabulary:
-    """The learned words with their counts; slot 0 is any other word, slot 1 the end, then by falling count."""
-
-    def __init__(self, words: np.ndarray, times: np.ndarray, tokens: int) -> None:
-        inner = words != _END_WORD
-        ranked = np.lexsort((words[inner], -times[inner]))
-        self.slot_times = np.concatenate([[tokens - times.sum(), times[~inner].sum()], times[inner][ranked]])
-        named = np.concatenate([[_END_WORD], words[inner][ranked]])
-        order = np.argsort(named)
-        self.words, self.slots = named[order], (order + 1).astype(np.int32)
-
-    def look_up(self, tokens: np.ndarray) -> np.ndarray:
-        """Slot of each token."""
-        at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        return np.where(self.words[at] == tokens, self.slots[at], _OTHER)
-
-
 class Bilinear:
-    """The tree over the slots and the vectors of contexts, nodes and the two positions, in one table.
-
-    A node is named by the first slot on its upper side; ``child[side, node]`` is the next node, 0 at a word.
-    """
-
-    def __init__(self, times: np.ndarray) -> None:
-        size = len(times)
-        below = np.concatenate([[0.0], np.cumsum(times + 1.0)])
-        self.child, self.odds = np.zeros((2, size), np.int32), np.zeros(size, np.float32)
-        low, high, parent, side = np.array([0]), np.array([size]), np.array([0]), np.array([0])
-        while len(low):
-            node = np.clip(np.searchsorted(below, (below[low] + below[high]) / 2), low + 1, high - 1)
-            self.child[side, parent] = node
-            self.odds[node] = np.log((below[high] - below[node]) / (below[node] - below[low]))
-            low, high = np.concatenate([low, node]), np.concatenate([node, high])
-            parent, side = np.tile(node, 2), np.repeat([0, 1], len(node))
-            open_ = high - low > 1
-            low, high, parent, side = low[open_], high[open_], parent[open_], side[open_]
-        self.size = size
-        self.values = np.zeros((2 * size + 2, WIDTH), np.float32)
-        self.values[:size] = np.random.default_rng(5).normal(0, 0.3, (size, WIDTH))
-        self.values[-2:] = [[1.0], [0.5]]
-
-    def walk(self, guess: np.ndarray, word: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Level by level: rows not yet at their word, their nodes, whether they go up, and the score for up."""
-        rows = np.arange(len(word))
-        node = np.full(len(word), self.child[0, 0])
-        while len(rows):
-            up = word[rows] >= node
-            score = np.einsum("ij,ij->i", guess[rows], self.values[self.size + node]) + self.odds[node]
-            yield rows, node, up, score
-            node = self.child[up.astype(np.int8), node]
-            more = np.flatnonzero(node)
-            rows, node = rows[more], node[more]
-
-    def chances(self, far: np.ndarray, near: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Natural log of each word's chance after its two tokens."""
-        result = np.zeros(len(word), np.float32)
-        order = np.argsort(word)
-        for low in range(0, len(word), 4 * BATCH):
-            part = order[low:low + 4 * BATCH]
-            guess = self.values[near[part]] * self.values[-2] + self.values[far[part]] * self.values[-1]
-            total = np.zeros(len(part), np.float32)
-            for rows, _, up, score in self.walk(guess, word[part]):
-                against = np.where(up, -score, score)
-                total[rows] -= np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
-            result[part] = total
+    """The vectors, and the weight of each cell: the smoothed counts of its words and of one unknown word."""
+
+    def __init__(self, weights: np.ndarray) -> None:
+        self.weights = weights
+        by_class = weights.reshape(CLASSES, CLASSES)
+        self.class_share = (by_class.sum(1) / weights.sum()).astype(np.float32)
+        self.cell_share = (by_class / by_class.sum(1, keepdims=True)).astype(np.float32)
+        random = np.random.default_rng(5)
+        self.values = np.zeros((_FAR + 1, WIDTH), np.float32)
+        self.values[:_CELL] = random.normal(0, 0.3, (CELLS, WIDTH))
+        self.values[_NEAR], self.values[_FAR] = 1.0, 0.5
+
+    def guess(self, far: np.ndarray, near: np.ndarray) -> np.ndarray:
+        """What the two tokens before lead to expect."""
+        return self.values[near] * self.values[_NEAR] + self.values[far] * self.values[_FAR]
+
+    def chances(self, far: np.ndarray, near: np.ndarray, cell: np.ndarray) -> np.ndarray:
+        """Natural log of the chance of each token's cell after its two tokens."""
+        result = np.zeros(len(cell), np.float32)
+        order = np.argsort(cell.astype(np.uint16), kind="stable")
+        ends = np.searchsorted(cell[order] // CLASSES, np.arange(CLASSES + 1))
+        for low in range(0, len(cell), 4096):
+            part = order[low:low + 4096]
+            result[part] = self._share(self.guess(far[part], near[part]), _CLASS, self.class_share, cell[part] // CLASSES)
+        for group, (first, last) in enumerate(zip(ends[:-1], ends[1:])):
+            for low in range(first, last, 4096):
+                part = order[low:min(last, low + 4096)]
+                result[part] += self._share(self.guess(far[part], near[part]), _CELL + group * CLASSES,
+                                            self.cell_share[group], cell[part] % CLASSES)
         return result
 
+    def _share(self, guess: np.ndarray, first: int, share: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        scores = guess @ self.values[first:first + CLASSES].T
+        np.minimum(scores, _MOST, out=scores)
+        own = scores[np.arange(len(chosen)), chosen] + np.log(share[chosen])
+        return own - np.log(np.exp(scores, out=scores) @ share)
+
 
 class Trainer:
-    """Gradient steps on the likelihood, each vector with its own Adagrad rate."""
+    """Steps of noise-contrastive estimation, each vector with its own Adagrad rate."""
 
     def __init__(self, model: Bilinear) -> None:
         self.model = copy.copy(model)
@@ -155,54 +129,75 @@ class Trainer:
         self.random = np.random.default_rng(6)
 
     def _move(self, rows: np.ndarray, ups: np.ndarray) -> None:
+        """Add the changes of equal neighbouring rows and follow them."""
+        heads = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
+        rows, ups = rows[heads], np.add.reduceat(ups, heads, axis=0)
         self.seen[rows] += np.einsum("ij,ij->i", ups, ups) / WIDTH
         self.model.values[rows] += RATE * ups / np.sqrt(self.seen[rows] + 1e-2)[:, None]
 
-    def _move_sorted(self, rows: np.ndarray, ups: np.ndarray) -> None:
-        heads = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
-        self._move(rows[heads], np.add.reduceat(ups, heads, axis=0))
-
-    def step(self, far: np.ndarray, near: np.ndarray, word: np.ndarray) -> None:
-        # In the order of the words, rows at the same node are neighbours on every level.
-        order = np.argsort(word)
-        far, near, word = far[order], near[order], word[order]
-        m = self.model
-        by_near, by_far = m.values[-2].copy(), m.values[-1].copy()
-        a, b = m.values[near], m.values[far]
-        guess, pull = a * by_near + b * by_far, np.zeros((len(word), WIDTH), np.float32)
-        for rows, node, up, score in m.walk(guess, word):
-            error = (up - 1 / (1 + np.exp(-score)))[:, None].astype(np.float32)
-            pull[rows] += error * m.values[m.size + node]
-            self._move_sorted(m.size + node, error * guess[rows])
+    def _contrast(self, guess: np.ndarray, rows: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+        """Tell each token's row from those of other tokens, named by their places; return the pull on the guess.
+
+        The other tokens follow the counts of their words, so noise and data are compared by the vectors alone.
+        """
+        vectors = self.model.values[rows]
+        odds = np.log(NOISE, dtype=np.float32)
+        error = 1 / (1 + np.exp(np.minimum(np.einsum("ij,ij->i", guess, vectors) - odds, _MOST)))
+        pull, ups = error[:, None] * vectors, error[:, None] * guess
+        for places in others:
+            noise = vectors[places]
+            error = 1 / (1 + np.exp(np.minimum(odds - np.einsum("ij,ij->i", guess, noise), _MOST)))
+            pull -= error[:, None] * noise
+            ups[places] -= error[:, None] * guess
+        self._move(rows, ups)
+        return pull
+
+    def step(self, far: np.ndarray, near: np.ndarray, cell: np.ndarray) -> None:
+        order = np.argsort(cell.astype(np.uint16), kind="stable")
+        far, near, cell = far[order], near[order], cell[order]
+        values, size, at = self.model.values, len(cell), np.arange(len(cell))
+        by_near, by_far, a, b = values[_NEAR].copy(), values[_FAR].copy(), values[near], values[far]
+        guess = a * by_near + b * by_far
+        group = cell // CLASSES
+        first = np.searchsorted(group, group)
+        wide = np.searchsorted(group, group, side="right") - first
+        turns = self.random.random((2, NOISE))
+        # Shifts around the batch, and around the tokens of the same class: each token is noise for one other.
+        pull = self._contrast(guess, _CLASS + group, [(at + int(t * size)) % size for t in turns[0]])
+        pull += self._contrast(guess, _CELL + cell, [first + (at - first + (t * wide).astype(np.int64)) % wide for t in turns[1]])
         slots = np.concatenate([near, far])
-        order = np.argsort(slots)
-        self._move_sorted(slots[order], np.concatenate([pull * by_near, pull * by_far])[order])
-        self._move(np.array([-2, -1]), np.stack([(pull * a).sum(0), (pull * b).sum(0)]))
+        order = np.argsort(slots.astype(np.uint16), kind="stable")
+        self._move(slots[order], np.concatenate([pull * by_near, pull * by_far])[order])
+        self._move(np.array([_NEAR, _FAR]), np.stack([(pull * a).sum(0), (pull * b).sum(0)]))
+
+
+def _cells(tokens: np.ndarray) -> np.ndarray:
+    return (tokens % np.uint64(CELLS)).astype(np.int64)
 
 
-def _before(slots: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Slots two and one tokens earlier; before its start a text has ends."""
-    near = np.concatenate([[_END], slots[:-1]])
-    far = np.concatenate([[_END], near[:-1]])
-    far[firsts[:-1]] = _END
+def _before(cells: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cells of the tokens two and one earlier; before its start a text has ends."""
+    end = int(_END_WORD) % CELLS
+    near = np.concatenate([[end], cells[:-1]])
+    far = np.concatenate([[end], near[:-1]])
+    far[firsts[:-1]] = end
     return far, near
 
 
-def _fit(docs: DataFrame, vocabulary: Vocabulary, start: Bilinear) -> Bilinear:
+def _fit(docs: DataFrame, start: Bilinear) -> Bilinear:
     """Average of the vectors that the partitions reach, each weighted by its gradients there."""
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, start))
+    shared = docs.sparkSession.sparkContext.broadcast(start)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, first = shared.value
-        trainer = Trainer(first)
+        trainer = Trainer(shared.value)
         for run in tx.runs(batches):
             tokens, firsts = _tokens(run)
-            word = known.look_up(tokens)
-            far, near = _before(word, firsts)
-            mix = trainer.random.permutation(len(word))
-            for low in range(0, len(word), BATCH):
+            cell = _cells(tokens)
+            far, near = _before(cell, firsts)
+            mix = trainer.random.permutation(len(cell))
+            for low in range(0, len(cell), BATCH):
                 rows = mix[low:low + BATCH]
-                trainer.step(far[rows], near[rows], word[rows])
+                trainer.step(far[rows], near[rows], cell[rows])
         moved = np.flatnonzero(trainer.seen)
         for rows in np.split(moved, np.flatnonzero(np.diff(moved // BLOCK_ROWS)) + 1):
             if len(rows):
@@ -247,27 +242,28 @@ def score(docs: DataFrame, training: Column, id_column: str = "doc_id", text_col
     learned = docs.where(training).select(F.col(text_column).alias("text"))
     counts = _word_counts(learned).checkpoint()
     sums = counts.agg(F.coalesce(F.sum("times"), F.lit(0)).alias("tokens"), F.count("*").alias("kinds")).first()
-    chosen = counts.where((F.col("times") >= LEARNED) | (F.col("word") == int(_END_WORD.view(np.int64)))).toArrow()
-    vocabulary = Vocabulary(chosen.column("word").to_numpy().view(np.uint64), chosen.column("times").to_numpy(),
-                            sums["tokens"])
-    model = _fit(learned, vocabulary, Bilinear(vocabulary.slot_times))
+    held = counts.orderBy(F.desc("times"), "word").limit(HELD_WORDS).toArrow()
+    words = held.column("word").to_numpy().view(np.uint64)
+    order = np.argsort(words)
+    words, times = words[order], held.column("times").to_numpy()[order]
+    by_cell = counts.groupBy(F.pmod("word", F.lit(CELLS)).alias("cell")).agg(F.sum(F.col("times") + 0.5).alias("weight")).toArrow()
+    weights = np.full(CELLS, 0.5)
+    weights[by_cell.column("cell").to_numpy()] += by_cell.column("weight").to_numpy()
+    shared = spark.sparkContext.broadcast((words, times, _fit(learned, Bilinear(weights))))
     whole = sums["tokens"] + 0.5 * (sums["kinds"] + 1)
-    # Half a count is always left for the unknown word.
-    rest = max(whole - (vocabulary.slot_times[1:] + 0.5).sum(), 0.5)
-    shared = spark.sparkContext.broadcast((vocabulary, model))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, fitted = shared.value
+        words, times, fitted = shared.value
         for run in tx.runs(batches):
             tokens, firsts = _tokens(run)
-            word = known.look_up(tokens)
-            far, near = _before(word, firsts)
-            chance = fitted.chances(far, near, word) / np.log(10)
-            other = word == _OTHER
-            count = np.where(other, 0, known.slot_times[word])
+            cell = _cells(tokens)
+            chance = (fitted.chances(*_before(cell, firsts), cell) - np.log(fitted.weights[cell])) / np.log(10)
+            at = np.minimum(np.searchsorted(words, tokens), max(len(words) - 1, 0))
+            other = words[at] != tokens if len(words) else np.ones(len(tokens), bool)
+            count = np.where(other, 0.5, times[at] + 0.5) if len(words) else np.full(len(tokens), 0.5)
             ids = run.column("doc_id").to_numpy()
             each = [np.add.reduceat(v.astype(np.float64), firsts[:-1]) for v in (
-                count > 0, np.where(other, 0, np.log10(count + 0.5)), chance, other)]
+                ~other, np.where(other, 0, np.log10(count)), chance)]
             text = np.repeat(np.arange(len(ids)), np.diff(firsts))[other]
             rare = tokens[other]
             order = np.lexsort((rare, text))
@@ -283,18 +279,18 @@ def score(docs: DataFrame, training: Column, id_column: str = "doc_id", text_col
                  pa.array(np.concatenate([np.zeros(len(ids), np.int64), np.diff(np.append(heads, len(rare)))])),
                  pa.array(np.concatenate([np.diff(firsts), gap.astype(np.int64)])),
                  *(pa.array(np.concatenate([v, gap])) for v in each)],
-                ["doc_id", "word", "times", "n_tokens", "known", "base", "model", "others"])
+                ["doc_id", "word", "times", "n_tokens", "known", "base", "model"])
 
     parts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(
-        measure, "doc_id long, word long, times long, n_tokens long, known double, base double, model double, "
-                 "others double")
+        measure, "doc_id long, word long, times long, n_tokens long, known double, base double, model double")
     seen = counts.select("word", F.col("times").alias("seen"))
     rare = F.col("times") * F.log10(F.coalesce("seen", F.lit(0)) + 0.5)
     known = F.when(F.col("seen").isNotNull(), F.col("times")).otherwise(0)
     return (parts.join(seen, "word", "left").groupBy("doc_id")
             .agg(F.sum("n_tokens").alias("n_tokens"),
                  (F.sum("known").cast("long") + F.sum(known)).alias("n_known"),
-                 (F.sum("base") + F.sum(rare)).alias("base"),
-                 (F.sum("model") + F.sum(rare) - F.sum("others") * float(np.log10(rest))).alias("score"))
+                 (F.sum("base") + F.sum(rare)).alias("base"), F.sum("model").alias("model"))
+            # A word's share of its cell is its smoothed count, as in the base score.
             .select("doc_id", "n_tokens", "n_known", F.lit(int(sums["tokens"])).alias("train_tokens"),
-                    (F.col("base") - F.col("n_tokens") * float(np.log10(whole))).alias("base_score"), "score"))
+                    (F.col("base") - F.col("n_tokens") * float(np.log10(whole))).alias("base_score"),
+                    (F.col("base") + F.col("model")).alias("score")))

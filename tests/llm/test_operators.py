@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -181,11 +183,26 @@ def test_every_repeated_word_is_learned(spark):
 
 
 def test_word_chances_sum_to_one():
-    model = language_model.Bilinear(np.array([5, 900, 400, 30, 30, 10, 10]))
+    model = language_model.Bilinear(np.random.default_rng(2).integers(1, 900, language_model.CELLS) + 0.5)
     model.values[:] = np.random.default_rng(1).normal(0, 1, model.values.shape)
-    for far, near in ((0, 1), (3, 6)):
-        chances = model.chances(np.full(7, far), np.full(7, near), np.arange(7))
-        assert np.exp(chances).sum() == pytest.approx(1, abs=1e-5)
+    every = np.arange(language_model.CELLS)
+    for far, near in ((0, 1), (3, 60_000)):
+        chances = model.chances(np.full(len(every), far), np.full(len(every), near), every)
+        assert np.exp(chances.astype(float)).sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_word_counts_match_plain_python(spark, monkeypatch):
+    """Also for words whose counts the tasks do not hold."""
+    monkeypatch.setattr(language_model, "HELD_WORDS", 3)
+    rows = list(enumerate(TEXTS + ["word1 Word1 new", "unseen " * 3]))
+    words = {i: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) + [None] for i, t in rows}
+    times = Counter(w for i, ws in words.items() if i % 3 for w in ws)
+    total, kinds = sum(times.values()), len(times)
+    got = by_id(language_model.score(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 3 != 0))
+    for i, ws in words.items():
+        base = sum(math.log10((times[w] + 0.5) / (total + 0.5 * (kinds + 1))) for w in ws)
+        assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(ws), sum(times[w] > 0 for w in ws), total)
+        assert got[i].base_score == pytest.approx(base)
 
 
 def test_secrets_and_personal_data(spark, docs, empty):
