@@ -74,14 +74,18 @@ def _contexts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return packed
 
 
+def _place(id_column: str) -> Column:
+    """A number from 0 up to 1 by a hash of the id, fine enough for any number of rows."""
+    return F.shiftrightunsigned(F.xxhash64(id_column), 11) / 2.0 ** 53
+
+
 def _sample(docs: DataFrame, rows_per_language: int) -> DataFrame:
     """About so many rows of each language, chosen by a hash of the id; one count per language is read first."""
     sizes = {row["label"]: row["count"] for row in docs.groupBy("label").count().collect()}
     if not sizes:
         return docs.select("text", "label")
-    share = F.create_map(*(F.lit(v) for label, rows in sizes.items()
-                           for v in (label, min(1_000_000, rows_per_language * 1_000_000 // rows))))
-    return docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share[F.col("label")]).select("text", "label")
+    share = F.create_map(*(F.lit(v) for label, rows in sizes.items() for v in (label, rows_per_language / rows)))
+    return docs.where(_place("doc_id") < share[F.col("label")]).select("text", "label")
 
 
 def train(docs: DataFrame, label_column: str = "lang", id_column: str = "doc_id",

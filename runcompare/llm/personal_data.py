@@ -38,7 +38,6 @@ WORTH = {"email": 0.8, "ip": 0.5, "card": 0.7, "phone": 0.5, "iban": 0.8}
 CONTEXT = {"email": "e-?mail|contact|write", "ip": "ip|address|host|server", "card": "card|credit|visa|payment",
            "phone": "phone|tel|call|mobile|fax", "iban": "iban|account|bank|transfer"}
 RAISE = 0.2
-CONTEXT_CHARACTERS = 40
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 
 
@@ -95,13 +94,12 @@ def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text")
         "doc_id", "text", *(find(k, p).alias(k) for k, p in KINDS.items()))
     kept = {k: _confirmed(k, sp.located(F.col("text"), F.col(k), p, k, rank))
             for rank, (k, p) in enumerate(KINDS.items())}
-    based = found.select("doc_id", "text", F.array_sort(F.concat(*(kept[k] for k in list(KINDS)[:4]))).alias("base"),
+    based = found.select("doc_id", F.array_sort(F.concat(*(kept[k] for k in list(KINDS)[:4]))).alias("base"),
                          kept["iban"].alias("accounts"))
-    whole = based.select("doc_id", "text", "base", F.array_sort(F.concat("base", "accounts")).alias("spans"))
+    whole = based.select("doc_id", "base", F.array_sort(F.concat("base", "accounts")).alias("spans"))
 
     def worth(span: Column) -> Column:
-        low = F.greatest(span["start"] - CONTEXT_CHARACTERS, F.lit(0))
-        before = F.lower(F.col("text").substr(low + 1, span["start"] - low))
+        before = F.lower(span["before"])
         value = F.lit(0.0)
         for kind, words in CONTEXT.items():
             near = before.rlike(rf"\b(?:{words})\b")

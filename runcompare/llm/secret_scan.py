@@ -52,9 +52,10 @@ def train(samples: DataFrame) -> list[float]:
 
     Rare pairs lean on how often the second character occurs at all.
     """
+    signs = F.split("sample", "")
     pairs = (samples.where(F.length("sample") > 1)
-             .select("random", F.explode(F.transform(F.sequence(F.lit(1), F.length("sample") - 1),
-                                                     lambda i: F.col("sample").substr(i, F.lit(2)))).alias("pair"))
+             .select("random", F.explode(F.zip_with(F.slice(signs, 1, F.length("sample") - 1), F.slice(
+                 signs, 2, F.length("sample") - 1), lambda a, b: F.concat(a, b))).alias("pair"))
              .where(F.col("pair").rlike(r"^[\x21-\x7E]{2}$")).groupBy("random", "pair").count())
     times = {(row["random"], *map(ord, row["pair"])): row["count"] for row in pairs.collect()}
     before, single = Counter(), Counter()
@@ -79,9 +80,11 @@ def scan(docs: DataFrame, ratios: list[float], least: float = LEAST_RATIO, id_co
     table = F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<double>")
 
     def ratio(run):
-        code = lambda i: F.ascii(run.substr(i, F.lit(1)))
-        return F.aggregate(F.sequence(F.lit(1), F.length(run) - 1), F.lit(0.0),
-                           lambda total, i: total + F.get(table, code(i) * 128 + code(i + 1)))
+        start = F.struct(F.lit(0.0).alias("total"), F.lit(None).cast("int").alias("last"))
+        step = lambda held, sign: F.struct(
+            (held["total"] + F.coalesce(F.get(table, held["last"] * 128 + F.ascii(sign)), F.lit(0.0))).alias("total"),
+            F.ascii(sign).alias("last"))
+        return F.aggregate(F.split(run, ""), start, step, lambda held: held["total"])
 
     text = F.coalesce(F.col(text_column), F.lit(""))
     found = docs.select(F.col(id_column).cast("long").alias("doc_id"), text.alias("text")).select(
@@ -92,6 +95,5 @@ def scan(docs: DataFrame, ratios: list[float], least: float = LEAST_RATIO, id_co
         F.filter(spans["assign"], lambda s: F.length(value(s)) >= 12), spans["access"], spans["hex"])).alias("base"),
         F.when(F.exists("random", lambda run: ratio(run) >= least), F.filter(
             spans["random"], lambda s: ratio(s["match"]) >= least)).alias("likely"))
-    apart = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
     return based.select("doc_id", "base", F.when(F.col("likely").isNull(), F.col("base")).otherwise(
-        F.array_sort(F.concat("base", F.filter("likely", apart)))).alias("spans"))
+        sp.apart(F.col("base"), F.col("likely"))).alias("spans"))

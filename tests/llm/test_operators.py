@@ -220,6 +220,59 @@ def test_secrets_and_personal_data(spark, docs, empty):
     assert secret_scan.scan(empty, model).count() == personal_data.scan(empty).count() == 0
 
 
+def _fixed_spans(text, kinds, checks):
+    """Spans of the fixed kinds by plain leftmost search."""
+    found = [(m.start(), rank, f"{kind}:{m.start()}:{m.end()}") for rank, (kind, pattern) in enumerate(kinds.items())
+             for m in re.finditer(pattern, text) if checks[kind](m)]
+    return [span for _, _, span in sorted(found)]
+
+
+def _luhn(digits):
+    return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+
+def test_fixed_spans_match_plain_search(spark):
+    """Made-up texts of the signs that secrets and personal data consist of."""
+    chance = random.Random(6)
+    parts = ["password", "API_key", "token", ' = "', ":", "AKIA" + "A1" * 8, "AKIA", "deadbeef" * 3, "0123456789abcdef", "Zx9/+_-.=" * 2,
+             " ", "\n", "é🙂", "ann", "@", "b-c.org", ".", "1.2.3.4", "255.256.1.1", "4111 1111 1111 1111", "411-1", "+44 (20) 7946", "5", "+", "x"]
+    texts = ["".join(chance.choice(parts) for _ in range(chance.randint(1, 40))) for _ in range(1500)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    secrets = {"assign": r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+               "access": "AKIA[A-Z0-9]+", "hex": "[0-9a-f]+"}
+    long_enough = {"assign": lambda m: len(m[2]) >= 12, "access": lambda m: len(m[0]) >= 18, "hex": lambda m: len(m[0]) >= 16}
+    personal = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+                "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+    digits = lambda m: re.sub("[^0-9]", "", m[0])
+    valid = {"email": lambda m: True, "ip": lambda m: all(int(p) <= 255 for p in m[0].split(".")),
+             "card": lambda m: 12 <= len(digits(m)) <= 19 and _luhn(digits(m)), "phone": lambda m: 9 <= len(digits(m)) <= 15}
+    for found, kinds, checks in ((secret_scan.scan(frame, [0.0] * 128 ** 2), secrets, long_enough),
+                                 (personal_data.scan(frame), personal, valid)):
+        for i, row in by_id(found).items():
+            assert [f"{s.kind}:{s.start}:{s.end}" for s in row.base] == _fixed_spans(texts[i], kinds, checks), texts[i]
+
+
+def test_very_long_runs_and_many_spans(spark):
+    """Times grow with the text: these take hours if they grow with its square."""
+    chance = random.Random(1)
+    run = "".join(chance.choices("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz23456789", k=1_000_000))
+    hashes = " ".join(f"{chance.getrandbits(128):032x}" for _ in range(50_000))
+    people = " ".join(f"user{i}@example.org" for i in range(100_000))
+    frame = spark.createDataFrame([(0, f"data {run} end"), (1, hashes)], "doc_id long, text string").repartition(2)
+    got = by_id(secret_scan.scan(frame, [1.0] * 128 ** 2))
+    assert [(s.kind, s.start, s.end) for s in got[0].spans] == [("random", 5, 1_000_005)]
+    assert len(got[1].base) == len(got[1].spans) == 50_000
+    found = personal_data.scan(spark.createDataFrame([(0, people)], "doc_id long, text string")).first()
+    assert len(found.base) == 100_000 and people[found.base[-1].start:] == "user99999@example.org"
+
+
+def test_language_sample_of_very_many_rows(spark, monkeypatch):
+    """A share far below one in a million still leaves rows."""
+    ids = spark.range(3_000_000).select(language_id._place("id").alias("p"))
+    low, high, small = ids.agg(F.min("p"), F.max("p"), F.count_if(F.col("p") < 1e-5)).first()
+    assert 0 < low < 1e-5 and 0.99999 < high < 1 and 10 < small < 60
+
+
 def test_account_numbers_end_by_country(spark):
     # Published sample numbers in made-up sentences.
     german, british = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
