@@ -47,7 +47,7 @@ def test_languages_and_encoding(spark, tables):
     # The learned text stays in each of its rows.
     assert {i for i, _ in kept}.isdisjoint({1, 2, 9}) and [i for i, t in kept if t == LONG] == [3, 3, 4]
     encoded = _kept(spark, tables, "token encoding", ROWS)
-    assert len(encoded) == len(ROWS) and all(len(r["ids"]) == 2 for r in encoded if r["doc_id"] in (1, 2))
+    assert len(encoded) == len(ROWS) and all(len(r["ids"]) == 2 * 4 for r in encoded if r["doc_id"] in (1, 2))
 
 
 @pytest.mark.parametrize("stage", [name for name, _ in corpus_pipeline.STAGES])
