@@ -90,14 +90,14 @@ def parse_cut_text(text: Column) -> Column:
 
     The text is split at semicolons, commas and white space. Tokens made only of
     decimal digits (of any script) become integers; other tokens such as '-5',
-    '2.5' or '1e6' are ignored, so '1,000' gives 1 and 0. NULL or empty text
-    gives an empty array.
+    '2.5' or '1e6' are ignored, so '1,000' gives 1 and 0. A number too large for
+    a long counts as the largest one, which no size exceeds either. NULL or empty
+    text gives an empty array.
     """
     src, dst = _decimal_digit_map()
     tokens = F.split(F.coalesce(text, F.lit("")), r"(?U)[;,\s]+")
     digits = F.filter(tokens, lambda t: t.rlike(r"^\p{Nd}+$"))
-    values = F.transform(digits, lambda t: F.translate(t, src, dst).try_cast("long"))
-    return F.filter(values, lambda v: v.isNotNull())
+    return F.transform(digits, lambda t: F.coalesce(F.translate(t, src, dst).try_cast("long"), F.lit(2 ** 63 - 1)))
 
 
 def normal_label(c: Column) -> Column:

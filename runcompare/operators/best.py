@@ -126,10 +126,9 @@ def missing_runs(kept: DataFrame, algos: Sequence[str]) -> DataFrame:
 
 def virtual_best(kept: DataFrame, segs: DataFrame, baseline: str) -> DataFrame:
     """Per segment: speedup of each case's winner over the baseline's best run on that case."""
-    win = winners_of(kept)
-    base = (kept.where((F.col("algo") == baseline) & F.col("y").isNotNull())
-            .groupBy("seg_id", "case_id").agg(F.max("y").alias("base_y")))
-    both = win.join(base, ["seg_id", "case_id"]).select(
+    cases = kept.where(F.col("y").isNotNull()).groupBy("seg_id", "case_id").agg(
+        F.max("y").alias("best_y"), F.max(F.when(F.col("algo") == baseline, F.col("y"))).alias("base_y"))
+    both = cases.where(F.col("base_y").isNotNull()).select(
         "seg_id", speedup(F.col("best_y"), F.col("base_y")).alias("s"))
     stats = both.groupBy("seg_id").agg(
         F.count(F.lit(1)).alias("case_count"), F.max("s").alias("max_speedup"),

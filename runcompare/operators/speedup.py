@@ -276,6 +276,18 @@ def segment_stats(runs: DataFrame, a: str, b: str, segs: DataFrame,
     return finish_stats(out)
 
 
+def stats_of_pairs(pair_df: DataFrame, a: str, b: str, segs: DataFrame) -> DataFrame:
+    """The statistics of :func:`segment_stats` from pairs that exist already."""
+    s = F.col("speedup")
+    st = assign(pair_df.select("x", "speedup"), segs).groupBy("seg_id").agg(
+        F.max(s).alias("max_speedup"), F.min(s).alias("min_speedup"),
+        F.nanvl(F.avg(s), F.lit(None).cast("double")).alias("mean_speedup"),
+        F.count_if(s >= 1).alias("beat_count"), F.count("*").alias("total_count"))
+    return finish_stats(segs.join(st, "seg_id", "left").select(
+        "seg_id", F.lit(a).alias("alg1"), F.lit(b).alias("alg2"), "xstart", "xend", "max_speedup", "min_speedup",
+        "mean_speedup", "beat_count", "total_count"))
+
+
 def range_summary(runs: DataFrame, a: str, b: str, start: int, end: int,
                   use_flag: bool = True) -> DataFrame:
     """Speedup statistics over the pairs whose size lies in ``[start, end)``; always one row."""

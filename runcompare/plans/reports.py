@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from runcompare.operators import best, speedup
+from runcompare.operators.ranking import ensure_checkpoint_dir
 from runcompare.operators.roles import Roles, bind
 from runcompare.operators.segments import segments
 from runcompare.plans.output import write_tables
@@ -41,13 +42,11 @@ class BestOf:
 
 def head_to_head(table: DataFrame, roles: Roles, a: str, b: str, cuts: Sequence[int],
                  tie: Sequence[str] = ("run_a", "run_b")) -> HeadToHead:
-    """Lazy head-to-head analysis: statistics and band from the same bound runs."""
+    """Head-to-head analysis: the pairs are built and staged once, statistics and band follow from them."""
     runs = bind(table, roles)
-    segs = segments(runs, cuts)
-    use_flag = roles.failed is not None
-    stats = speedup.segment_stats(runs, a, b, segs, use_flag)
-    band = speedup.band(speedup.pairs(runs, a, b, use_flag))
-    return HeadToHead(band=band, stats=stats, tie=tie)
+    ensure_checkpoint_dir(table.sparkSession)
+    pairs = speedup.pairs(runs, a, b, roles.failed is not None).checkpoint()
+    return HeadToHead(band=speedup.band(pairs), stats=speedup.stats_of_pairs(pairs, a, b, segments(runs, cuts)), tie=tie)
 
 
 def best_of(table: DataFrame, roles: Roles, algos: Sequence[str], cuts: Sequence[int],

@@ -8,7 +8,8 @@ from datetime import datetime
 
 import pytest
 
-from runcompare.plans import jobs, landed, output
+from runcompare.operators.roles import Roles
+from runcompare.plans import jobs, landed, output, reports
 from runcompare.sources import result_files as rf
 from runcompare.sources import run_store
 from tests.test_sources import FILES_SCHEMA, _workbook
@@ -146,6 +147,30 @@ def test_best_of_by_thread_count(spark, tmp_path, uploads):
     assert {tuple(r)[:6] for r in landed.threads_best_of_report(spark, folder).collect()} == wanted
 
 
+def test_both_head_to_head_tables(spark, uploads):
+    """Outline and statistics, read back, against pairs built in plain Python."""
+    runs = [r | {"place": 100 * r["at"][0] + r["at"][1], "failed": r.get("failed")} for r in _runs(uploads)]
+    columns = ["csr_mtx", "strategy", "nnz", "GFLOPS(total_time)", "failed", "place"]
+    table = spark.createDataFrame([[r[c] if c != "failed" or r[c] is None else float(r[c]) for c in columns] for r in runs],
+                                  "csr_mtx string, strategy string, nnz long, `GFLOPS(total_time)` double, failed double, place long")
+    roles = Roles(case="csr_mtx", algo="strategy", x="nnz", y="GFLOPS(total_time)", failed="failed", order=("place",), run="place")
+    paths = reports.run_head_to_head(spark, table, roles, "adapt_v2", "row_scalar", [1000])
+    side = lambda algo: [r for r in runs if r["strategy"] == algo and (r["failed"] or 0) <= 0]
+    y = "GFLOPS(total_time)"
+    pairs = [(a["nnz"], a[y] / b[y] if a[y] and b[y] else None, a["place"], b["place"]) for a in side("adapt_v2")
+             for b in side("row_scalar") if a["csr_mtx"] == b["csr_mtx"]]
+    for low, row in zip((50, 1000), spark.read.parquet(paths["statistics"]).orderBy("seg_id").collect()):
+        some = [s for x, s, *_ in pairs if x is not None and (x < 1000) == (low == 50)]
+        known = [s for s in some if s is not None]
+        assert (row.max_speedup, row.min_speedup, row.beat_count, row.total_count) == (
+            max(known), min(known), sum(s >= 1 for s in known), len(some))
+        assert row.mean_speedup == pytest.approx(sum(known) / len(known))
+    outline = [tuple(r)[1:4] + tuple(r)[5:] for r in spark.read.parquet(paths["outline"]).orderBy("pos").collect()]
+    pairs.sort(key=lambda p: (p[0] is None, p[0] or 0, p[2], p[3]))
+    upper = [(0, x, max(s or 1, 1), a, b) for x, s, a, b in pairs]
+    assert outline == upper + [(1, x, None if s is None else min(s, 1), a, b) for x, s, a, b in reversed(pairs)]
+
+
 def test_win_share_of_each_file(spark, tmp_path, uploads):
     folder = _landed(spark, tmp_path, _files(uploads))
     got = {tuple(r)[:7] for r in landed.win_share_per_file(spark, folder).collect()}
