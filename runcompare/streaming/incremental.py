@@ -15,15 +15,15 @@ micro-batch goes through ``foreachBatch`` into a state folder:
   runs recorded long before.
 
 The current result is a small computation over the latest committed state
-(``*_result`` functions), so a micro-batch writes only its state. Segment
-boundaries are fixed when the stream starts (they come from the complete
+(``*_result`` functions). Each micro-batch publishes it under ``result/epoch=e``,
+so readers see it change while the stream runs. Segment boundaries are fixed when the stream starts (they come from the complete
 table, see :func:`runcompare.operators.segments.fixed_segments`).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,14 +35,17 @@ from runcompare.operators.segments import assign, fixed_segments
 
 @dataclass(frozen=True)
 class StreamSetup:
-    """Where the stream reads, keeps its checkpoint and writes its state.
+    """Where the stream reads, keeps its checkpoint and writes its state and results.
 
-    ``files_per_trigger`` landed files make one micro-batch (in arrival order).
+    ``files_per_trigger`` landed files make one micro-batch (in arrival order). ``trigger`` says when they are
+    taken: by default all that have landed, then the stream ends; ``{"processingTime": "1 minute"}`` keeps it
+    running.
     """
 
     source_dir: str
     work_dir: str
     files_per_trigger: int = 1
+    trigger: Mapping[str, object] = field(default_factory=lambda: {"availableNow": True})
 
     @property
     def checkpoint(self) -> str:
@@ -66,14 +69,24 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def _run(spark: SparkSession, setup: StreamSetup, handler) -> None:
+def published(spark: SparkSession, setup: StreamSetup) -> DataFrame:
+    """The results of all micro-batches, each with its ``epoch``."""
+    return spark.read.parquet(f"{setup.work_dir.rstrip('/')}/result")
+
+
+def _run(spark: SparkSession, setup: StreamSetup, handler: Callable[[DataFrame, int], None],
+         result: Callable[[], DataFrame]) -> None:
+    def step(batch: DataFrame, epoch: int) -> None:
+        handler(batch, epoch)
+        _write(result(), f"{setup.work_dir.rstrip('/')}/result/epoch={epoch}")
+
     schema = spark.read.parquet(setup.source_dir).schema
     stream = (spark.readStream.schema(schema)
               .option("maxFilesPerTrigger", setup.files_per_trigger)
               .parquet(setup.source_dir))
-    query = (stream.writeStream.foreachBatch(handler)
+    query = (stream.writeStream.foreachBatch(step)
              .option("checkpointLocation", setup.checkpoint)
-             .trigger(availableNow=True).start())
+             .trigger(**setup.trigger).start())
     query.awaitTermination()
 
 
@@ -109,7 +122,7 @@ def win_counts_stream(spark: SparkSession, setup: StreamSetup, roles: Roles,
                  .select("seg_id", "case_id", "w.y", "w.ord", "w.algo"))
         _write(state, setup.state("winners", epoch))
 
-    _run(spark, setup, handle)
+    _run(spark, setup, handle, lambda: win_counts_result(spark, setup))
 
 
 def win_counts_result(spark: SparkSession, setup: StreamSetup) -> DataFrame:
@@ -137,7 +150,7 @@ def case_coverage_stream(spark: SparkSession, setup: StreamSetup, roles: Roles,
         state = both.groupBy("seg_id", "case_id").agg(F.sum("n").cast("long").alias("n"))
         _write(state, setup.state("cases", epoch))
 
-    _run(spark, setup, handle)
+    _run(spark, setup, handle, lambda: case_coverage_result(spark, setup, algos, bounds))
 
 
 def case_coverage_result(spark: SparkSession, setup: StreamSetup, algos: Sequence[str],
@@ -196,7 +209,7 @@ def speedup_segment_stats_stream(spark: SparkSession, setup: StreamSetup, roles:
         _write(speedup.combine_parts(prior.unionByName(fresh), ["seg_id"]),
                setup.state("parts", epoch))
 
-    _run(spark, setup, handle)
+    _run(spark, setup, handle, lambda: speedup_segment_stats_result(spark, setup, a, b, bounds))
 
 
 def speedup_segment_stats_result(spark: SparkSession, setup: StreamSetup, a: str, b: str,
