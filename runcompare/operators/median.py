@@ -151,7 +151,8 @@ def median_speedup(a_side: DataFrame, b_side: DataFrame, keys: Sequence[str], gr
     place = lambda size: F.floor(F.log2(size) / wide)
     least, most = F.col("y") / F.col("to"), F.col("y") / F.col("from")
     left = _side(a, state, group, True).select(
-        "_k", "_s", *group, "sign", "rank", "all", "over", "left", F.col("y").alias("y_a"), F.col("w").alias("w_a"), least.alias("least"), most.alias("most"),
+        "_k", "_s", *group, "sign", "rank", "all", "over", "left", F.col("y").alias("y_a"), F.col("w").alias("w_a"),
+        least.alias("least"), most.alias("most"),
         F.explode(F.sequence(place(F.greatest(least, F.lit(5e-324))), place(F.least(most, F.lit(1.7e308))))).alias("_at"))
     right = _side(b, state, group, False).select("_k", "_s", place(F.col("y")).alias("_at"), F.col("y").alias("y_b"),
                                                  F.col("w").alias("w_b"))
