@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runcompare.functions.columns import speedup
@@ -96,6 +96,28 @@ def win_share(win: DataFrame, segs: DataFrame, within: Sequence[str] = ()) -> Da
                     (F.col("best_count") / F.col("total_count")).alias("best_ratio")))
 
 
+def standing_changes(kept: DataFrame, segs: DataFrame, new: Column) -> DataFrame:
+    """Per segment and algorithm: cases it wins without the ``new`` runs and with them.
+
+    ``taken_count`` are the cases it wins now that another algorithm won before. Both winners of a case come
+    from one aggregate. Algorithms without a win before or after have no row.
+    """
+    key = F.struct((-F.col("y")).alias("neg_y"), "ord")
+    cases = kept.where(F.col("y").isNotNull()).groupBy("seg_id", "case_id").agg(
+        F.min_by("algo", F.when(~new, key)).alias("old"), F.min_by("algo", key).alias("now"))
+    one, none = F.lit(1), F.lit(0)
+    taken = F.when(F.col("old") != F.col("now"), 1).otherwise(0)
+    wins = cases.select("seg_id", F.inline(F.array(
+        F.struct(F.col("old").alias("algo"), one.alias("before"), none.alias("after"), none.alias("taken")),
+        F.struct(F.col("now").alias("algo"), none.alias("before"), one.alias("after"), taken.alias("taken")))))
+    counts = wins.where(F.col("algo").isNotNull()).groupBy("seg_id", "algo").agg(
+        *(F.sum(c).alias(f"{c}_count") for c in ("before", "after", "taken")))
+    share = lambda c: F.coalesce(F.try_divide(F.col(c), F.sum(c).over(Window.partitionBy("seg_id"))), F.lit(0.0))
+    return counts.join(F.broadcast(segs), "seg_id").select(
+        "seg_id", "algo", "xstart", "xend", "before_count", share("before_count").alias("before_ratio"),
+        "after_count", share("after_count").alias("after_ratio"), "taken_count")
+
+
 def coverage(kept: DataFrame, segs: DataFrame, expected: int) -> DataFrame:
     """Per segment: cases with kept runs and those whose kept row count differs from ``expected``."""
     per_case = kept.groupBy("seg_id", "case_id").agg(F.count(F.lit(1)).alias("n"))

@@ -1,6 +1,6 @@
-"""Runs over time: algorithms that have become slower, and runs that were recorded long before their upload.
+"""Runs over time: algorithms that have become slower, uploads unlike the runs before them, and late uploads.
 
-Both compare single runs with the usual value of many, so both rest on an exact median that needs no group
+All compare single runs with the usual value of many, so all rest on an exact median that needs no group
 in one place.
 """
 
@@ -38,6 +38,27 @@ def regressions(runs: DataFrame, least_ratio: float = 0.8) -> DataFrame:
             .select(*SERIES, "run_id", "recorded_at", "latest_y", "earlier_count", "usual_y", "ratio"))
 
 
+def unlike_history(landed: DataFrame, stored: DataFrame, files: DataFrame, least_ratio: float = 0.8) -> DataFrame:
+    """Per file: how its runs compare with the stored runs of the same cases and algorithms.
+
+    ``landed`` has ``file_id, case_id, algo, y`` and ``stored`` the last three, both with a finite ``y`` above 0.
+    Returns a row for each of ``files``: ``run_count``, ``known_count`` (runs whose case and algorithm have
+    stored runs), ``slow_count`` (those below ``least_ratio`` of the stored median) and ``median_ratio``.
+    """
+    series = ["case_id", "algo"]
+    runs = landed.groupBy("file_id", *series, "y").agg(F.count("*").alias("n"))
+    asked = stored.join(landed.select(*series).distinct(), series, "left_semi")
+    usual = middle_value(asked, series, "y", value_range(F.col("y"), RANGES)).withColumnRenamed("y", "usual_y")
+    compared = runs.join(usual, series, "left").select("file_id", "n", (F.col("y") / F.col("usual_y")).alias("ratio"))
+    ratio, n = F.col("ratio"), F.col("n")
+    counts = compared.groupBy("file_id").agg(
+        F.sum("n").alias("run_count"), F.sum(F.when(ratio.isNotNull(), n)).alias("known_count"),
+        F.sum(F.when(ratio < least_ratio, n)).alias("slow_count"))
+    middle = middle_value(compared, ["file_id"], "ratio", value_range(ratio, RANGES), n).withColumnRenamed("ratio", "median_ratio")
+    return files.select("file_id").join(counts, "file_id", "left").join(middle, "file_id", "left").select(
+        "file_id", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("run_count", "known_count", "slow_count")), "median_ratio")
+
+
 def late_runs(runs: DataFrame, tolerance: timedelta = timedelta(hours=24)) -> DataFrame:
     """Per batch and host: runs recorded more than ``tolerance`` before the median time of their batch.
 

@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runcompare.functions.columns import clean_metric, is_failed, quoted
+from runcompare.functions.columns import POS_INF, clean_metric, is_failed, quoted
 
 NO_FLAG_NAMES = ("", "default")
 
@@ -99,6 +99,12 @@ def drop_failed(runs: DataFrame) -> DataFrame:
     return runs.where(~F.col("failed_run"))
 
 
+def measured(runs: DataFrame) -> DataFrame:
+    """Runs that did not fail, of a known case and algorithm, whose metric is finite and above zero."""
+    return drop_failed(runs).where(F.col("case_id").isNotNull() & F.col("algo").isNotNull()
+                                   & (F.col("y") > 0) & (F.col("y") < POS_INF))
+
+
 def select_algorithms(runs: DataFrame, algos: Iterable[str]) -> DataFrame:
     """Runs of the given algorithms, labels compared exactly; NULL never matches."""
     return runs.where(F.col("algo").isin(list(dict.fromkeys(algos))))

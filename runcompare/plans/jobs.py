@@ -16,9 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runcompare.functions.columns import clean_metric
-from runcompare.operators import approx, best, cleaning, history, median, models, quality, speedup
-from runcompare.operators.roles import Roles, bind, distinct_algorithms, list_algorithms
+from runcompare.functions.columns import NEG_INF, POS_INF, clean_metric
+from runcompare.operators import (approx, best, cleaning, history, median, models, quality, scales, significance, speedup,
+                                  switch_points)
+from runcompare.operators.roles import (Roles, bind, distinct_algorithms, drop_failed, list_algorithms, measured,
+                                        select_algorithms)
 from runcompare.operators.segments import assign, in_range, segments, size_extent
 from runcompare.plans import reports
 from runcompare.plans.output import write_tables
@@ -349,6 +351,47 @@ def gflops_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.gflops_model(runs.where(~F.col("failed_run")))
 
 
+# Common scales and choices ----------------------------------------------------
+
+def host_speed_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How fast each host is on equal work; also writes all runs with the metric divided by their host's factor."""
+    table = runs_table(spark, tables_dir)
+    runs = measured(bind(table, RUN_ROLES, keep=("host",))).where(F.col("host").isNotNull()).dropDuplicates(["run"])
+    factors = scales.host_factors(runs)
+    # One row per host, whose number the fit has checked.
+    known = F.broadcast(factors.select("host", "factor"))
+    metric = F.col("gflops_total_time")
+    corrected = (table.join(known, "host", "left")
+                 .withColumn("gflops_total_time", metric / F.coalesce("factor", F.lit(1.0))).select(*table.columns))
+    paths = write_tables(spark, "host_speed_factors", {"factors": factors, "runs": corrected})
+    return spark.read.parquet(paths["factors"])
+
+
+def algorithm_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strength of every algorithm on one scale, from who beats whom on each case."""
+    runs = drop_failed(_runs(spark, tables_dir))
+    return scales.ratings(runs.where("case_id IS NOT NULL AND algo IS NOT NULL AND y IS NOT NULL"))
+
+
+def algorithm_switch_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to five ranges of nonzeros per row, each with the selected algorithm to use there."""
+    runs = select_algorithms(drop_failed(_runs(spark, tables_dir, keep=("nnz_per_row",))), SELECTION)
+    x = F.col("nnz_per_row")
+    kept = runs.where(F.col("case_id").isNotNull() & ~F.isnan(x) & (x > NEG_INF) & (x < POS_INF))
+    winners = best.winners_of(kept.withColumn("seg_id", F.lit(0)), carry=["nnz_per_row"])
+    return switch_points.switch_points(
+        winners.select(F.col("best_nnz_per_row").alias("x"), F.col("best_algorithm").alias("algo")), list(SELECTION))
+
+
+def speedup_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every two selected algorithms and segment: signed-rank test of which is faster."""
+    runs = _runs(spark, tables_dir)
+    segs = _segs(runs)
+    kept = assign(select_algorithms(measured(runs), SELECTION).dropDuplicates(["run"]), segs)
+    return significance.signed_ranks(kept, SELECTION).join(F.broadcast(segs), "seg_id").select(
+        "seg_id", "alg1", "alg2", "xstart", "xend", "case_count", "win_count", "rank_sum", "z")
+
+
 # Data quality -------------------------------------------------------------------
 
 def clean_runs(spark: SparkSession, tables_dir: str) -> DataFrame:

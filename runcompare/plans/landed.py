@@ -14,10 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runcompare.operators import best, speedup
+from runcompare.operators import best, history, speedup
 from runcompare.operators.ranking import ensure_checkpoint_dir
-from runcompare.operators.roles import Roles, bind, drop_failed, select_algorithms
-from runcompare.operators.segments import boundaries_from_extent, segments_from_bounds
+from runcompare.operators.roles import Roles, bind, drop_failed, measured, select_algorithms
+from runcompare.operators.segments import boundaries_from_extent, segments, segments_from_bounds
 from runcompare.plans import jobs, reports
 from runcompare.plans.output import store_dir, write_tables
 from runcompare.sources import result_files as rf
@@ -29,6 +29,12 @@ LANDED_HOVER = ("nnz/row", "mid calc cost", "mid total cost")
 THREAD_ROLES = Roles(case="csr_mtx", algo="strategy", x="threads", y="GFLOPS(total_time)",
                      failed="failed", order=("file_id", "record_no"))
 THREAD_CUTS = (4, 16)
+# Headers of the landed files next to the columns of the runs table that hold the same.
+STORED_NAMES = {"nnz/row": "nnz_per_row", "GFLOPS(total_time)": "gflops_total_time", "mid calc cost": "mid_calc_cost",
+                "mid total cost": "mid_total_cost"}
+# Stored runs have no file, and a missing value sorts first, so they come before the landed ones.
+COMBINED_ROLES = Roles(case="csr_mtx", algo="strategy", x="nnz", y="gflops_total_time", failed="failed",
+                       order=("file_id", "record_no", "batch_id", "row_no"))
 
 
 def files_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,6 +155,36 @@ def threads_best_of_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(paths["win_share"]).orderBy("seg_id", "algo")
 
 
+def upload_history_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the runs of each readable file compare with the stored runs of the same cases and algorithms.
+
+    A file with a low median ratio or many slow runs is implausible and wants a look before it is loaded.
+    """
+    parsed = staged_parse(files_table(spark, tables_dir))
+    landed = measured(bind(rf.runs_from_records(parsed), LANDED_ROLES, keep=("file_id",)))
+    stored = measured(bind(jobs.runs_table(spark, tables_dir), jobs.RUN_ROLES)).dropDuplicates(["run"])
+    return history.unlike_history(landed.select("file_id", "case_id", "algo", "y"), stored.select("case_id", "algo", "y"),
+                                  rf.readable(parsed))
+
+
+def refresh_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add the runs of all landed files to the stored ones and show how the selection's standings change.
+
+    Writes the combined runs table and the quarantine list. The combined table has the columns of the stored
+    runs, with ``failed`` as a number that may be a fraction, and ``file_id`` and ``record_no`` of landed runs;
+    ``COMBINED_ROLES`` reads it.
+    """
+    files = files_table(spark, tables_dir)
+    parsed = staged_parse(files)
+    landed = rf.runs_from_records(parsed).withColumnsRenamed(STORED_NAMES)
+    stored = jobs.runs_table(spark, tables_dir).withColumn("failed", F.col("failed").cast("double"))
+    paths = write_tables(spark, "refreshed_runs", {
+        "runs": stored.unionByName(landed, allowMissingColumns=True), "quarantine": rf.quarantine(parsed, files)})
+    runs = bind(spark.read.parquet(paths["runs"]), COMBINED_ROLES, keep=("file_id",))
+    segs = segments(runs, jobs.CUTS)
+    return best.standing_changes(best.kept_runs(runs, segs, jobs.SELECTION), segs, F.col("file_id").isNotNull())
+
+
 def _segments_per_file(runs: DataFrame, files: DataFrame) -> DataFrame:
     """Segments of each file from its own size extent, or the cuts alone when it has no size."""
     ext = runs.groupBy("file_id").agg(F.min("x").alias("lo"), F.max("x").alias("hi"))

@@ -338,6 +338,23 @@ SELECT algo, n, mz - c1 * mu - c2 * mv AS c0, c1, c2,
        CASE WHEN szz > 0 THEN 1 - (szz - c1 * suz - c2 * svz) / szz END AS r2 FROM c"""
 
 
+SPEEDUP_SIGNIFICANCE = f"""WITH {_RUNS}, {_SEGS},
+once AS (SELECT DISTINCT run_id, case_id, algo, x, y FROM runs
+         WHERE NOT f AND case_id IS NOT NULL AND algo IN {_SELECTION} AND y > 0 AND y < 'inf'::DOUBLE),
+usual AS (SELECT seg_id, xstart, xend, case_id, algo, quantile_disc(y, 0.5) AS y
+          FROM once JOIN segs ON x >= xstart AND x < xend GROUP BY ALL),
+pairs AS (SELECT a.seg_id, a.algo AS alg1, b.algo AS alg2, a.xstart, a.xend, a.y > b.y AS won,
+                 greatest(a.y, b.y) / least(a.y, b.y) AS q
+          FROM usual a JOIN usual b ON a.seg_id = b.seg_id AND a.case_id = b.case_id AND a.algo < b.algo AND a.y <> b.y),
+equal AS (SELECT seg_id, alg1, alg2, xstart, xend, q, count(*)::DOUBLE AS t, count(*) FILTER (won) AS wins
+          FROM pairs GROUP BY ALL),
+ranked AS (SELECT *, sum(t) OVER (PARTITION BY seg_id, alg1, alg2 ORDER BY q) - (t - 1) / 2 AS r FROM equal),
+total AS (SELECT seg_id, alg1, alg2, xstart, xend, sum(t) AS n, sum(wins) AS wins, sum(wins * r) AS ranks,
+                 sum(t * t * t - t) AS ties FROM ranked GROUP BY ALL)
+SELECT seg_id, alg1, alg2, xstart, xend, n::BIGINT AS case_count, wins::BIGINT AS win_count, ranks AS rank_sum,
+       (ranks - n * (n + 1) / 4) / sqrt(n * (n + 1) * (2 * n + 1) / 24 - ties / 48) AS z FROM total"""
+
+
 def by_job() -> dict[str, str]:
     """Reference SQL keyed by the job it describes."""
     names = {
@@ -365,5 +382,6 @@ def by_job() -> dict[str, str]:
         "gflops_model": GFLOPS_MODEL, "host_speedup_stats": HOST_SPEEDUP_STATS,
         "speedup_trend_by_month": SPEEDUP_TREND_BY_MONTH, "performance_profile": PERFORMANCE_PROFILE,
         "performance_regressions": PERFORMANCE_REGRESSIONS, "late_upload_report": LATE_UPLOAD_REPORT,
+        "speedup_significance": SPEEDUP_SIGNIFICANCE,
     }
     return names

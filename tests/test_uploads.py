@@ -175,3 +175,64 @@ def test_win_share_of_each_file(spark, tmp_path, uploads):
     folder = _landed(spark, tmp_path, _files(uploads))
     got = {tuple(r)[:7] for r in landed.win_share_per_file(spark, folder).collect()}
     assert got == {(i, *row) for i, t in uploads.items() for row in _win_share(_runs({i: t}), "nnz", jobs.CUTS)}
+
+
+def _stored(spark, folder, seed):
+    """Made-up stored runs of the same cases, some rows repeated, as a runs table in ``folder``; also as upload rows."""
+    chance = random.Random(seed)
+    runs = [{"csr_mtx": chance.choice(["m1", "m2", "m5", None]), "strategy": chance.choice(jobs.SELECTION[:3]),
+             "nnz": chance.choice([20, 20_000, 500_000]), "GFLOPS(total_time)": chance.choice([0.0, 1.0, 1.5, 2.0, float("inf"), None]),
+             "failed": chance.choice([0, 0, 1, None]), "run_id": n, "at": (0, n)} for n in range(50)]
+    runs += [r | {"at": (0, 50 + n)} for n, r in enumerate(runs[:9])]
+    spark.createDataFrame([(r["run_id"], 0, r["at"][1], *list(r.values())[:5]) for r in runs],
+                          "run_id long, batch_id long, row_no long, csr_mtx string, strategy string, nnz long, "
+                          "gflops_total_time double, failed long").repartition(3).write.parquet(f"{folder}/perf_runs.parquet")
+    return runs
+
+
+def test_uploads_against_history(spark, tmp_path, uploads):
+    folder = _landed(spark, tmp_path, [*_files(uploads), _file(8, "/up/8.csv", b"csr_mtx,strategy\n")])
+    y = "GFLOPS(total_time)"
+    counts = lambda r: (r["csr_mtx"] and r["strategy"] and (r.get("failed") or 0) <= 0 and r[y] and 0 < r[y] < float("inf"))
+    history = defaultdict(list)
+    for run in {r["run_id"]: r for r in _stored(spark, tmp_path, 5)}.values():
+        if counts(run):
+            history[run["csr_mtx"], run["strategy"]].append(run[y])
+    lower_middle = lambda values: sorted(values)[(len(values) - 1) // 2]
+    wanted = {(8, 0, 0, 0, None)}
+    for i, table in uploads.items():
+        runs = [r for r in _runs({i: table}) if counts(r)]
+        ratios = [r[y] / lower_middle(history[key]) for r in runs if (key := (r["csr_mtx"], r["strategy"])) in history]
+        wanted.add((i, len(runs), len(ratios), sum(q < 0.8 for q in ratios), lower_middle(ratios) if ratios else None))
+    assert {tuple(r) for r in landed.upload_history_check(spark, folder).collect()} == wanted
+
+
+def test_standings_before_and_after(spark, tmp_path, uploads, monkeypatch):
+    folder = _landed(spark, tmp_path, _files(uploads))
+    stored, new, written = _stored(spark, tmp_path, 6), _runs(uploads), {}
+    monkeypatch.setattr(landed, "write_tables", lambda *a: written.setdefault("paths", output.write_tables(*a)))
+    got = landed.refresh_standings(spark, folder).collect()
+
+    bounds = sorted([*jobs.CUTS, 20, 500_001])
+
+    def winners(runs):
+        best = {}
+        for r in runs:
+            metric = r["GFLOPS(total_time)"]
+            if r["csr_mtx"] and r["strategy"] in jobs.SELECTION and (r.get("failed") or 0) <= 0 and metric is not None and r["nnz"]:
+                key, entry = (sum(r["nnz"] >= b for b in bounds) - 1, r["csr_mtx"]), (-metric, r["at"], r["strategy"])
+                best[key] = min(best.get(key, entry), entry)
+        return {key: algo for key, (_, _, algo) in best.items()}
+
+    before, after = winners(stored), winners(stored + new)
+    wins = [Counter((seg, algo) for (seg, _), algo in found.items()) for found in (before, after)]
+    totals = [Counter(seg for seg, _ in found) for found in (before, after)]
+    taken = Counter((k[0], algo) for k, algo in after.items() if before.get(k, algo) != algo)
+    share = lambda n, all_: n / all_ if all_ else 0.0
+    assert {tuple(r) for r in got} == {
+        (s, a, bounds[s], bounds[s + 1], wins[0][s, a], share(wins[0][s, a], totals[0][s]), wins[1][s, a],
+         share(wins[1][s, a], totals[1][s]), taken[s, a]) for s, a in wins[0] | wins[1]}
+    assert sum(taken.values()) > 0
+    runs = spark.read.parquet(written["paths"]["runs"])
+    assert runs.count() == len(stored) + len(new) and runs.where("file_id IS NULL").count() == len(stored)
+    assert [r.file_id for r in spark.read.parquet(written["paths"]["quarantine"]).collect()] == [9]
