@@ -7,8 +7,9 @@ and its speedup is ``y_a / y_b`` under the rules of
 
 Two kinds of output are built here:
 
-* Pair-level tables (pairs, band, outline, top speedups), whose size is the
-  number of pairs by definition. They use one equi-join on the case.
+* Pair-level tables (pairs, band, outline), whose size is the number of pairs
+  by definition. They use one equi-join on the case. Top speedups join only
+  the few runs of each case that can take part in them.
 * Statistics (max, min and mean speedup, beat and pair counts), which never
   materialise pairs. For every case the two sides are reduced to a handful of
   aggregates (counts by sign and class, sums, extremes), from which the pair
@@ -301,24 +302,41 @@ def range_summary(runs: DataFrame, a: str, b: str, start: int, end: int,
         "alg1", "alg2", "xstart", "xend", *STAT_COLUMNS)
 
 
-def top_speedups(pair_df: DataFrame, segs: DataFrame, k: int = 10,
-                 salt_buckets: int | None = None) -> DataFrame:
-    """The ``k`` largest speedups per segment, ties by run_a then run_b.
+def _contenders(rows: DataFrame, within: Sequence[str], k: int) -> DataFrame:
+    """Runs of one side that may belong to the ``k`` largest speedups of their ``within`` columns.
 
-    Two-stage top-k: the pairs of a segment are spread over ``salt_buckets``
-    buckets (by default the session's shuffle partition count), each keeps its
-    own top k, and the final ranking sees at most ``k * salt_buckets`` rows per
-    segment. No segment is sorted in one task.
+    Against any one run of the other side, the speedup only rises, only falls or stays the same over the
+    finite values of one sign. So the first ``k`` runs by value either way and by identifier are enough. They
+    are taken in two steps, so that many runs of a case are spread over as many tasks.
     """
-    if salt_buckets is None:
-        salt_buckets = max(1, int(pair_df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    p = assign(pair_df.where(F.col("speedup").isNotNull()), segs)
-    order = [F.col("speedup").desc(), F.col("run_a").asc(), F.col("run_b").asc()]
-    salted = p.withColumn("_salt", F.pmod(F.xxhash64("run_a", "run_b"), F.lit(salt_buckets)))
-    local = salted.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("seg_id", "_salt").orderBy(*order)))
-    cand = local.where(F.col("_r") <= k)
-    ranked = cand.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("seg_id").orderBy(*order)).cast("long"))
-    return ranked.where(F.col("rank") <= k).select(
-        "seg_id", "rank", "case_id", "x", "speedup", "run_a", "run_b")
+    y, run = F.col("y"), F.col("run")
+    buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kind = F.signum(y) * F.when(F.abs(y) == POS_INF, 2).otherwise(1)
+    left = rows.where(y.isNotNull()).select(
+        "*", kind.cast("int").alias("_kind"), F.pmod(F.xxhash64(run), F.lit(buckets)).alias("_salt"))
+    for group in ([*within, "_kind", "_salt"], [*within, "_kind"]):
+        one = Window.partitionBy(*group)
+        places = (F.row_number().over(one.orderBy(*order)) for order in ((y, run), (y.desc(), run), (run,)))
+        left = left.withColumn("_place", F.least(*places)).where(F.col("_place") <= k)
+    return left.drop("_kind", "_salt", "_place")
+
+
+def top_speedups(runs: DataFrame, a: str, b: str, segs: DataFrame, k: int = 10, use_flag: bool = True) -> DataFrame:
+    """The ``k`` largest speedups of A over B per segment, ties by run_a then run_b.
+
+    Only the runs of each case that can take part in them are paired, a bounded number however many runs the
+    case has. The pairs of a segment are ranked in two steps as well.
+    """
+    columns = ["case_id", "x", "y", "run"]
+    first = _contenders(assign(side(runs, a, use_flag).select(*columns), segs), ["case_id", "seg_id"], k)
+    second = _contenders(side(runs, b, use_flag).select("case_id", "y", "run"), ["case_id"], k)
+    paired = join_null_safe(first.withColumnsRenamed({"y": "y_a", "run": "run_a"}),
+                            second.withColumnsRenamed({"y": "y_b", "run": "run_b"}), ["case_id"])
+    best = paired.withColumn("speedup", speedup(F.col("y_a"), F.col("y_b"))).where(F.col("speedup").isNotNull())
+    buckets = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    best = best.withColumn("_salt", F.pmod(F.xxhash64("run_a", "run_b"), F.lit(buckets)))
+    order = [F.col("speedup").desc(), "run_a", "run_b"]
+    for group in (["seg_id", "_salt"], ["seg_id"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("long")
+        best = best.withColumn("rank", place).where(F.col("rank") <= k)
+    return best.select("seg_id", "rank", "case_id", "x", "speedup", "run_a", "run_b")

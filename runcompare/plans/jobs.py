@@ -215,7 +215,7 @@ def speedup_trend_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_speedups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten largest speedups of A over B in each segment."""
     runs = _runs(spark, tables_dir)
-    return speedup.top_speedups(speedup.pairs(runs, ALG_A, ALG_B, True), _segs(runs), 10)
+    return speedup.top_speedups(runs, ALG_A, ALG_B, _segs(runs), 10)
 
 
 def approx_speedup_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

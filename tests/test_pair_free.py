@@ -126,3 +126,24 @@ def test_median_equals_sorted_pairs(spark, monkeypatch, few):
         found = sorted(x for c in ("c", "c0", "c1", "c2", "c3") for x in _speedups(sides[host, c, "a"], sides[host, c, "b"]))
         assert close(got[host], found[(len(found) - 1) // 2] if found else None), host
     assert got.get("alone") is None
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_top_speedups_equal_sorted_pairs(spark, seed):
+    """Few and many runs of a case, zeros, infinities and repeated rows."""
+    chance = random.Random(seed)
+    odd = [0.0, -0.0, math.inf, -math.inf, None, math.nan, 1.0, -1.0]
+    draw = {"c1": lambda: chance.choice(odd), "c2": lambda: -chance.random(), "c3": lambda: chance.lognormvariate(0, 1),
+            "c4": lambda: 0.0, None: lambda: chance.choice([1.0, 2.0, -3.0])}
+    cases = list(draw)[seed:seed + 3]
+    rows = [(i, case, chance.choice("AB"), chance.choice([5, 50, 500]), draw[case](), chance.choice([0, 0, 0, 1]))
+            for i, case in enumerate(cases * 60)]
+    runs = bind(spark.createDataFrame(rows + rows[:20], SCHEMA).repartition(3), ROLES)
+    segs = segments(runs, [20, 200])
+    got = [tuple(r) for r in speedup.top_speedups(runs, "A", "B", segs, 4).orderBy("seg_id", "rank").collect()]
+    pairs = speedup.pairs(runs, "A", "B").where("speedup IS NOT NULL").collect()
+    want = []
+    for seg_id, (low, high) in enumerate([(5, 20), (20, 200), (200, 501)]):
+        inside = sorted((-p.speedup, p.run_a, p.run_b, p.case_id or "", p.x) for p in pairs if low <= p.x < high)[:4]
+        want += [(seg_id, rank, case or None, x, -s, a, b) for rank, (s, a, b, case, x) in enumerate(inside, 1)]
+    assert got == want
