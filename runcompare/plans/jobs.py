@@ -13,7 +13,7 @@ dashboards: the head-to-head pair, the best-of-N selection and the size cuts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runcompare.functions.columns import NEG_INF, POS_INF, clean_metric
@@ -327,9 +327,10 @@ def equal_count_cuts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def greedy_algorithm_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Up to five algorithms chosen greedily to hold the winners of most (segment, case) groups."""
     kept, _ = _kept(spark, tables_dir, algos=None)
-    scored = kept.where(F.col("y").isNotNull())
-    top = scored.groupBy("seg_id", "case_id").agg(F.max("y").alias("_top"))
-    tops = (scored.join(top, ["seg_id", "case_id"]).where(F.col("y") == F.col("_top"))
+    # One row per case and algorithm is left before the best of a case is looked for.
+    scored = kept.where(F.col("y").isNotNull()).groupBy("seg_id", "case_id", "algo").agg(F.max("y").alias("y"))
+    top = F.max("y").over(Window.partitionBy("seg_id", "case_id"))
+    tops = (scored.withColumn("_top", top).where(F.col("y") == F.col("_top"))
             .select(F.struct("seg_id", "case_id").alias("g"), "algo"))
     return models.greedy_portfolio(tops, 5)
 
