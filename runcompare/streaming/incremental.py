@@ -22,6 +22,7 @@ table, see :func:`runcompare.operators.segments.fixed_segments`).
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -75,10 +76,10 @@ def published(spark: SparkSession, setup: StreamSetup) -> DataFrame:
 
 
 def _run(spark: SparkSession, setup: StreamSetup, handler: Callable[[DataFrame, int], None],
-         result: Callable[[], DataFrame]) -> None:
+         result: Callable[[int], DataFrame]) -> None:
     def step(batch: DataFrame, epoch: int) -> None:
         handler(batch, epoch)
-        _write(result(), f"{setup.work_dir.rstrip('/')}/result/epoch={epoch}")
+        _write(result(epoch), f"{setup.work_dir.rstrip('/')}/result/epoch={epoch}")
 
     schema = spark.read.parquet(setup.source_dir).schema
     stream = (spark.readStream.schema(schema)
@@ -90,11 +91,12 @@ def _run(spark: SparkSession, setup: StreamSetup, handler: Callable[[DataFrame,
     query.awaitTermination()
 
 
-def latest_state(spark: SparkSession, setup: StreamSetup, name: str) -> DataFrame:
-    """The state written by the latest micro-batch."""
-    st = spark.read.parquet(setup.state_root(name))
-    last = st.agg(F.max("epoch").alias("_last"))
-    return st.join(F.broadcast(last), F.col("epoch") == F.col("_last")).drop("epoch", "_last")
+def latest_state(spark: SparkSession, setup: StreamSetup, name: str, epoch: int | None = None) -> DataFrame:
+    """The state written by the micro-batch ``epoch``, by default the latest one; no earlier state is read."""
+    if epoch is None:
+        files = spark.read.parquet(setup.state_root(name)).inputFiles()
+        epoch = max(int(re.findall(r"/epoch=(\d+)/", f)[-1]) for f in files)
+    return spark.read.parquet(setup.state(name, epoch))
 
 
 # Win counts -------------------------------------------------------------------
@@ -122,12 +124,12 @@ def win_counts_stream(spark: SparkSession, setup: StreamSetup, roles: Roles,
                  .select("seg_id", "case_id", "w.y", "w.ord", "w.algo"))
         _write(state, setup.state("winners", epoch))
 
-    _run(spark, setup, handle, lambda: win_counts_result(spark, setup))
+    _run(spark, setup, handle, lambda epoch: win_counts_result(spark, setup, epoch))
 
 
-def win_counts_result(spark: SparkSession, setup: StreamSetup) -> DataFrame:
+def win_counts_result(spark: SparkSession, setup: StreamSetup, epoch: int | None = None) -> DataFrame:
     """Current wins per segment and algorithm."""
-    return (latest_state(spark, setup, "winners").groupBy("seg_id", "algo")
+    return (latest_state(spark, setup, "winners", epoch).groupBy("seg_id", "algo")
             .agg(F.count(F.lit(1)).alias("best_count")))
 
 
@@ -150,13 +152,13 @@ def case_coverage_stream(spark: SparkSession, setup: StreamSetup, roles: Roles,
         state = both.groupBy("seg_id", "case_id").agg(F.sum("n").cast("long").alias("n"))
         _write(state, setup.state("cases", epoch))
 
-    _run(spark, setup, handle, lambda: case_coverage_result(spark, setup, algos, bounds))
+    _run(spark, setup, handle, lambda epoch: case_coverage_result(spark, setup, algos, bounds, epoch))
 
 
 def case_coverage_result(spark: SparkSession, setup: StreamSetup, algos: Sequence[str],
-                         bounds: Sequence[int]) -> DataFrame:
+                         bounds: Sequence[int], epoch: int | None = None) -> DataFrame:
     """Current case and incomplete-case counts per segment, empty segments included."""
-    return best.coverage_from_counts(latest_state(spark, setup, "cases"),
+    return best.coverage_from_counts(latest_state(spark, setup, "cases", epoch),
                                      fixed_segments(spark, bounds), len(set(algos)))
 
 
@@ -209,13 +211,13 @@ def speedup_segment_stats_stream(spark: SparkSession, setup: StreamSetup, roles:
         _write(speedup.combine_parts(prior.unionByName(fresh), ["seg_id"]),
                setup.state("parts", epoch))
 
-    _run(spark, setup, handle, lambda: speedup_segment_stats_result(spark, setup, a, b, bounds))
+    _run(spark, setup, handle, lambda epoch: speedup_segment_stats_result(spark, setup, a, b, bounds, epoch))
 
 
 def speedup_segment_stats_result(spark: SparkSession, setup: StreamSetup, a: str, b: str,
-                                 bounds: Sequence[int]) -> DataFrame:
+                                 bounds: Sequence[int], epoch: int | None = None) -> DataFrame:
     """Current per-segment statistics, empty segments included."""
-    st = speedup.stats_from_parts(latest_state(spark, setup, "parts"), ["seg_id"])
+    st = speedup.stats_from_parts(latest_state(spark, setup, "parts", epoch), ["seg_id"])
     out = fixed_segments(spark, bounds).join(st, "seg_id", "left").select(
         "seg_id", F.lit(a).alias("alg1"), F.lit(b).alias("alg2"), "xstart", "xend",
         "max_speedup", "min_speedup", "mean_speedup", "beat_count", "total_count")
