@@ -1,35 +1,51 @@
-"""One clean runs table: copies removed, label variants merged, one size per case."""
+"""One clean runs table: copies removed, label variants merged, one size per case.
+
+What has to change is worked out from counts, as small lookup tables that hold only the labels and cases to
+correct. The runs themselves are moved between machines once, to find copies. Both are written before they are
+used, so that nothing is computed twice and Spark knows the size of a lookup table when it plans its join.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runcompare.functions.columns import clean_metric, normal_label
+from runcompare.operators.ranking import ensure_checkpoint_dir
 
 
-def _most_frequent(rows: DataFrame, key: Column, value: str) -> DataFrame:
-    """``key`` and the ``usual`` value of most of its rows, ties to the smallest; NULL and NaN do not count."""
-    counts = rows.where(key.isNotNull() & F.col(value).isNotNull()).groupBy(key.alias("key"), value).agg(F.count("*").alias("n"))
-    return counts.groupBy("key").agg(F.min_by(value, F.struct(-F.col("n"), value)).alias("usual"))
+def _staged(df: DataFrame) -> DataFrame:
+    """The same rows, written to a new folder among the session's checkpoints and read from there."""
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/cleaning/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def merge_labels(runs: DataFrame, column: str) -> DataFrame:
-    """Write labels that differ only in letter case or outer white space as most runs write them."""
-    normal = normal_label(F.col(column))
-    usual = _most_frequent(runs, normal, column)
-    # Only spellings that change are looked up, which are few.
-    changed = (runs.select(F.col(column).alias("_label"), normal.alias("key")).distinct().join(usual, "key")
-               .where(F.col("_label") != F.col("usual")).select("_label", "usual"))
+    """Write labels that differ only in letter case or outer white space as most runs write them; ties to the smallest."""
+    labels = runs.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_label")).agg(F.count("*").alias("n"))
+    usual = F.min_by("_label", F.struct(-F.col("n"), "_label")).over(Window.partitionBy(normal_label(F.col("_label"))))
+    changed = _staged(labels.select("_label", usual.alias("usual")).where(F.col("_label") != F.col("usual")))
     return (runs.join(changed, F.col(column) == F.col("_label"), "left")
             .withColumn(column, F.coalesce("usual", column)).drop("_label", "usual"))
 
 
 def one_size_per_case(runs: DataFrame, case: str, size: str) -> DataFrame:
-    """Give all runs of a case the size that most of them report; a case without any keeps what it has."""
-    known = runs.withColumn("_size", F.when(~F.isnan(F.col(size).cast("double")), F.col(size)))
-    usual = _most_frequent(known, F.col(case), "_size")
-    return (runs.join(usual, F.col(case) == F.col("key"), "left")
+    """Give all runs of a case the size that most of them report, ties to the smallest.
+
+    NULL and NaN do not count; a case without any other size keeps what it has.
+    """
+    known = F.when(~F.isnan(F.col(size).cast("double")), F.col(size))
+    counts = (runs.where(F.col(case).isNotNull()).groupBy(F.col(case).alias("key"), known.alias("_size"))
+              .agg(F.count("*").alias("n")))
+    order = F.when(F.col("_size").isNotNull(), F.struct(-F.col("n"), "_size"))
+    usual = counts.groupBy("key").agg(F.min_by("_size", order).alias("usual"), F.count("*").alias("sizes"))
+    # Where all runs agree there is nothing to look up.
+    mixed = _staged(usual.where((F.col("sizes") > 1) & F.col("usual").isNotNull()).select("key", "usual"))
+    return (runs.join(mixed, F.col(case) == F.col("key"), "left")
             .withColumn(size, F.coalesce("usual", size)).drop("key", "usual"))
 
 
@@ -39,7 +55,7 @@ def clean(runs: DataFrame, case: str, algo: str, sizes: tuple[str, ...], metric:
     Cleaning the result again changes nothing.
     """
     columns = runs.columns
-    out = runs.dropDuplicates([run])
+    out = _staged(runs.dropDuplicates([run]))
     for label in (case, algo):
         out = merge_labels(out, label)
     for size in sizes:

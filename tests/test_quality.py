@@ -61,3 +61,15 @@ def test_clean_runs_match_python(spark, scale):
     assert text(r.asDict() for r in cleaned.collect()) == text(rows)
     again = jobs.cleaning.clean(cleaned, "csr_mtx", "strategy", ("nnz", "nnz_per_row"), "gflops_total_time", "run_id")
     assert text(r.asDict() for r in again.collect()) == text(rows)
+
+
+def test_clean_moves_runs_only_to_find_copies(spark, capsys):
+    # Made-up runs with two spellings of a label and two sizes of a case.
+    runs = spark.createDataFrame(
+        [(1, "m1", "fast", 10, 1.0), (2, "m1", "fast", 10, 2.0), (3, "M1 ", "Fast", 11, 3.0), (3, "M1 ", "Fast", 11, 3.0)],
+        "run long, c string, a string, x long, y double")
+    cleaned = jobs.cleaning.clean(runs, "c", "a", ("x",), "y", "run")
+    assert sorted(map(tuple, cleaned.collect())) == [
+        (1, "m1", "fast", 10, 1.0), (2, "m1", "fast", 10, 2.0), (3, "m1", "fast", 10, 3.0)]
+    cleaned.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
