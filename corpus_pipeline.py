@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from runcompare.llm import decontamination, exact_copies, language_id, near_copies, pieces
 from runcompare.llm.queries import PIECE_MODEL, tokenizer_file
 from runcompare.llm.token_files import new_folder
-from runcompare.operators.ranking import ensure_checkpoint_dir
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -30,12 +29,14 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
     Other texts under the same id stay.
     """
-    ensure_checkpoint_dir(spark)
-    row = ["doc_id", "text_sha256"]
-    changed = (exact_copies.copy_groups(docs).groupBy(*row).agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
-               .where(~F.col("kept") | (F.col("rows") > 1)).select(*row, "kept").checkpoint())
+    row, folder = ["doc_id", "text_sha256"], new_folder(spark, "copies")
+    (exact_copies.copy_groups(docs).groupBy(*row).agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+     .where(~F.col("kept") | (F.col("rows") > 1)).select(*row, "kept").write.parquet(f"{folder}/changed"))
+    changed = spark.read.parquet(f"{folder}/changed")
+    changed.where("kept").select(row).write.parquet(f"{folder}/repeated")
+    # Written tables have a known size: few keys are sent to the texts, which then stay where they are.
     named = docs.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
-    repeated = named.join(changed.where("kept"), row, "left_semi").dropDuplicates(row)
+    repeated = named.join(spark.read.parquet(f"{folder}/repeated"), row, "left_semi").dropDuplicates(row)
     return named.join(changed, row, "left_anti").union(repeated).select(docs.columns)
 
 

@@ -53,3 +53,9 @@ def test_languages_and_encoding(spark, tables):
 @pytest.mark.parametrize("stage", [name for name, _ in corpus_pipeline.STAGES])
 def test_empty_tables(spark, tables, stage):
     assert _kept(spark, tables, stage, []) == []
+
+
+def test_few_copies_leave_the_texts_in_place(spark, tables, capsys):
+    docs = spark.createDataFrame([(i, t, "en", None, 1, "x", "x", "x") for i, t in ROWS], SCHEMA)
+    corpus_pipeline.distinct_texts(spark, docs, tables).explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
