@@ -7,28 +7,18 @@ used, so that nothing is computed twice and Spark knows the size of a lookup tab
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runcompare.functions.columns import clean_metric, normal_label
-from runcompare.operators.ranking import ensure_checkpoint_dir
-
-
-def _staged(df: DataFrame) -> DataFrame:
-    """The same rows, written to a new folder among the session's checkpoints and read from there."""
-    spark = df.sparkSession
-    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/cleaning/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+from runcompare.operators.ranking import staged
 
 
 def merge_labels(runs: DataFrame, column: str) -> DataFrame:
     """Write labels that differ only in letter case or outer white space as most runs write them; ties to the smallest."""
     labels = runs.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_label")).agg(F.count("*").alias("n"))
     usual = F.min_by("_label", F.struct(-F.col("n"), "_label")).over(Window.partitionBy(normal_label(F.col("_label"))))
-    changed = _staged(labels.select("_label", usual.alias("usual")).where(F.col("_label") != F.col("usual")))
+    changed = staged(labels.select("_label", usual.alias("usual")).where(F.col("_label") != F.col("usual")))
     return (runs.join(changed, F.col(column) == F.col("_label"), "left")
             .withColumn(column, F.coalesce("usual", column)).drop("_label", "usual"))
 
@@ -44,7 +34,7 @@ def one_size_per_case(runs: DataFrame, case: str, size: str) -> DataFrame:
     order = F.when(F.col("_size").isNotNull(), F.struct(-F.col("n"), "_size"))
     usual = counts.groupBy("key").agg(F.min_by("_size", order).alias("usual"), F.count("*").alias("sizes"))
     # Where all runs agree there is nothing to look up.
-    mixed = _staged(usual.where((F.col("sizes") > 1) & F.col("usual").isNotNull()).select("key", "usual"))
+    mixed = staged(usual.where((F.col("sizes") > 1) & F.col("usual").isNotNull()).select("key", "usual"))
     return (runs.join(mixed, F.col(case) == F.col("key"), "left")
             .withColumn(size, F.coalesce("usual", size)).drop("key", "usual"))
 
@@ -55,7 +45,7 @@ def clean(runs: DataFrame, case: str, algo: str, sizes: tuple[str, ...], metric:
     Cleaning the result again changes nothing.
     """
     columns = runs.columns
-    out = _staged(runs.dropDuplicates([run]))
+    out = staged(runs.dropDuplicates([run]))
     for label in (case, algo):
         out = merge_labels(out, label)
     for size in sizes:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -40,6 +41,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
+def staged(df: DataFrame) -> DataFrame:
+    """The same rows, written to a new folder among the session's checkpoints and read from there.
+
+    Unlike after ``checkpoint()``, Spark then knows their size when it plans a join with them.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/staged/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def with_positions(df: DataFrame, order: Sequence[Column | str], pos: str = "_pos",
                    total: str = "_n") -> DataFrame:
     """Add a 0-based contiguous position in ``order`` and the total row count."""

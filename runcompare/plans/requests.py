@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from runcompare.functions.columns import clean_metric, is_failed, parse_cut_text, quoted
 from runcompare.operators import best, speedup
-from runcompare.operators.ranking import ensure_checkpoint_dir
+from runcompare.operators.ranking import staged
 from runcompare.operators.roles import NO_FLAG_NAMES, Roles, check_roles, drop_failed, flag_name
 from runcompare.operators.segments import boundaries_from_extent, segments_from_bounds
 from runcompare.plans import jobs
@@ -104,7 +104,6 @@ def request_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _speedup_answers(runs: DataFrame, reqs: DataFrame, segs: DataFrame) -> DataFrame:
-    # Requests are parameters (one row per saved request), so they are the broadcast side.
     r = reqs.select("request_id", F.col("binding").alias("_bind"), "alg_1", "alg_2")
     ok = drop_failed(runs)
     a = ok.join(r, (ok.binding == r._bind) & (ok.algo == r.alg_1)).select(
@@ -184,12 +183,12 @@ def answer_saved_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     request then joins its binding's runs, so all requests go through one
     pairing plan and one winner plan.
     """
-    ensure_checkpoint_dir(spark)
     checked, table = _requests(spark, tables_dir)
     valid = checked.where(F.col("valid")).withColumn(
         "drop_key", F.coalesce("drop_key", F.lit("")))
-    # Segments have one row per (request, cut); staged once, they are not recomputed per use.
-    segs = request_segments_of(checked, table).checkpoint(eager=True)
+    # One row per (request, cut). Requests and segments are staged, so that Spark sees how small they are and
+    # sends them to the runs instead of moving the runs under every binding.
+    segs = staged(request_segments_of(checked, table))
     key_cols = ["mtx_key", "strategy_key", "x_key", "y_key", "drop_key"]
     bindings = valid.select(*key_cols).distinct().orderBy(*key_cols).collect()
     if not bindings:
@@ -199,7 +198,7 @@ def answer_saved_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
         [(i, *[b[c] for c in key_cols]) for i, b in enumerate(bindings)],
         "binding int, " + ", ".join(f"{c} string" for c in key_cols))
     # One row per distinct binding of the saved requests, a handful of names.
-    reqs = valid.join(F.broadcast(ids), key_cols)
+    reqs = staged(valid.join(F.broadcast(ids), key_cols))
     runs = bound_for_bindings(table, bindings)
     speed = _speedup_answers(runs, reqs.where(F.col("plot_type") == "speedup"), segs)
     perf = _best_answers(runs, reqs.where(F.col("plot_type") == "perf"), segs)

@@ -106,3 +106,17 @@ def test_speedup_answers_match_pairs_per_request(spark):
             b = brute.get(seg.seg_id)
             assert (g.total_count, g.beat_count) == ((b.n, b.beats) if b else (0, 0))
             assert g.max_speedup == (b.mx if b else None)
+
+
+def test_runs_stay_in_place_to_find_their_requests(spark, capsys):
+    # Above the size of the saved requests, below any estimate for a join of the runs.
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(threshold)
+    spark.conf.set(threshold, "16k")
+    try:
+        requests.answer_saved_requests(spark, data_dir("sf0.001")).explain()
+    finally:
+        spark.conf.set(threshold, usual)
+    plan = capsys.readouterr().out
+    assert re.search(r"BroadcastHashJoin \[[^\]]*binding", plan)
+    assert not re.search(r"SortMergeJoin \[[^\]]*binding", plan)
