@@ -20,7 +20,7 @@ from runcompare.operators.roles import drop_failed, select_algorithms
 from runcompare.operators.segments import assign
 
 
-def kept_runs(runs: DataFrame, segs: DataFrame, algos: Sequence[str] | None = None,
+def kept_runs(runs: DataFrame, segs: DataFrame | Sequence[int], algos: Sequence[str] | None = None,
               use_flag: bool = True) -> DataFrame:
     """Runs that take part in the contest of a segment (NULL metrics still kept)."""
     out = runs.where(F.col("case_id").isNotNull())

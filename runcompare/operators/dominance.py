@@ -8,46 +8,52 @@ depends on how many rows a case has.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runcompare.functions.columns import value_range
 
 # Ranges for each doubling of the value.
 RANGES = 1024
-Part = tuple[str, Callable[[Column | str], Column], Column]
+# Name, aggregate and value, both in SQL.
+Part = tuple[str, str, str]
 
 
 def count_below(a: DataFrame, b: DataFrame, keys: Sequence[str], group: Sequence[str] = (),
-                parts: Sequence[Part] = ()) -> DataFrame:
+                parts: Sequence[Part] = (), totals: Sequence[Part] = ()) -> DataFrame:
     """Per ``keys + group``: weighted counts of B rows below the A rows of the same keys.
 
     ``a`` has ``keys + group + [y, wa]`` and ``b`` has ``keys + [y, upto, under]``. ``upto`` adds ``wa`` times
     the sum of B's ``upto`` over values up to the A value, ``under`` the same over smaller values; rows without
     a value count nothing. ``parts`` are further aggregates of the A rows: name, aggregate and expression, where
-    the aggregate of aggregates is the aggregate of all (sum, max, min). Keys without an A row have no row.
+    the aggregate of aggregates is the aggregate of all (sum, max, min). ``totals`` are such aggregates of all B
+    rows of the same keys; they may use ``b``'s further column ``wb``. Keys without an A row have no row.
     """
-    zero = F.lit(0).cast("long")
-    types = {f.name: f.dataType for f in a.schema.fields}
-    rows = a.select(*keys, *group, "y", "wa", zero.alias("upto"), zero.alias("under"), F.lit(True).alias("is_a")).unionByName(
-        b.select(*keys, *(F.lit(None).cast(types[g]).alias(g) for g in group), "y", zero.alias("wa"), "upto", "under",
-                 F.lit(False).alias("is_a"))).withColumn("_range", value_range(F.col("y"), RANGES))
-    one = Window.partitionBy(*keys, "_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    y, is_a = F.col("y"), F.col("is_a")
+    # SQL text: a plan of this size takes seconds to put together from single columns, and streams do it often.
+    own = [f"`{c}`" for c in keys]
+    grouped, by = [*own, *(f"`{c}`" for c in group)], ", ".join(own)
+    rows = a.selectExpr(*grouped, "y", "wa", *(["0L as wb"] if totals else []), "0L as upto", "0L as under",
+                        "true as is_a").unionByName(
+        b.selectExpr(*own, "y", "0L as wa", *(["wb"] if totals else []), "upto", "under",
+                     "false as is_a"), allowMissingColumns=True).withColumn("_range", value_range(F.col("y"), RANGES))
+    running = "over (partition by {}, _range order by y, {} rows between unbounded preceding and current row)"
     # Of equal values, B rows come first where they count, and last where they do not.
-    ranked = rows.select("*", F.sum("upto").over(one.orderBy(y, is_a)).alias("_upto"),
-                         F.sum("under").over(one.orderBy(y, is_a.desc())).alias("_under"))
-    weight = F.when(y.isNotNull(), F.col("wa")).otherwise(zero)
-    ranges = ranked.groupBy(*keys, "_range", "is_a", *group).agg(
-        F.sum(weight).alias("_w"), F.sum(weight * F.col("_upto")).alias("_a_upto"),
-        F.sum(weight * F.col("_under")).alias("_a_under"), F.sum("upto").alias("upto"), F.sum("under").alias("under"),
-        *(how(F.when(is_a, value)).alias(name) for name, how, value in parts))
-    lower = Window.partitionBy(*keys).orderBy("_range").rangeBetween(Window.unboundedPreceding, -1)
-    before = lambda c: F.coalesce(F.sum(c).over(lower), zero)
-    summed = ranges.select(*keys, *group, "is_a", *(name for name, _, _ in parts),
-                           (F.col("_a_upto") + F.col("_w") * before("upto")).alias("upto"),
-                           (F.col("_a_under") + F.col("_w") * before("under")).alias("under"))
-    return summed.where("is_a").groupBy(*keys, *group).agg(
-        F.sum("upto").alias("upto"), F.sum("under").alias("under"), *(how(name).alias(name) for name, how, _ in parts))
+    ranked = rows.selectExpr("*", f"sum(upto) {running.format(by, 'is_a')} as _upto",
+                             f"sum(under) {running.format(by, 'is_a desc')} as _under")
+    weight = "if(y is not null, wa, 0L)"
+    ranges = ranked.groupBy(*keys, "_range", "is_a", *group).agg(*map(F.expr, [
+        f"sum({weight}) as _w", f"sum({weight} * _upto) as _a_upto", f"sum({weight} * _under) as _a_under",
+        "sum(upto) as upto", "sum(under) as under",
+        *(f"{how}(if(is_a, {value}, null)) as {name}" for name, how, value in parts),
+        *(f"{how}(if(is_a, null, {value})) as {name}" for name, how, value in totals)]))
+    before = f"over (partition by {by} order by _range range between unbounded preceding and 1 preceding)"
+    summed = ranges.selectExpr(
+        *grouped, "is_a", *(name for name, _, _ in parts),
+        *(f"{how}({name}) over (partition by {by}) as {name}" for name, how, _ in totals),
+        f"_a_upto + _w * coalesce(sum(upto) {before}, 0L) as upto",
+        f"_a_under + _w * coalesce(sum(under) {before}, 0L) as under")
+    return summed.where("is_a").groupBy(*keys, *group).agg(*map(F.expr, [
+        "sum(upto) as upto", "sum(under) as under", *(f"{how}({name}) as {name}" for name, how, _ in parts),
+        *(f"max({name}) as {name}" for name, _, _ in totals)]))

@@ -60,12 +60,23 @@ def fixed_segments(spark, bounds: Sequence[int]) -> DataFrame:
     return segments_from_bounds(spark.range(1), arr)
 
 
-def assign(df: DataFrame, segs: DataFrame, x: str = "x") -> DataFrame:
+def segment_of(x: Column, bounds: Sequence[int]) -> Column:
+    """Number of the segment between explicit sorted boundaries that holds a size; NULL when none does."""
+    if not bounds:
+        return F.lit(None).cast("long")
+    passed = sum(F.when(x >= F.lit(b), 1).otherwise(0) for b in bounds)
+    return F.when((x >= F.lit(bounds[0])) & (x < F.lit(bounds[-1])), passed - 1).cast("long")
+
+
+def assign(df: DataFrame, segs: DataFrame | Sequence[int], x: str = "x") -> DataFrame:
     """Tag rows with the segment their size falls in; rows in no segment drop out.
 
-    The segments are broadcast: their row count is the number of cuts plus one.
+    The segments are broadcast: their row count is the number of cuts plus one. Explicit sorted
+    boundaries can be given instead and need no join.
     Empty segments (``xstart = xend``) receive no rows by construction.
     """
+    if not isinstance(segs, DataFrame):
+        return df.withColumn("seg_id", segment_of(F.col(x), segs)).where(F.col("seg_id").isNotNull())
     s = F.broadcast(segs.select("seg_id", F.col("xstart").alias("_xs"), F.col("xend").alias("_xe")))
     return (df.join(s, (F.col(x) >= F.col("_xs")) & (F.col(x) < F.col("_xe")), "inner")
             .drop("_xs", "_xe"))

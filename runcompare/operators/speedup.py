@@ -106,10 +106,6 @@ def outline(band_df: DataFrame, tie: Sequence[str] = ("run_a", "run_b")) -> Data
                            "x", "value", "case_id", *tie)
 
 
-def _sum_if(cond: Column, w: Column) -> Column:
-    return F.coalesce(F.sum(F.when(cond, w)), F.lit(0)).cast("long")
-
-
 def speedup_parts(a_side: DataFrame, b_side: DataFrame, keys: Sequence[str],
                   a_group: Sequence[str] = (), b_group: Sequence[str] = (),
                   exclude_equal: tuple[str, str] | None = None) -> DataFrame:
@@ -138,87 +134,66 @@ def speedup_parts(a_side: DataFrame, b_side: DataFrame, keys: Sequence[str],
         return (F.col("_w") if "_w" in df.columns else F.lit(1)).cast("long")
 
     # Copies of a value collapse into one weighted row (map-side partial aggregation), so a
-    # case made of many identical runs costs one row per distinct value from here on.
-    a = (a_side.select(k, *ga, F.col("y").cast("double").alias("y"), weight(a_side).alias("wa"))
-         .groupBy("_k", *ga, "y").agg(F.sum("wa").alias("wa")))
-    b = (b_side.select(k, *gb, F.col("y").cast("double").alias("y"), weight(b_side).alias("_wb"))
-         .groupBy("_k", *gb, "y").agg(F.sum("_wb").alias("_wb")))
+    # case made of many identical runs costs one row per distinct value from here on. Rows
+    # with a multiplicity are such counts already.
+    def values(df: DataFrame, group: Sequence[str], name: str) -> DataFrame:
+        rows = df.select(k, *group, F.col("y").cast("double").alias("y"), weight(df).alias(name))
+        return rows if "_w" in df.columns else rows.groupBy("_k", *group, "y").agg(F.sum(name).alias(name))
+
+    a, b = values(a_side, ga, "wa"), values(b_side, gb, "wb")
     if gb:
         a = a.join(b.select("_k", *gb).distinct(), "_k")
         if exclude_equal is not None:
             ca, cb = exclude_equal
             a = a.where(~F.col(ca).eqNullSafe(F.col(cb)))
     part = ["_k", *gb]
-    y, wa, wb = F.col("y"), F.col("wa"), F.col("_wb")
-    inf, ninf = F.lit(POS_INF), F.lit(NEG_INF)
-    fin = y.isNotNull() & (y != inf) & (y != ninf)
-    zero_l = F.lit(0).cast("long")
-
-    b_agg = b.groupBy(*part).agg(
-        F.sum(wb).alias("nB"), _sum_if(fin & (y > 0), wb).alias("bPF"),
-        _sum_if(fin & (y < 0), wb).alias("bNF"), _sum_if(y == 0, wb).alias("bZ"),
-        _sum_if(y.isNotNull() & ~fin, wb).alias("bInf"),
-        F.sum(F.when(fin & (y != 0), wb / y)).alias("bInv"),
-        F.min(F.when(fin & (y > 0), y)).alias("bMinPos"),
-        F.max(F.when(fin & (y > 0), y)).alias("bMaxPos"),
-        F.max(F.when(fin & (y < 0), y)).alias("bMaxNeg"),
-        F.min(F.when(fin & (y < 0), y)).alias("bMinNeg"))
-
-    counted = b.select(*part, "y", F.when(fin & (y > 0), wb).otherwise(zero_l).alias("upto"),
-                       F.when(fin & (y < 0), wb).otherwise(zero_l).alias("under"))
-    amount = lambda cond: F.when(cond, wa).otherwise(zero_l)
-    a_agg = count_below(a, counted, part, ga, [
-        ("nA", F.sum, wa), ("aFin", F.sum, amount(fin)), ("aPI", F.sum, amount(y == inf)),
-        ("aNI", F.sum, amount(y == ninf)), ("aPos", F.sum, amount(y > 0)), ("aNeg", F.sum, amount(y < 0)),
-        ("aSum", F.sum, F.when(fin, y * wa)), ("aMax", F.max, y), ("aMin", F.min, y)])
-    per_case = a_agg.join(b_agg, part)
-
-    c = F.col
-    a_nn = c("aFin") + c("aPI") + c("aNI")
-    big, small = c("aMax"), c("aMin")
-    zero = F.lit(0.0)
-    max_pos_b = F.when((c("bPF") > 0) & big.isNotNull(),
-                       F.when(big == inf, inf).when(big > 0, big / c("bMinPos"))
-                       .when(big == 0, zero).when(big == ninf, ninf)
-                       .otherwise(big / c("bMaxPos")))
-    max_neg_b = F.when((c("bNF") > 0) & small.isNotNull(),
-                       F.when(small == ninf, inf).when(small < 0, small / c("bMaxNeg"))
-                       .when(small == 0, zero).when(small == inf, ninf)
-                       .otherwise(small / c("bMinNeg")))
-    min_pos_b = F.when((c("bPF") > 0) & small.isNotNull(),
-                       F.when(small == ninf, ninf).when(small < 0, small / c("bMinPos"))
-                       .when(small == 0, zero).when(small == inf, inf)
-                       .otherwise(small / c("bMaxPos")))
-    min_neg_b = F.when((c("bNF") > 0) & big.isNotNull(),
-                       F.when(big == inf, ninf).when(big > 0, big / c("bMaxNeg"))
-                       .when(big == 0, zero).when(big == ninf, inf)
-                       .otherwise(big / c("bMinNeg")))
-    zero_b_hi = F.when(c("bZ") > 0, F.when(c("aPos") > 0, inf).when(c("aNeg") > 0, ninf))
-    zero_b_lo = F.when(c("bZ") > 0, F.when(c("aNeg") > 0, ninf).when(c("aPos") > 0, inf))
-    inf_b = F.when((c("bInf") > 0) & (c("aFin") > 0), zero)
-
-    parts = per_case.select(
-        *ga, *gb,
-        (c("nA") * c("nB")).alias("total"),
-        (a_nn * (c("bPF") + c("bNF")) + (c("aPos") + c("aNeg")) * c("bZ")
-         + c("aFin") * c("bInf")).alias("nonnull"),
-        (c("aPI") * c("bPF") + c("aNI") * c("bNF") + c("aPos") * c("bZ")).alias("posinf"),
-        (c("aPI") * c("bNF") + c("aNI") * c("bPF") + c("aNeg") * c("bZ")).alias("neginf"),
-        (F.coalesce(c("aSum"), zero) * F.coalesce(c("bInv"), zero)).alias("fsum"),
-        F.greatest(max_pos_b, max_neg_b, zero_b_hi, inf_b).alias("hi"),
-        F.least(min_pos_b, min_neg_b, zero_b_lo, inf_b).alias("lo"),
-        (c("upto") + a_nn * c("bNF") - c("under") + c("aPos") * c("bZ")).alias("beats"),
-    )
+    inf, ninf = "double('infinity')", "double('-infinity')"
+    fin = f"(y is not null and y != {inf} and y != {ninf})"
+    counted = b.selectExpr(*part, "y", "wb", f"if({fin} and y > 0, wb, 0L) as upto", f"if({fin} and y < 0, wb, 0L) as under")
+    a_parts = [
+        ("nA", "sum", "wa"), ("aFin", "sum", f"if({fin}, wa, 0L)"), ("aPI", "sum", f"if(y = {inf}, wa, 0L)"),
+        ("aNI", "sum", f"if(y = {ninf}, wa, 0L)"), ("aPos", "sum", "if(y > 0, wa, 0L)"),
+        ("aNeg", "sum", "if(y < 0, wa, 0L)"), ("aSum", "sum", f"if({fin}, y * wa, null)"),
+        ("aMax", "max", "y"), ("aMin", "min", "y")]
+    b_parts = [
+        ("nB", "sum", "wb"), ("bPF", "sum", f"if({fin} and y > 0, wb, 0L)"),
+        ("bNF", "sum", f"if({fin} and y < 0, wb, 0L)"), ("bZ", "sum", "if(y = 0, wb, 0L)"),
+        ("bInf", "sum", f"if(y is not null and not {fin}, wb, 0L)"),
+        ("bInv", "sum", f"if({fin} and y != 0, wb / y, null)"),
+        ("bMinPos", "min", f"if({fin} and y > 0, y, null)"), ("bMaxPos", "max", f"if({fin} and y > 0, y, null)"),
+        ("bMaxNeg", "max", f"if({fin} and y < 0, y, null)"), ("bMinNeg", "min", f"if({fin} and y < 0, y, null)")]
+    if gb:
+        # A rows stand here once for each group of B rows, so they are kept narrow.
+        b_agg = b.groupBy(*part).agg(*(F.expr(f"{how}({value}) as {name}") for name, how, value in b_parts))
+        per_case = count_below(a, counted, part, ga, a_parts).join(b_agg, part)
+    else:
+        per_case = count_below(a, counted, part, ga, a_parts, b_parts).where("nB > 0")
+
+    def ratio(there: str, y: str, above: str, below: str) -> str:
+        """``y`` over the B value that goes with its sign, when there are B values of that kind."""
+        return f"if({there} > 0, case when {y} = 0 then 0d when {y} > 0 then {y} / {above} when {y} < 0 then {y} / {below} end, null)"
+
+    a_nn = "(aFin + aPI + aNI)"
+    zero_b = "case when bZ > 0 and {} > 0 then {} when bZ > 0 and {} > 0 then {} end"
+    inf_b = "if(bInf > 0 and aFin > 0, 0d, null)"
+    high = [ratio("bPF", "aMax", "bMinPos", "bMaxPos"), ratio("bNF", "aMin", "bMinNeg", "bMaxNeg"),
+            zero_b.format("aPos", inf, "aNeg", ninf), inf_b]
+    low = [ratio("bPF", "aMin", "bMaxPos", "bMinPos"), ratio("bNF", "aMax", "bMaxNeg", "bMinNeg"),
+           zero_b.format("aNeg", ninf, "aPos", inf), inf_b]
+    parts = per_case.selectExpr(
+        *(f"`{g}`" for g in [*ga, *gb]), "nA * nB as total",
+        f"{a_nn} * (bPF + bNF) + (aPos + aNeg) * bZ + aFin * bInf as nonnull",
+        "aPI * bPF + aNI * bNF + aPos * bZ as posinf", "aPI * bNF + aNI * bPF + aNeg * bZ as neginf",
+        "coalesce(aSum, 0d) * coalesce(bInv, 0d) as fsum",
+        f"greatest({', '.join(high)}) as hi", f"least({', '.join(low)}) as lo",
+        f"upto + {a_nn} * bNF - under + aPos * bZ as beats")
     return combine_parts(parts, [*ga, *gb])
 
 
 def combine_parts(parts: DataFrame, group: Sequence[str]) -> DataFrame:
     """Merge additive parts of disjoint pair sets that share a group."""
-    return parts.groupBy(*group).agg(
-        F.sum("total").cast("long").alias("total"), F.sum("nonnull").cast("long").alias("nonnull"),
-        F.sum("posinf").cast("long").alias("posinf"), F.sum("neginf").cast("long").alias("neginf"),
-        F.sum("fsum").alias("fsum"), F.max("hi").alias("hi"), F.min("lo").alias("lo"),
-        F.sum("beats").cast("long").alias("beats"))
+    counts = [f"sum({c}) as {c}" for c in ("total", "nonnull", "posinf", "neginf", "beats", "fsum")]
+    return parts.groupBy(*group).agg(*map(F.expr, [*counts, "max(hi) as hi", "min(lo) as lo"]))
 
 
 def stats_from_parts(parts: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -30,8 +30,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runcompare.operators import best, speedup
-from runcompare.operators.roles import Roles, bind
-from runcompare.operators.segments import assign, fixed_segments
+from runcompare.operators.roles import Roles, bind, drop_failed
+from runcompare.operators.segments import fixed_segments, segment_of
 
 
 @dataclass(frozen=True)
@@ -59,11 +59,20 @@ class StreamSetup:
         return f"{self.state_root(name)}/epoch={epoch}"
 
 
-def _prior(spark: SparkSession, setup: StreamSetup, name: str, epoch: int,
-           empty: DataFrame) -> DataFrame:
+# The columns of each state. With them known, reading a state starts no job to find them.
+_STATES = {
+    "winners": "seg_id long, case_id string, y double, ord struct<batch_id:long,row_no:long>, algo string",
+    "cases": "seg_id long, case_id string, n long",
+    "values": "side string, case_id string, seg_id long, y double, _w long, epoch long",
+    "parts": "seg_id long, total long, nonnull long, posinf long, neginf long, fsum double, hi double, lo double, "
+             "beats long",
+}
+
+
+def _prior(spark: SparkSession, setup: StreamSetup, name: str, epoch: int) -> DataFrame:
     if epoch == 0:
-        return empty
-    return spark.read.parquet(setup.state(name, epoch - 1))
+        return spark.createDataFrame([], _STATES[name])
+    return latest_state(spark, setup, name, epoch - 1)
 
 
 def _write(df: DataFrame, path: str) -> None:
@@ -96,7 +105,7 @@ def latest_state(spark: SparkSession, setup: StreamSetup, name: str, epoch: int
     if epoch is None:
         files = spark.read.parquet(setup.state_root(name)).inputFiles()
         epoch = max(int(re.findall(r"/epoch=(\d+)/", f)[-1]) for f in files)
-    return spark.read.parquet(setup.state(name, epoch))
+    return spark.read.schema(_STATES[name]).parquet(setup.state(name, epoch))
 
 
 # Win counts -------------------------------------------------------------------
@@ -110,14 +119,11 @@ def win_counts_stream(spark: SparkSession, setup: StreamSetup, roles: Roles,
     """
     segs = fixed_segments(spark, bounds)
     use_flag = roles.failed is not None
-    empty = spark.createDataFrame(
-        [], "seg_id long, case_id string, y double, "
-            "ord struct<batch_id:long,row_no:long>, algo string")
 
     def handle(batch: DataFrame, epoch: int) -> None:
         kept = best.kept_runs(bind(batch, roles), segs, algos, use_flag).where(F.col("y").isNotNull())
         new = kept.select("seg_id", "case_id", "y", "ord", "algo")
-        both = _prior(spark, setup, "winners", epoch, empty).unionByName(new)
+        both = _prior(spark, setup, "winners", epoch).unionByName(new)
         key = F.struct((-F.col("y")).alias("neg_y"), F.col("ord").alias("ord"))
         state = (both.groupBy("seg_id", "case_id")
                  .agg(F.min_by(F.struct("y", "ord", "algo"), key).alias("w"))
@@ -141,14 +147,12 @@ def case_coverage_stream(spark: SparkSession, setup: StreamSetup, roles: Roles,
 
     A case can become complete, or stop being complete, as its runs arrive.
     """
-    segs = fixed_segments(spark, bounds)
     use_flag = roles.failed is not None
-    empty = spark.createDataFrame([], "seg_id long, case_id string, n long")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        kept = best.kept_runs(bind(batch, roles), segs, algos, use_flag)
+        kept = best.kept_runs(bind(batch, roles), bounds, algos, use_flag)
         new = kept.groupBy("seg_id", "case_id").agg(F.count(F.lit(1)).alias("n"))
-        both = _prior(spark, setup, "cases", epoch, empty).unionByName(new)
+        both = _prior(spark, setup, "cases", epoch).unionByName(new)
         state = both.groupBy("seg_id", "case_id").agg(F.sum("n").cast("long").alias("n"))
         _write(state, setup.state("cases", epoch))
 
@@ -175,39 +179,29 @@ def speedup_segment_stats_stream(spark: SparkSession, setup: StreamSetup, roles:
     touches, so a late run pairs with every run of the other algorithm whether
     it came before or after it.
     """
-    segs = fixed_segments(spark, bounds)
-    use_flag = roles.failed is not None
-    empty_parts = spark.createDataFrame(
-        [], "seg_id long, total long, nonnull long, posinf long, neginf long, fsum double, "
-            "hi double, lo double, beats long")
     values_root = setup.state_root("values")
 
     def handle(batch: DataFrame, epoch: int) -> None:
         runs = bind(batch, roles)
-        a_new = (assign(speedup.side(runs, a, use_flag), segs)
-                 .groupBy("case_id", "seg_id", "y").agg(F.count(F.lit(1)).alias("_w"))
-                 .withColumn("side", F.lit("a")))
-        b_new = (speedup.side(runs, b, use_flag).groupBy("case_id", "y")
-                 .agg(F.count(F.lit(1)).alias("_w"))
-                 .select("case_id", F.lit(None).cast("long").alias("seg_id"), "y", "_w",
-                         F.lit("b").alias("side")))
-        _write(a_new.unionByName(b_new), setup.state("values", epoch))
-        values = spark.read.parquet(values_root).where(F.col("epoch") <= epoch)
+        algo, seg = F.col("algo"), segment_of(F.col("x"), bounds)
+        sides = F.array_compact(F.array(
+            F.when((algo == a) & seg.isNotNull(), F.struct(F.lit("a").alias("side"), seg.alias("seg_id"))),
+            F.when(algo == b, F.struct(F.lit("b").alias("side"), F.lit(None).cast("long").alias("seg_id")))))
+        new = ((drop_failed(runs) if roles.failed is not None else runs).where(algo.isin(a, b))
+               .select("case_id", "y", F.inline(sides))
+               .groupBy("side", "case_id", "seg_id", "y").agg(F.count(F.lit(1)).alias("_w")))
+        _write(new, setup.state("values", epoch))
+        values = spark.read.schema(_STATES["values"]).parquet(values_root).where(F.col("epoch") <= epoch)
         now = F.col("epoch") == epoch
         # Only cases that received runs in this micro-batch gain pairs.
-        touched = values.where(now).select("case_id").distinct()
-        vals = values.join(touched, [values["case_id"].eqNullSafe(touched["case_id"])], "left_semi")
-        a_all = vals.where(F.col("side") == "a")
-        b_all = vals.where(F.col("side") == "b")
+        touched = values.where(now).select(F.col("case_id").alias("_case"))
+        vals = values.join(touched, F.col("case_id").eqNullSafe(F.col("_case")), "left_semi")
         # New A runs meet every B run (tag 0); earlier A runs meet the new B runs (tag 1).
-        a_side = (a_all.where(now).withColumn("_tag", F.lit(0))
-                  .unionByName(a_all.where(~now).withColumn("_tag", F.lit(1)))
-                  .select("case_id", "_tag", "seg_id", "y", "_w"))
-        b_side = (b_all.withColumn("_tag", F.lit(0))
-                  .unionByName(b_all.where(now).withColumn("_tag", F.lit(1)))
-                  .select("case_id", "_tag", "y", "_w"))
+        a_side = vals.where("side = 'a'").select("case_id", F.when(now, 0).otherwise(1).alias("_tag"), "seg_id", "y", "_w")
+        tags = F.when(now, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+        b_side = vals.where("side = 'b'").select("case_id", F.explode(tags).alias("_tag"), "y", "_w")
         fresh = speedup.speedup_parts(a_side, b_side, ["case_id", "_tag"], ["seg_id"])
-        prior = _prior(spark, setup, "parts", epoch, empty_parts)
+        prior = _prior(spark, setup, "parts", epoch)
         _write(speedup.combine_parts(prior.unionByName(fresh), ["seg_id"]),
                setup.state("parts", epoch))
 
