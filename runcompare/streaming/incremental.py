@@ -117,11 +117,10 @@ def win_counts_stream(spark: SparkSession, setup: StreamSetup, roles: Roles,
     A later run that beats the best takes the win away, so counts can fall as
     well as rise.
     """
-    segs = fixed_segments(spark, bounds)
     use_flag = roles.failed is not None
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        kept = best.kept_runs(bind(batch, roles), segs, algos, use_flag).where(F.col("y").isNotNull())
+        kept = best.kept_runs(bind(batch, roles), bounds, algos, use_flag).where(F.col("y").isNotNull())
         new = kept.select("seg_id", "case_id", "y", "ord", "algo")
         both = _prior(spark, setup, "winners", epoch).unionByName(new)
         key = F.struct((-F.col("y")).alias("neg_y"), F.col("ord").alias("ord"))
