@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from runcompare.functions.columns import (
     NEG_INF, POS_INF, band_lower, band_upper, speedup)
-from runcompare.operators.dominance import count_below
+from runcompare.operators.dominance import count_below, count_group_pairs
 from runcompare.operators.ranking import with_positions
 from runcompare.operators.roles import drop_failed
 from runcompare.operators.segments import assign, in_range
@@ -125,7 +125,9 @@ def speedup_parts(a_side: DataFrame, b_side: DataFrame, keys: Sequence[str],
     shuffle). The number of pairs with ``y_a / y_b >= 1`` follows from the
     positive B values at or below each A value and the negative B values below
     it, which :func:`runcompare.operators.dominance.count_below` counts in fine
-    value ranges, whatever the size of a case.
+    value ranges, whatever the size of a case. With B groups,
+    :func:`runcompare.operators.dominance.count_group_pairs` counts them for all
+    groups at once, so that no run is repeated for each group it is compared with.
     """
     ga, gb = list(a_group), list(b_group)
     k = F.struct(*[F.col(c) for c in keys]).alias("_k")
@@ -141,15 +143,8 @@ def speedup_parts(a_side: DataFrame, b_side: DataFrame, keys: Sequence[str],
         return rows if "_w" in df.columns else rows.groupBy("_k", *group, "y").agg(F.sum(name).alias(name))
 
     a, b = values(a_side, ga, "wa"), values(b_side, gb, "wb")
-    if gb:
-        a = a.join(b.select("_k", *gb).distinct(), "_k")
-        if exclude_equal is not None:
-            ca, cb = exclude_equal
-            a = a.where(~F.col(ca).eqNullSafe(F.col(cb)))
-    part = ["_k", *gb]
     inf, ninf = "double('infinity')", "double('-infinity')"
     fin = f"(y is not null and y != {inf} and y != {ninf})"
-    counted = b.selectExpr(*part, "y", "wb", f"if({fin} and y > 0, wb, 0L) as upto", f"if({fin} and y < 0, wb, 0L) as under")
     a_parts = [
         ("nA", "sum", "wa"), ("aFin", "sum", f"if({fin}, wa, 0L)"), ("aPI", "sum", f"if(y = {inf}, wa, 0L)"),
         ("aNI", "sum", f"if(y = {ninf}, wa, 0L)"), ("aPos", "sum", "if(y > 0, wa, 0L)"),
@@ -162,18 +157,20 @@ def speedup_parts(a_side: DataFrame, b_side: DataFrame, keys: Sequence[str],
         ("bInv", "sum", f"if({fin} and y != 0, wb / y, null)"),
         ("bMinPos", "min", f"if({fin} and y > 0, y, null)"), ("bMaxPos", "max", f"if({fin} and y > 0, y, null)"),
         ("bMaxNeg", "max", f"if({fin} and y < 0, y, null)"), ("bMinNeg", "min", f"if({fin} and y < 0, y, null)")]
+    a_nn = "(aFin + aPI + aNI)"
     if gb:
-        # A rows stand here once for each group of B rows, so they are kept narrow.
-        b_agg = b.groupBy(*part).agg(*(F.expr(f"{how}({value}) as {name}") for name, how, value in b_parts))
-        per_case = count_below(a, counted, part, ga, a_parts).join(b_agg, part)
+        a_agg, b_agg = (rows.groupBy("_k", *group).agg(*(F.expr(f"{how}({value}) as {name}") for name, how, value in parts))
+                        for rows, group, parts in ((a, ga, a_parts), (b, gb, b_parts)))
+        per_case, ordered = a_agg.join(b_agg, "_k"), "0L"
     else:
-        per_case = count_below(a, counted, part, ga, a_parts, b_parts).where("nB > 0")
+        counted = b.selectExpr("_k", "y", "wb", f"if({fin} and y > 0, wb, 0L) as upto", f"if({fin} and y < 0, wb, 0L) as under")
+        per_case = count_below(a, counted, ["_k"], ga, a_parts, b_parts).where("nB > 0")
+        ordered = f"upto + {a_nn} * bNF - under"
 
     def ratio(there: str, y: str, above: str, below: str) -> str:
         """``y`` over the B value that goes with its sign, when there are B values of that kind."""
         return f"if({there} > 0, case when {y} = 0 then 0d when {y} > 0 then {y} / {above} when {y} < 0 then {y} / {below} end, null)"
 
-    a_nn = "(aFin + aPI + aNI)"
     zero_b = "case when bZ > 0 and {} > 0 then {} when bZ > 0 and {} > 0 then {} end"
     inf_b = "if(bInf > 0 and aFin > 0, 0d, null)"
     high = [ratio("bPF", "aMax", "bMinPos", "bMaxPos"), ratio("bNF", "aMin", "bMinNeg", "bMaxNeg"),
@@ -186,7 +183,18 @@ def speedup_parts(a_side: DataFrame, b_side: DataFrame, keys: Sequence[str],
         "aPI * bPF + aNI * bNF + aPos * bZ as posinf", "aPI * bNF + aNI * bPF + aNeg * bZ as neginf",
         "coalesce(aSum, 0d) * coalesce(bInv, 0d) as fsum",
         f"greatest({', '.join(high)}) as hi", f"least({', '.join(low)}) as lo",
-        f"upto + {a_nn} * bNF - under + aPos * bZ as beats")
+        f"{ordered} + aPos * bZ as beats")
+    if gb:
+        # Of one sign, the speedup is at least 1 where B's value is not further from zero than A's.
+        own = {f"_k{i}": f"_k.`{c}`" for i, c in enumerate(keys)} | {"_positive": "y > 0"}
+        sizes = (rows.selectExpr(*(f"{value} as {name}" for name, value in own.items()), *(f"`{g}`" for g in group),
+                                 "abs(y) as y", f"{w} as w")
+                 for rows, group, w in ((a.where("y != 0"), ga, "wa"), (b.where(f"{fin} and y != 0"), gb, "wb")))
+        beats = count_group_pairs(*sizes, list(own), ga, gb).withColumnRenamed("pairs", "beats")
+        parts = parts.unionByName(beats, allowMissingColumns=True)
+        if exclude_equal is not None:
+            ca, cb = exclude_equal
+            parts = parts.where(~F.col(ca).eqNullSafe(F.col(cb)))
     return combine_parts(parts, [*ga, *gb])
 
 

@@ -16,7 +16,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from runcompare.operators import median, speedup
+from runcompare.operators import dominance, median, speedup
 from runcompare.operators.roles import Roles, bind
 from runcompare.operators.segments import segments
 
@@ -147,3 +147,52 @@ def test_top_speedups_equal_sorted_pairs(spark, seed):
         inside = sorted((-p.speedup, p.run_a, p.run_b, p.case_id or "", p.x) for p in pairs if low <= p.x < high)[:4]
         want += [(seg_id, rank, case or None, x, -s, a, b) for rank, (s, a, b, case, x) in enumerate(inside, 1)]
     assert got == want
+
+
+def test_group_pairs_of_a_key_in_many_tasks(spark):
+    """Most rows belong to one key, which is spread over several tasks; the others have few rows or none on a side."""
+    chance = random.Random(5)
+    rows = [(chance.choice(["big"] * 9 + ["small", "other", None]), chance.choice("ABC"), float(chance.randint(1, 300)),
+             chance.randint(1, 3)) for _ in range(3000)]
+    frame = spark.createDataFrame(rows, "case_id string, algo string, y double, w long")
+    a, b = frame.where("algo != 'C'").withColumnRenamed("algo", "first"), frame.withColumnRenamed("algo", "second")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
+    try:
+        got = {(r["first"], r["second"]): r.pairs for r in
+               dominance.count_group_pairs(a, b, ["case_id"], ["first"], ["second"]).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    sides = defaultdict(list)
+    for case, algo, y, w in rows:
+        sides[case, algo].append((y, w))
+    assert got == {(x, z): sum(w * v for case in ("big", "small", "other", None) for y, w in sides[case, x]
+                               for u, v in sides[case, z] if u <= y) for x in "AB" for z in "ABC"}
+
+
+def test_all_label_pairs_move_no_run_once_per_label(spark):
+    """Twenty labels of every case: fewer rows are moved between tasks than one for each run and other label."""
+    runs = spark.range(20_000).selectExpr("concat('c', id % 500) as case_id", "concat('a', id div 500 % 20) as algo",
+                                          "1 + rand(3) as y").localCheckpoint()
+    a, b = runs.withColumnRenamed("algo", "alg1"), runs.withColumnRenamed("algo", "alg2")
+    stats = speedup.speedup_stats(a, b, ["case_id"], ["alg1"], ["alg2"], exclude_equal=("alg1", "alg2"))
+    assert stats.count() == 20 * 19
+    stats.collect()
+    assert _rows_moved(stats) < 19 * 20_000
+
+
+def _rows_moved(frame):
+    """Rows written by all shuffles of a frame that has been collected."""
+    def walk(node):
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            yield from walk(node.executedPlan())
+        elif name.endswith("QueryStageExec"):
+            yield from walk(node.plan())
+        else:
+            if name == "ShuffleExchangeExec":
+                yield node.metrics().apply("shuffleRecordsWritten").value()
+            for i in range(node.children().size()):
+                yield from walk(node.children().apply(i))
+    return sum(walk(frame._jdf.queryExecution().executedPlan()))
