@@ -38,6 +38,10 @@ ESCAPE = 15
 BLOCK = 1 << 16
 SEGMENT_IDS = 1 << 20
 REMEMBERED_WORDS = 400_000
+# Parts encoded as one text.
+LINES = 1000
+PART = re.compile(r"[^\W\d_]+|[.,;:!?#$%&*]+|\n")
+JOINED = re.compile(r"[^\W\d_]+[.,;:!?#$%&*]*(?:\n[^\W\d_]+[.,;:!?#$%&*]*)*")
 
 
 def pack(ids: np.ndarray) -> np.ndarray:
@@ -87,37 +91,64 @@ def unpack(words: np.ndarray, count: int) -> np.ndarray:
 class WordIds(dict):
     """Maps words that follow a space to the ids of both, which byte-level vocabularies encode one by one.
 
-    A space right before another character always starts a new word there, and so does a full stop or
-    comma after a letter, so the text can be cut at them. Words not met yet are encoded together.
+    A space right before another character always starts a new word there, so the text can be cut at them. So do
+    marks after letters, and a single line break between visible characters: a word made of these is put together
+    from its parts, which are far fewer than such words. Parts not met yet are encoded together, one on a line.
     """
 
     def __init__(self, definition: str) -> None:
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_str(definition)
-        self.stops = dict(zip(".,", self._encode([".", ","])))
+        self.line_break, = self._encode(["\n"])
+        self.inner = {"\n": self.line_break}  # parts that do not follow a space
+        self.repeated = set()  # words met again after they were learned
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", found.ids).tobytes()
                 for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_parts(self, parts: list[str]) -> list[bytes]:
+        """The ids of parts without line breaks, which never hold the id of one."""
+        found = []
+        for low in range(0, len(parts), LINES):
+            ids, = self._encode(["\n".join(parts[low:low + LINES]) + "\n"])
+            ends = np.flatnonzero(np.frombuffer(ids, "<u4") == np.frombuffer(self.line_break, "<u4")) * 4
+            found += [ids[a:b] for a, b in zip([0, *(ends[:-1] + 4).tolist()], ends.tolist())]
+        return found
+
     def _learn(self, words: list[str]) -> None:
-        stopped = {w: w[:-1] for w in words if w[-1:] in self.stops and w[-2:-1].isalpha()}
-        plain = {w for w in words if w not in stopped}
-        plain.update(w for w in stopped.values() if w not in self)
-        plain = list(plain)
-        self.update(zip(plain, self._encode([" " + w for w in plain])))
-        for word, start in stopped.items():
-            self[word] = self[start] + self.stops[word[-1]]
+        alone = [w for w in words if w.isalpha()]
+        others = [w for w in words if not w.isalpha()]
+        joined = {w: PART.findall(w) for w in others if JOINED.fullmatch(w)}
+        whole = [w for w in others if w not in joined]
+        self.update(zip(whole, self._encode([" " + w for w in whole])))
+        alone = list({*alone, *(parts[0] for parts in joined.values() if parts[0] not in self)})
+        self.update(zip(alone, self._encode_parts([" " + w for w in alone])))
+        inner = list({part for parts in joined.values() for part in parts[1:] if part not in self.inner})
+        self.inner.update(zip(inner, self._encode_parts(inner)))
+        for word, (start, *rest) in joined.items():
+            self[word] = self[start] + b"".join(map(self.inner.__getitem__, rest))
+
+    def _forget(self) -> None:
+        """Keep the words that were met again, unless these are too many as well."""
+        kept = {w: self[w] for w in self.repeated} if len(self.repeated) < REMEMBERED_WORDS // 2 else {}
+        self.clear()
+        self.update(kept)
+        self.inner = {"\n": self.line_break}
+        self.repeated = set()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit bytes."""
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
+        if len(self) + len(self.inner) > REMEMBERED_WORDS:
+            self._forget()
         words = [text.split(" ") if not re.search(r" \s", text) else
                  [w[i > 0:] for i, w in enumerate(re.split(r"(?= \S)", text))] for text in texts]
         starts = self._encode([w.pop(0) for w in words])
-        self._learn([w for w in set().union(*words) if w not in self])
+        met = set().union(*words)
+        new = [w for w in met if w not in self]
+        self.repeated.update(met.difference(new))
+        self._learn(new)
         return [start + b"".join(map(self.__getitem__, w)) for start, w in zip(starts, words)]
 
 

@@ -149,6 +149,30 @@ def test_token_files_round_trip(spark, docs, empty):
     assert token_files.read(spark, folder + "-empty").count() == 0
 
 
+def test_joined_words_are_encoded_by_their_parts(monkeypatch):
+    """Words run together at marks and line breaks equal the library's ids, but cost it only their parts."""
+    monkeypatch.setattr(token_files, "REMEMBERED_WORDS", 300)
+    path = queries.tokenizer_file(queries.BYTE_VOCABULARY)
+    with open(path, encoding="utf-8") as file:
+        words = token_files.WordIds(file.read())
+    library = Tokenizer.from_file(path)
+    # Invented words and marks.
+    parts = ["tree", "Übung", "été", "лес", "x"]
+    ends = [".", ",", "###", "", ".\n", "\n", "!?&"]
+    texts = [" ".join(["a", *(a + e + b + f for b in parts for f in (".", ",", "$$"))]) for a in parts for e in ends]
+    texts += ["it's ½. a\n\nb a.\n b x\t\n y. <|endoftext|>. é\u0301. c.\n", "a\n. b.\n, c_. d7.\ne"]
+    for _ in range(2):
+        for text in texts:
+            assert np.frombuffer(words.encode([text])[0], "<u4").tolist() == library.encode(
+                text, add_special_tokens=False).ids, text
+    many = token_files.WordIds(library.to_str())
+    handed, encode = [], many._encode
+    monkeypatch.setattr(many, "_encode", lambda texts: handed.extend(texts) or encode(texts))
+    joined = [a + e + b + f for a in parts for b in parts for e in ("\n", ".\n", "###\n") for f in ("", ",", "$$")]
+    many.encode(["a " + " ".join(joined)])
+    assert len(handed) < 10
+
+
 def test_packing_any_widths():
     chance = random.Random(4)
     for _ in range(200):
