@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import uuid
 import zlib
 from array import array
@@ -25,23 +26,48 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from runcompare.llm.text import runs
+from runcompare.llm.text import flat, runs
 from runcompare.operators.ranking import ensure_checkpoint_dir
 
 COUNTS = (60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3)
 ESCAPE = 15
 BLOCK = 1 << 16
 SEGMENT_IDS = 1 << 20
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
+LONGEST = 64  # bytes of a remembered part
+RUN_BYTES = 1 << 23
 # Parts encoded as one text.
 LINES = 1000
-PART = re.compile(r"[^\W\d_]+|[.,;:!?#$%&*]+|\n")
-JOINED = re.compile(r"[^\W\d_]+[.,;:!?#$%&*]*(?:\n[^\W\d_]+[.,;:!?#$%&*]*)*")
+LINE = re.compile(r" ?\S+")
+
+# Kinds of bytes; SOLID starts a character that is not white space, and nothing is known of the others.
+SPACE, BREAK, LETTER, DIGIT, MARK, QUOTE, SOLID = range(1, 8)
+KINDS = bytes(
+    SPACE if c == " " else BREAK if c in "\t\n\v\f\r" else LETTER if c in string.ascii_letters else
+    DIGIT if c in string.digits else QUOTE if c == "'" else MARK if c in string.punctuation else
+    SOLID if c >= "\xc3" and c not in "\xe1\xe2\xe3" else 0 for c in map(chr, range(256)))
+LETTERS = np.array([chr(c).isalpha() for c in range(1 << 11)])  # characters of up to two bytes
+
+# Whether a word starts after the first of two neighbouring bytes, or before it, by their kinds.
+AFTER, BEFORE = 1, 2
+
+
+def _starts(a: int, b: int) -> int:
+    """Of several white-space characters before a word, the last one stands alone, or joins the word if a space."""
+    if a in (SPACE, BREAK):
+        return 0 if b < LETTER else BEFORE if a == SPACE else BEFORE | AFTER
+    if b in (SPACE, BREAK):
+        return AFTER if LETTER <= a <= QUOTE else 0
+    return AFTER if LETTER <= a <= MARK and LETTER <= b <= QUOTE and a != b and (a, b) != (MARK, QUOTE) else 0
+
+
+PAIRS = bytes(_starts(pair >> 3, pair & 7) for pair in range(64)) + bytes(192)
 
 
 def pack(ids: np.ndarray) -> np.ndarray:
@@ -88,27 +114,27 @@ def unpack(words: np.ndarray, count: int) -> np.ndarray:
     return ids[:count]
 
 
-class WordIds(dict):
-    """Maps words that follow a space to the ids of both, which byte-level vocabularies encode one by one.
+class WordIds:
+    """Encodes texts by their distinct parts, which byte-level vocabularies encode one by one.
 
-    A space right before another character always starts a new word there, so the text can be cut at them. So do
-    marks after letters, and a single line break between visible characters: a word made of these is put together
-    from its parts, which are far fewer than such words. Parts not met yet are encoded together, one on a line.
+    Texts are cut only where such a vocabulary always starts a new word, whatever else the text holds: at spaces and
+    line breaks, and between ASCII marks, digits and letters. What is left in doubt stays in one part. The library
+    encodes every part once and many of them together; they are remembered from one call to the next.
     """
 
     def __init__(self, definition: str) -> None:
-        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_str(definition)
         self.line_break, = self._encode(["\n"])
-        self.inner = {"\n": self.line_break}  # parts that do not follow a space
-        self.repeated = set()  # words met again after they were learned
+        added = [re.escape(token.content.encode()) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile(b"|".join(added) or b"(?!)")
+        self.parts, self.ids = pa.array([], pa.binary()), pa.array([], pa.large_binary())
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", found.ids).tobytes()
                 for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_parts(self, parts: list[str]) -> list[bytes]:
+    def _encode_lines(self, parts: list[str]) -> list[bytes]:
         """The ids of parts without line breaks, which never hold the id of one."""
         found = []
         for low in range(0, len(parts), LINES):
@@ -117,39 +143,58 @@ class WordIds(dict):
             found += [ids[a:b] for a, b in zip([0, *(ends[:-1] + 4).tolist()], ends.tolist())]
         return found
 
-    def _learn(self, words: list[str]) -> None:
-        alone = [w for w in words if w.isalpha()]
-        others = [w for w in words if not w.isalpha()]
-        joined = {w: PART.findall(w) for w in others if JOINED.fullmatch(w)}
-        whole = [w for w in others if w not in joined]
-        self.update(zip(whole, self._encode([" " + w for w in whole])))
-        alone = list({*alone, *(parts[0] for parts in joined.values() if parts[0] not in self)})
-        self.update(zip(alone, self._encode_parts([" " + w for w in alone])))
-        inner = list({part for parts in joined.values() for part in parts[1:] if part not in self.inner})
-        self.inner.update(zip(inner, self._encode_parts(inner)))
-        for word, (start, *rest) in joined.items():
-            self[word] = self[start] + b"".join(map(self.inner.__getitem__, rest))
-
-    def _forget(self) -> None:
-        """Keep the words that were met again, unless these are too many as well."""
-        kept = {w: self[w] for w in self.repeated} if len(self.repeated) < REMEMBERED_WORDS // 2 else {}
-        self.clear()
-        self.update(kept)
-        self.inner = {"\n": self.line_break}
-        self.repeated = set()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit bytes."""
-        if len(self) + len(self.inner) > REMEMBERED_WORDS:
-            self._forget()
-        words = [text.split(" ") if not re.search(r" \s", text) else
-                 [w[i > 0:] for i, w in enumerate(re.split(r"(?= \S)", text))] for text in texts]
-        starts = self._encode([w.pop(0) for w in words])
-        met = set().union(*words)
-        new = [w for w in met if w not in self]
-        self.repeated.update(met.difference(new))
-        self._learn(new)
-        return [start + b"".join(map(self.__getitem__, w)) for start, w in zip(starts, words)]
+    def _learn(self, parts: list[str]) -> list[bytes]:
+        lines = [p for p in parts if LINE.fullmatch(p)]
+        found = dict(zip(lines, self._encode_lines(lines)))
+        others = [p for p in parts if p not in found]
+        found.update(zip(others, self._encode(others)))
+        return [found[p] for p in parts]
+
+    def _cut(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where the parts of all texts start."""
+        raw = data.tobytes()
+        kinds = np.frombuffer(bytearray(raw.translate(KINDS)), np.uint8)
+        leads = np.flatnonzero((data >= 0xC3) & (data < 0xE0))
+        letters = leads[LETTERS[(data[leads] & 31).astype(np.int64) << 6 | data[leads + 1] & 63]]
+        kinds[letters] = kinds[letters + 1] = LETTER
+        pairs = np.frombuffer(bytearray((kinds[:-1] << 3 | kinds[1:]).tobytes().translate(PAIRS)), np.uint8)
+        inner = offsets[(offsets > 0) & (offsets < len(data))]
+        pairs[inner - 1] = 0
+        starts = np.zeros(len(data), bool)
+        starts[1:] = pairs & AFTER
+        starts[:-1] |= (pairs & BEFORE) > 0
+        # The library takes added tokens out before it looks for words, so texts with them stay whole.
+        added = np.array([match.start() for match in self.added.finditer(raw)], np.int64)
+        for text in np.unique(np.searchsorted(offsets, added, side="right")):
+            starts[offsets[text - 1]:offsets[text]] = False
+        starts[offsets[:-1][np.diff(offsets) > 0]] = True
+        return np.flatnonzero(starts)
+
+    def encode(self, texts: list[str] | pa.Array) -> list[np.ndarray]:
+        """The ids of each text as unsigned 32-bit integers; null counts as empty."""
+        data, offsets = flat(pa.array(texts))
+        if len(data) == 0:
+            return [np.zeros(0, "<u4")] * len(texts)
+        starts = self._cut(data, offsets)
+        coded = pa.Array.from_buffers(pa.binary(), len(starts), [
+            None, pa.py_buffer(np.append(starts, len(data)).astype(np.int32)), pa.py_buffer(data)]).dictionary_encode()
+        place = pc.index_in(coded.dictionary, self.parts)
+        new = coded.dictionary.filter(place.is_null())
+        learned = pa.array(self._learn(new.cast(pa.string()).to_pylist()), pa.large_binary())
+        place = place.fill_null(-1).to_numpy().copy()
+        place[place < 0] = len(self.parts) + np.arange(len(new))
+        ids = pa.concat_arrays([self.ids, learned])
+        met = ids.take(pa.array(place))
+        self._remember(pa.concat_arrays([self.parts, new]), ids, coded.dictionary, met)
+        found, ends = flat(met.take(coded.indices))
+        return np.split(found.view("<u4"), ends[np.searchsorted(starts, offsets[1:-1])] // 4)
+
+    def _remember(self, parts: pa.Array, ids: pa.Array, last_parts: pa.Array, last_ids: pa.Array) -> None:
+        """Keep all parts, or only those of the last texts when they are too many; long ones are not kept."""
+        if len(parts) > REMEMBERED_WORDS:
+            parts, ids = last_parts, last_ids
+        short = pc.less_equal(pc.binary_length(parts), LONGEST)
+        self.parts, self.ids = parts.filter(short), ids.filter(short)
 
 
 @lru_cache(maxsize=1)
@@ -164,26 +209,26 @@ def write(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int = 2, id
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
-    def segment(ids: list[int], texts: list[bytes], number: int, before: int) -> pa.RecordBatch:
-        flat = np.frombuffer(b"".join(texts), "<u4")
-        blocks = [pack(flat[low:low + BLOCK]) for low in range(0, len(flat), BLOCK)]
+    def segment(ids: list[int], texts: list[np.ndarray], number: int, before: int) -> pa.RecordBatch:
+        joined = np.concatenate(texts)
+        blocks = [pack(joined[low:low + BLOCK]) for low in range(0, len(joined), BLOCK)]
         starts = np.cumsum([0, *(len(b) for b in blocks[:-1])])
         return pa.RecordBatch.from_arrays(
             [pa.array([TaskContext.get().partitionId()]), pa.array([number]), pa.array([before]),
              pa.array([ids], pa.list_(pa.int64())),
-             pa.array([[len(t) // 4 for t in texts]], pa.list_(pa.int64())),
+             pa.array([[len(t) for t in texts]], pa.list_(pa.int64())),
              pa.array([starts], pa.list_(pa.int64())), pa.array([np.concatenate(blocks).tobytes()])],
             ["part", "segment", "before", "doc_ids", "lengths", "blocks", "words"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = word_ids(definition.value), np.array([end_id], "<u4").tobytes()
+        words, end = word_ids(definition.value), np.array([end_id], "<u4")
         ids, texts, held, number, before = [], [], 0, 0, 0
-        for run in runs(batches):
-            encoded = words.encode([t or "" for t in run.column("text").to_pylist()])
+        for run in runs(batches, size=RUN_BYTES):
+            encoded = words.encode(run.column("text"))
             for doc_id, text in zip(run.column("doc_id").to_pylist(), encoded):
                 ids.append(doc_id)
-                texts.append(text + end)
-                held += len(texts[-1]) // 4
+                texts.append(np.concatenate([text, end]))
+                held += len(texts[-1])
                 if held >= SEGMENT_IDS:
                     yield segment(ids, texts, number, before)
                     ids, texts, held, number, before = [], [], 0, number + 1, before + held

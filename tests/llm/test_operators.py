@@ -12,6 +12,7 @@ from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -173,6 +174,36 @@ def test_joined_words_are_encoded_by_their_parts(monkeypatch):
     assert len(handed) < 10
 
 
+def test_odd_characters_are_encoded_as_by_the_library(monkeypatch):
+    """Texts are cut into the same words as by the library, whatever characters meet, also at the ends of texts."""
+    monkeypatch.setattr(token_files, "REMEMBERED_WORDS", 500)
+    library, chance = Tokenizer.from_file(queries.tokenizer_file(queries.BYTE_VOCABULARY)), random.Random(5)
+    words = token_files.WordIds(library.to_str())
+    # Made up for the test: white space, marks and letters that are easily taken for each other.
+    odd = [*" \n\t\r.,'#_7½²aéß×÷л日🙂", *map(chr, (0, 0x1C, 0x7F, 0x85, 0xA0, 0x301, 0x180E, 0x2003, 0x3000, 0xFEFF)),
+           " ", " ", "\n", "'s", "'ll", "<|endoftext|>"]
+    for letters in (odd, list(" \n\ta's7."), [*map(chr, range(0x800)), *" \n.a7" * 100]):
+        for _ in range(100):
+            texts = ["".join(chance.choices(letters, k=chance.randint(0, 14))) for _ in range(40)]
+            assert [ids.tolist() for ids in words.encode(texts)] == [
+                found.ids for found in library.encode_batch(texts, add_special_tokens=False)], texts
+    assert [len(ids) for ids in words.encode(pa.array([None, "a", None], pa.string()))] == [0, 1, 0]
+
+
+def test_the_library_encodes_each_part_once(monkeypatch):
+    """Words put together from the same parts, also with digits inside, cost the library only those parts."""
+    words = token_files.WordIds(Tokenizer.from_file(queries.tokenizer_file(queries.BYTE_VOCABULARY)).to_str())
+    handed, encode = [], words._encode
+    monkeypatch.setattr(words, "_encode", lambda texts: handed.extend(texts) or encode(texts))
+    parts = ["tree", "leaf", "root", "été", "7", "42"]
+    texts = [" ".join(f"{a}.{b}-{c}" for b in parts for c in parts) for a in parts]
+    words.encode(texts)
+    assert sum(map(len, handed)) < 100
+    handed.clear()
+    words.encode(texts[::-1])
+    assert not handed
+
+
 def test_packing_any_widths():
     chance = random.Random(4)
     for _ in range(200):
